@@ -8,7 +8,7 @@ That table's size depends only on the model, and with it each case is explained
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from evenhand.cluster import ship_with_tasks
 from evenhand.explain.breakdown import INTERCEPT, NEGLIGIBLE
 from evenhand.models.recipe import input_sql
-from evenhand.models.stored import Axis, TreeModel
+from evenhand.models.stored import TreeModel
 
 ship_with_tasks(__name__)
 
@@ -55,8 +55,8 @@ class _Leaves(NamedTuple):
             yield missed
 
 
-def _as_arrays(forest: TreeModel, axes: Sequence[Axis]) -> _Leaves:
-    predictors, leaves = forest.recipe.predictors, forest.leaves
+def _as_arrays(forest: TreeModel) -> _Leaves:
+    predictors, leaves, axes = forest.recipe.predictors, forest.leaves, forest.axes
     bits = np.zeros((len(predictors), len(leaves)), np.int32)
     for column, leaf in enumerate(leaves):
         tested = dict.fromkeys(axis.feature for axis in leaf.box)
@@ -117,9 +117,8 @@ def break_down_cases(cases: DataFrame, background: DataFrame, forest: TreeModel)
     """
     if forest.boosted:
         raise ValueError("A boosted model's probability is no sum over leaves; use break_down.")
-    axes = list(dict.fromkeys(axis for leaf in forest.leaves for axis in leaf.box))
-    inputs = F.array(*[F.expr(input_sql(*axis)) for axis in axes]).cast("array<double>")
-    leaves = _as_arrays(forest, axes)
+    inputs = F.array(*[F.expr(input_sql(*axis)) for axis in forest.axes]).cast("array<double>")
+    leaves = _as_arrays(forest)
     values = np.array([leaf.value for leaf in forest.leaves]) / len(forest.trees)
     worth = values[:, None] * _background_shares(background, inputs, leaves)
 

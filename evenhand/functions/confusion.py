@@ -27,6 +27,12 @@ class Confusion(NamedTuple):
         cells = (actual & predicted, ~actual & predicted, actual & ~predicted, ~actual & ~predicted)
         return cls(*[F.sum(F.when(cell, copies).otherwise(0)) for cell in cells])
 
+    @classmethod
+    def of_tally(cls, positives: Column, negatives: Column, predicted: Column) -> Confusion:
+        """The counts of a row that tallies positives and negatives with one prediction."""
+        chosen = predicted.cast("int")
+        return cls(*[n * share for share in (chosen, 1 - chosen) for n in (positives, negatives)])
+
     @classmethod
     def from_columns(cls, suffix: str = "") -> Confusion:
         """The counts that :meth:`to_columns` stored under the same suffix."""

@@ -20,24 +20,24 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted and padded; null if a quote is left open.
-
-    ``from_csv`` would accept an open quote and needs the number of fields in advance.
-    """
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted_fields)
-
-
 def clean_text(text: Column) -> Column:
     """Text without surrounding spaces and tabs; null if that leaves nothing or ``NA``."""
     trimmed = _trim(text)
     return F.when(~trimmed.isin("", NULL_TEXT), trimmed)
 
 
-def field_value(field: Column) -> Column:
-    """The cleaned text of one of the fields that :func:`split_fields` returns."""
+def _unquote(field: Column) -> Column:
     bare = _trim(field)
     inner = F.replace(bare.substr(F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-    return clean_text(F.when(bare.startswith('"') & bare.endswith('"'), inner).otherwise(bare))
+    return F.when(bare.startswith('"') & bare.endswith('"'), inner).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The line's fields, unquoted and cleaned; null if a quote is left open.
+
+    ``from_csv`` would accept an open quote and needs the number of fields in advance.
+    """
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquote)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted)
+    return F.transform(fields, clean_text)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from evenhand.defaults import FOUR_FIFTHS
 
 
-def exact(count: Column) -> Column:
+def _exact(count: Column) -> Column:
     """A count in a type that neither overflows nor loses digits when multiplied by another."""
     return count.cast("decimal(19,0)")
 
@@ -33,8 +33,8 @@ class Rate(NamedTuple):
 
     def falls_short_of(self, other: Rate, limit: Fraction = FOUR_FIFTHS) -> Column:
         """Whether :meth:`over`, as an exact fraction, is below ``limit``; null if it is null."""
-        ours = exact(self.hits) * exact(other.total) * limit.denominator
-        theirs = exact(other.hits) * exact(self.total) * limit.numerator
+        ours = _exact(self.hits) * _exact(other.total) * limit.denominator
+        theirs = _exact(other.hits) * _exact(self.total) * limit.numerator
         return F.when((self.total > 0) & (other.hits > 0), ours < theirs)
 
 

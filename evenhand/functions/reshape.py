@@ -1,9 +1,11 @@
-"""Helpers for writing several named expressions as columns or as rows."""
+"""Helpers for writing several expressions as columns, as rows or as arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def computed_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def sum_arrays(numbers: Column) -> Column:
+    """The aggregate element-wise sum of equally long arrays, as doubles."""
+    return vector_to_array(Summarizer.sum(array_to_vector(numbers)))
+
+
 def as_rows(tag: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """One output row per entry: the entry's name in column ``tag``, then its named expressions."""
     structs = [F.struct(F.lit(name).alias(tag), *named(row)) for name, row in rows.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions.encoding import predicted_class
+from evenhand.models.kernels import Kernel
 from evenhand.models.recipe import Recipe
 from evenhand.operators.prepare import is_labelled
 
@@ -23,12 +24,16 @@ class Model(ABC):
     def score(self, records: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability, without a shuffle; null for records that the recipe refuses."""
 
-    def coarsen(self, feature: str, value: Column) -> Column:
-        """One stand-in for all the values of a predictor that the model cannot tell apart.
+    def coarsen(self, feature: str, column: str) -> Column:
+        """A column of a predictor's values, with one stand-in for all that the model treats alike.
 
         Explanations merge records whose stand-ins agree and score them only once.
         """
-        return value
+        return F.col(column)
+
+    def kernel(self) -> Kernel | None:
+        """A faster way to score altered copies of accepted records, if the model has one."""
+        return None
 
 
 @dataclass(frozen=True)

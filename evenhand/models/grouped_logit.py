@@ -11,12 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize, ship_with_tasks, task_count
+from evenhand.functions.reshape import sum_arrays
 from evenhand.operators.columns import stack
 from evenhand.operators.joins import attach_summary
 
@@ -77,7 +76,7 @@ def _newton_pass(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     step_groups = F.pandas_udf(
         _step_groups, "coefficients array<double>, log_loss double, converged boolean"
     )
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("_block_sums.sums"))))
+    total = sum_arrays(F.col("_block_sums.sums"))
     return (
         blocks.select(*group, sum_blocks("_values", "coefficients", "_alone").alias("_block_sums"))
         .groupBy(*group)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,6 +25,9 @@ from evenhand.models.recipe import Levels, Recipe, Term, fit_recipe
 from evenhand.models.stored import LogisticModel
 from evenhand.operators.reweight import reweight
 
+# Learners make many passes, so a small table is not spread over more tasks than it can feed.
+_ROWS_PER_TASK = 20_000
+
 
 def feature_table(train: DataFrame, recipe: Recipe, group: str = "gender") -> DataFrame:
     """Complete records as ``record_id``, ``outcome``, ``weight`` and a column per scaled term."""
@@ -33,6 +35,15 @@ def feature_table(train: DataFrame, recipe: Recipe, group: str = "gender") -> Da
     return weighted.select("record_id", "outcome", "weight", *named(recipe.scaled()))
 
 
+def _tasks_for(table: DataFrame, size: int, rows_per_task: int) -> int:
+    return min(size // rows_per_task + 1, task_count(table.sparkSession))
+
+
+def _lay_out(table: DataFrame, tasks: int) -> DataFrame:
+    """Place and sort rows by their key. MLlib draws by position, and every run must draw alike."""
+    return materialize(table.repartition(tasks, "record_id").sortWithinPartitions("record_id"))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """A recipe and its feature table, computed once for all the learners that share them."""
@@ -46,30 +57,25 @@ class TrainingSet:
         cls, train: DataFrame, predictors: Sequence[str], levels: Levels, group: str = "gender"
     ) -> TrainingSet:
         """Learn the scaling and the weights from complete training records, and apply them."""
-        recipe = fit_recipe(train, predictors, levels)
-        features = materialize(feature_table(train, recipe, group))
-        return cls(recipe, features, features.count())
+        recipe, size = fit_recipe(train, predictors, levels), train.count()
+        tasks = _tasks_for(train, size, _ROWS_PER_TASK)
+        return cls(recipe, _lay_out(feature_table(train, recipe, group), tasks), size)
 
     def without(self, hidden: Collection[str]) -> TrainingSet:
         """The same records and weights, for models that must not see some of the predictors."""
         return replace(self, recipe=self.recipe.without(hidden))
 
-    def instances(self, weighted: bool, rows_per_task: int) -> DataFrame:
-        """MLlib's ``features``, ``label`` and ``weight``, in a layout that every run repeats.
-
-        Learners make many passes, so a small table is kept in few tasks. Bagging draws by row
-        position, so the rows are placed and sorted by their key.
-        """
+    def instances(self, weighted: bool, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+        """The records as MLlib's ``features``, ``label`` and ``weight``."""
+        table = self.features
+        tasks = _tasks_for(table, self.size, rows_per_task)
+        if tasks != _tasks_for(table, self.size, _ROWS_PER_TASK):
+            table = _lay_out(table, tasks)
         vector = _vector([F.col(identifier(term.name)) for term in self.recipe.kept_terms])
-        tasks = min(math.ceil(self.size / rows_per_task), task_count(self.features.sparkSession))
-        return materialize(
-            self.features.repartition(tasks, "record_id")
-            .sortWithinPartitions("record_id")
-            .select(
-                vector.alias("features"),
-                F.col("outcome").cast("double").alias("label"),
-                (F.col("weight") if weighted else F.lit(1.0)).alias("weight"),
-            )
+        return table.select(
+            vector.alias("features"),
+            F.col("outcome").cast("double").alias("label"),
+            (F.col("weight") if weighted else F.lit(1.0)).alias("weight"),
         )
 
     def log_loss(self, model: LogisticModel, weighted: bool) -> float:
@@ -125,7 +131,7 @@ class Logit:
         """Find the maximum-likelihood coefficients by Newton steps of one pass each."""
         training = training.without(self.hidden)
         learner = GeneralizedLinearRegression(family="binomial", weightCol="weight")
-        fitted = learner.fit(training.instances(self.weighted, rows_per_task=20_000))
+        fitted = learner.fit(training.instances(self.weighted))
         return LogisticModel(training.recipe, fitted.intercept, tuple(fitted.coefficients.tolist()))
 
 
@@ -145,6 +151,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_size,
+            cacheNodeIds=True,
             featureSubsetStrategy=str(math.isqrt(len(training.recipe.kept_terms))),
             weightCol="weight",
             seed=self.seed,
@@ -174,7 +181,7 @@ class Boosting:
             weightCol="weight",
             seed=self.seed,
         )
-        instances = training.instances(self.weighted, rows_per_task=20_000)
+        instances = training.instances(self.weighted)
         return EnsembleModel(training.recipe, learner.fit(instances))
 
 

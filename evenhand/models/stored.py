@@ -6,6 +6,7 @@ Each becomes one SQL expression, so scoring is a projection that needs no join a
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evenhand.functions import sql_text
 from evenhand.models.base import Model
+from evenhand.models.kernels import LeafKernel, LinearKernel
 from evenhand.models.recipe import Recipe, input_sql
 
 # Whole-stage code generation puts all trees into one Java method, which is too long for the JIT
@@ -58,6 +60,13 @@ class LogisticModel(Model):
         probability = F.expr(_logistic_sql(_sum_sql([sql_text.number(self.intercept), *products])))
         return records.withColumn(output, F.when(self.recipe.accepts(), probability))
 
+    def kernel(self) -> LinearKernel:
+        terms = [
+            (term.feature, term.level, term.center, coefficient / term.spread)
+            for coefficient, term in zip(self.coefficients, self.recipe.kept_terms)
+        ]
+        return LinearKernel(self.intercept, terms)
+
 
 class Axis(NamedTuple):
     """What a tree splits on: a numeric predictor, or the indicator of one level of a category."""
@@ -136,14 +145,14 @@ def _leaf_sql(leaf: Leaf, known: Box) -> str:
     return f"IF({' AND '.join(tests)}, {value}, 0D)" if tests else value
 
 
-def _floor_to(value: Column, steps: Sequence[float]) -> Column:
-    """The highest of the sorted ``steps`` that is at most the value, by binary search."""
-    if len(steps) == 1:
-        return F.lit(steps[0])
+def _floor_sql(value: str, steps: Sequence[float]) -> str:
+    """SQL for the highest of the sorted ``steps`` that is at most the value, by binary search."""
     middle = len(steps) // 2
-    return F.when(value < steps[middle], _floor_to(value, steps[:middle])).otherwise(
-        _floor_to(value, steps[middle:])
-    )
+    step = sql_text.number(steps[middle])
+    if not middle:
+        return step
+    lower, upper = _floor_sql(value, steps[:middle]), _floor_sql(value, steps[middle:])
+    return f"IF({value} < {step}, {lower}, {upper})"
 
 
 @dataclass(frozen=True)
@@ -159,6 +168,11 @@ class TreeModel(Model):
         """The leaves of all trees."""
         return [leaf for tree in self.trees for leaf in tree]
 
+    @property
+    def axes(self) -> list[Axis]:
+        """Everything that some tree splits on."""
+        return list(dict.fromkeys(axis for leaf in self.leaves for axis in leaf.box))
+
     @cached_property
     def _probability_sql(self) -> str:
         total = _sum_sql([_ZERO_WITH_LAMBDA, *(_reached_sql(tree, Box()) for tree in self.trees)])
@@ -171,8 +185,13 @@ class TreeModel(Model):
         probability = F.expr(self._probability_sql)
         return records.withColumn(output, F.when(self.recipe.accepts(), probability))
 
-    def coarsen(self, feature: str, value: Column) -> Column:
+    def coarsen(self, feature: str, column: str) -> Column:
         if feature in self.recipe.levels:
-            return value
+            return F.col(column)
         cuts = sorted(cut for axis, cut in _cuts(self.leaves) if axis.feature == feature)
-        return _floor_to(value, [-math.inf, *cuts])
+        return F.expr(_floor_sql(sql_text.identifier(column), [-sys.float_info.max, *cuts]))
+
+    def kernel(self) -> LeafKernel:
+        leaves = self.leaves
+        bounds = {tuple(axis): [leaf.box[axis] for leaf in leaves] for axis in self.axes}
+        return LeafKernel([leaf.value for leaf in leaves], bounds, self.boosted)

@@ -22,7 +22,7 @@ from evenhand.defaults import (
 from evenhand.functions.confusion import Confusion
 from evenhand.functions.rates import Rate, adverse_impact, gap, impact_ratio
 from evenhand.functions.reshape import as_rows, named
-from evenhand.operators.quality import confusion_at, of_baseline, scorecard
+from evenhand.operators.quality import confusion_at, of_baseline, scorecard_of_tallies, tally_scores
 
 GAP_METRICS = ("demographic_parity", "equalized_odds")
 FAIRNESS_METRICS = (*GAP_METRICS, "disparate_impact_ratio")
@@ -109,13 +109,18 @@ def quality_and_fairness(
     pair: Sequence[object] = COMPARED_GROUPS,
 ) -> DataFrame:
     """The scorecard, the :func:`fairness_metrics` and both groups' mean scores, from one pass."""
-    sums = _pair_confusion(group, label, F.col(score) >= threshold, pair)
-    means = {}
+    counts, sums, means = {}, {}, {}
     for side, member in enumerate(pair):
-        name = f"mean_probability_{side}"
-        sums[name] = F.sum(F.when(F.col(group) == member, F.col(score)))
-        means[name] = F.try_divide(name, Confusion.from_columns(f"_{side}").total)
-    card = scorecard(scored, by, label, score, threshold, also=sums)
+        for outcome in (0, 1):
+            is_counted = (F.col(group) == member) & (F.col(label) == outcome)
+            counts[f"_n_{side}_{outcome}"] = F.count_if(is_counted)
+        positives, negatives = F.col(f"_n_{side}_1"), F.col(f"_n_{side}_0")
+        cells = Confusion.of_tally(positives, negatives, F.col(score) >= threshold)
+        mean = f"mean_probability_{side}"
+        sums.update({**cells.to_columns(f"_{side}"), mean: F.col(score) * (positives + negatives)})
+        means[mean] = F.try_divide(mean, Confusion.from_columns(f"_{side}").total)
+    tallies = tally_scores(scored, by, label, score, counts)
+    card = scorecard_of_tallies(tallies, by, score, threshold, sums)
     return _with_metrics(card.withColumns(means))
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from evenhand.defaults import BASELINE_LOGIT, MITIGATED_MODELS, THRESHOLD
 from evenhand.functions.confusion import Confusion
 from evenhand.functions.encoding import level_code
-from evenhand.functions.rates import exact
 from evenhand.functions.reshape import named
 from evenhand.operators.ordering import SLICE, sum_before, with_slices
 
+CLASS_COUNTS = ("n_positive", "n_negative")
+
 
 def confusion_at(label: str, score: str, threshold: float) -> Confusion:
     """Aggregates that count a group's confusion matrix at a threshold."""
@@ -38,33 +39,39 @@ def tally_scores(
     )
 
 
-def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _merge_in_order(
+    parts: DataFrame, by: Sequence[str], order: str, amounts: Mapping[str, Column]
+) -> DataFrame:
     """Merge consecutive stretches of scores: a stretch's positives beat all earlier negatives."""
-    beaten = exact(sum_before("n_negative", by, [order]))
-    half_wins = F.col("_half_wins") + exact(2 * F.col("n_positive")) * beaten
-    sums = [F.sum(name).alias(name) for name in parts.columns if name not in (*by, order)]
-    return parts.withColumn("_half_wins", half_wins).groupBy(*by).agg(*sums)
+    wins = F.col("_wins") + F.col("n_positive").cast("double") * F.col("_beaten")
+    amounts = {"_wins": wins, **{name: F.col(name) for name in CLASS_COUNTS}, **amounts}
+    return (
+        parts.withColumn("_beaten", sum_before("n_negative", by, [order]))
+        .groupBy(*by)
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    )
 
 
 def auc_of_tallies(
-    tallies: DataFrame, by: Sequence[str], score: str = "probability", few_scores: bool = False
+    tallies: DataFrame,
+    by: Sequence[str],
+    score: str = "probability",
+    also: Mapping[str, Column] | None = None,
+    few_scores: bool = False,
 ) -> DataFrame:
-    """Sum :func:`tally_scores` per group and add the exact ``auc``; null with only one class.
+    """Per group of :func:`tally_scores`: its class counts, the sums of ``also``, and ``auc``.
 
     AUC is the share of positive-negative pairs in which the positive scores higher, ties counting
-    half. Pairs are counted within slices of the sorted scores and then across slices, unless the
-    caller knows that a group has only ``few_scores``.
+    half; null with only one class. Pairs are counted within slices of the sorted scores and then
+    across slices, unless the caller knows that a group has only ``few_scores``.
     """
-    parts = tallies.withColumn(
-        "_half_wins", exact(F.col("n_positive")) * exact(F.col("n_negative"))
-    )
-    order = score
+    pairs = F.col("n_positive").cast("double") * F.col("n_negative")
+    parts, order, amounts = tallies.withColumn("_wins", pairs / 2), score, also or {}
     if not few_scores:
-        parts = _merge_in_order(with_slices(parts, by, [score]), [*by, SLICE], score)
-        order = SLICE
-    half_pairs = exact(2 * F.col("n_positive")) * exact(F.col("n_negative"))
-    auc = F.try_divide(F.col("_half_wins").cast("double"), half_pairs.cast("double"))
-    return _merge_in_order(parts, by, order).withColumn("auc", auc).drop("_half_wins")
+        parts = _merge_in_order(with_slices(parts, by, [score]), [*by, SLICE], score, amounts)
+        order, amounts = SLICE, {name: F.col(name) for name in amounts}
+    groups = _merge_in_order(parts, by, order, amounts)
+    return groups.withColumn("auc", F.try_divide("_wins", pairs)).drop("_wins")
 
 
 def roc_auc(
@@ -74,20 +81,16 @@ def roc_auc(
     return auc_of_tallies(tally_scores(scored, by, label, score), by, score)
 
 
-def scorecard(
-    scored: DataFrame,
+def scorecard_of_tallies(
+    tallies: DataFrame,
     by: Sequence[str],
-    label: str = "outcome",
     score: str = "probability",
     threshold: float = THRESHOLD,
     also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group: ``n_scores``, class and confusion counts, ``accuracy``, ``f1`` and ``auc``.
-
-    ``also`` names further counts or sums to take in the same pass.
-    """
-    counts = {**confusion_at(label, score, threshold).to_columns(), **(also or {})}
-    card = auc_of_tallies(tally_scores(scored, by, label, score, counts), by, score)
+    """The :func:`scorecard` of :func:`tally_scores`, with the sums of ``also``."""
+    cells = Confusion.of_tally(*map(F.col, CLASS_COUNTS), F.col(score) >= threshold)
+    card = auc_of_tallies(tallies, by, score, {**cells.to_columns(), **(also or {})})
     confusion = Confusion.from_columns()
     measures = confusion.measures()
     return card.withColumns(
@@ -95,6 +98,17 @@ def scorecard(
     )
 
 
+def scorecard(
+    scored: DataFrame,
+    by: Sequence[str],
+    label: str = "outcome",
+    score: str = "probability",
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """Per group: ``n_scores``, class and confusion counts, ``accuracy``, ``f1`` and ``auc``."""
+    return scorecard_of_tallies(tally_scores(scored, by, label, score), by, score, threshold)
+
+
 def mark_best(
     card: DataFrame, by: Sequence[str], eligible: Sequence[str] = MITIGATED_MODELS
 ) -> DataFrame:

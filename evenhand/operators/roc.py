@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenhand.operators.ordering import running_totals, sum_before
-from evenhand.operators.quality import tally_scores
-
-_CLASSES = ("n_positive", "n_negative")
+from evenhand.operators.quality import CLASS_COUNTS, tally_scores
 
 
 def _point(threshold: Column, positives_below: Column, negatives_below: Column) -> Column:
@@ -32,9 +30,9 @@ def roc_curve(
     A score at or above the ``threshold`` counts as positive. A measure whose class is absent is
     null.
     """
-    ranked = running_totals(tally_scores(scored, by, label, score), by, [score], _CLASSES)
+    ranked = running_totals(tally_scores(scored, by, label, score), by, [score], CLASS_COUNTS)
     here, below, total = (
-        [F.col(name + suffix) for name in _CLASSES] for suffix in ("", "_before", "_total")
+        [F.col(name + suffix) for name in CLASS_COUNTS] for suffix in ("", "_before", "_total")
     )
     points = F.array(
         F.when(sum(below) == 0, _point(F.lit(-math.inf), *below)),
@@ -78,12 +76,12 @@ def approx_roc_curve(
     curve = Window.partitionBy(*by)
     ranked = _sketch_tallies(scored, by, label, score, resolution).withColumns(
         {
-            **{f"{name}_before": sum_before(name, by, [score]) for name in _CLASSES},
-            **{f"{name}_total": F.sum(name).over(curve) for name in _CLASSES},
+            **{f"{name}_before": sum_before(name, by, [score]) for name in CLASS_COUNTS},
+            **{f"{name}_total": F.sum(name).over(curve) for name in CLASS_COUNTS},
         }
     )
     here, below, total = (
-        [F.col(name + suffix) for name in _CLASSES] for suffix in ("", "_before", "_total")
+        [F.col(name + suffix) for name in CLASS_COUNTS] for suffix in ("", "_before", "_total")
     )
     wins = F.sum(F.col("n_positive") * (F.col("n_negative_before") + F.col("n_negative") / 2))
     # A score is the threshold of every percent that it reaches and no lower score has reached.

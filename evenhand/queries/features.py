@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.cluster import concurrently, scratch_folder
+from evenhand.cluster import concurrently, scratch_folder, small_table
 from evenhand.datasets import APPLICATIONS, DATASETS, Dataset
 from evenhand.models import recipe as recipes
 from evenhand.models.learners import feature_table
@@ -74,7 +74,7 @@ def fit_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
         for term in recipe.terms
     ]
     schema = "dataset string, term string, kept boolean, center double, spread double"
-    return spark.createDataFrame(terms, schema)
+    return small_table(spark, terms, schema)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

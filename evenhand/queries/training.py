@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenhand.cluster import scratch_folder
+from evenhand.cluster import scratch_folder, small_table
 from evenhand.datasets import APPLICATIONS, CANDIDATES, Dataset
 from evenhand.defaults import BASELINE_LOGIT, MITIGATED_LOGIT
 from evenhand.functions.encoding import encode_binary, predicted_class
@@ -73,7 +73,7 @@ def _odds_ratios(spark: SparkSession, data_dir: str, learner: Logit) -> DataFram
             loss = training.log_loss(model, learner.weighted)
             rows = [(*term, training.size, loss) for term in model.named_coefficients.items()]
         schema = "term string, coefficient double, n_records bigint, log_loss double"
-        return tagged(spark.createDataFrame(rows, schema), dataset=dataset.name).select(
+        return tagged(small_table(spark, rows, schema), dataset=dataset.name).select(
             "dataset", "term", F.exp("coefficient").alias("odds_ratio"), "n_records", "log_loss"
         )
 
@@ -132,7 +132,7 @@ def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         ranked = enumerate(sorted(shares, key=shares.get, reverse=True), 1)
         rows = [(dataset.name, term.name, term.feature, shares[term], rank) for rank, term in ranked]
         schema = "dataset string, term string, predictor string, importance double, rank int"
-        return spark.createDataFrame(rows, schema)
+        return small_table(spark, rows, schema)
 
     return per_dataset(spark, data_dir, report)
 

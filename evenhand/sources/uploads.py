@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize
 from evenhand.datasets import Dataset
-from evenhand.functions.csv_text import field_value, is_blank, split_fields
+from evenhand.functions.csv_text import is_blank, split_fields
 from evenhand.functions.encoding import cast_integer, is_decimal, parse_decimal
 from evenhand.functions.reshape import computed_once
 from evenhand.operators.joins import attach_summary
@@ -63,7 +63,7 @@ def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 def typed_records(checked: DataFrame, dataset: Dataset) -> DataFrame:
     """The sound lines under the dataset's schema. A value that is no number becomes null."""
     values = [
-        _CONVERTERS[field.dtype](field_value(F.get("fields", position))).alias(field.name)
+        _CONVERTERS[field.dtype](F.get("fields", position)).alias(field.name)
         for position, field in enumerate(dataset.fields)
     ]
     sound = checked.where(F.col("problem").isNull())
@@ -114,12 +114,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     slot = ["file_id", "width", "position"]
     width = F.size("fields").alias("width")
-    each_field = F.posexplode("fields").alias("position", "field")
+    each_field = F.posexplode("fields").alias("position", "value")
     counts = (
         _body_lines(lines)
         .select("file_id", width, "fields")
         .select("file_id", "width", each_field)
-        .withColumn("value", field_value(F.col("field")))
         .groupBy(*slot)
         .agg(
             F.count_if(F.col("value").isNull()).alias("n_null"),
@@ -143,7 +142,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .select(
             "file_id",
             (F.col("position") + 1).alias("position"),
-            field_value(F.col("field")).alias("column_name"),
+            F.col("value").alias("column_name"),
             "n_null",
             "n_values",
             "n_text",

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from evenhand.cluster import small_table
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
 
     def no_arrivals(self) -> DataFrame:
         """An empty batch, from which the schemas of the job's tables follow."""
-        return self.spark.createDataFrame([], self.schema)
+        return small_table(self.spark, [], self.schema)
 
     def start(
         self, source: str, files_per_batch: int = 1000, until_idle: bool = False

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenhand.cluster import small_table
 from evenhand.operators.joins import join_null_safe
 from evenhand.operators.scores import latest_rows
 from evenhand.sources.versions import VersionedFolder
@@ -26,7 +27,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._empty = spark.createDataFrame([], schema).where(F.lit(False))
+        self._empty = small_table(spark, [], schema)
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch is stored already."""
