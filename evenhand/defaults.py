@@ -12,6 +12,9 @@ FOUR_FIFTHS = Fraction(4, 5)
 COMPARED_GROUPS = (0, 1)
 PRIVILEGED_GROUP = 1
 
+# Trees in a forest or a boosted model.
+TREES = 300
+
 # Model names. Ties between mitigated models go to the one listed first.
 BASELINE_LOGIT = "baseline_logit"
 MITIGATED_LOGIT = "mitigated_logit"

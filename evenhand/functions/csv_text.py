@@ -12,7 +12,12 @@ _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 
 
 def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t"))
+    # Trimming a set of characters is several times slower than trimming spaces, and rarely needed.
+    return F.when(text.contains("\t"), F.btrim(text, F.lit(" \t"))).otherwise(F.trim(text))
+
+
+def _unless_missing(text: Column) -> Column:
+    return F.when((text != "") & (text != NULL_TEXT), text)
 
 
 def is_blank(line: Column) -> Column:
@@ -22,14 +27,12 @@ def is_blank(line: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """Text without surrounding spaces and tabs; null if that leaves nothing or ``NA``."""
-    trimmed = _trim(text)
-    return F.when(~trimmed.isin("", NULL_TEXT), trimmed)
+    return _unless_missing(_trim(text))
 
 
 def _unquote(field: Column) -> Column:
-    bare = _trim(field)
-    inner = F.replace(bare.substr(F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-    return F.when(bare.startswith('"') & bare.endswith('"'), inner).otherwise(field)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), _trim(inner)).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
@@ -38,6 +41,8 @@ def split_fields(line: Column) -> Column:
     ``from_csv`` would accept an open quote and needs the number of fields in advance.
     """
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquote)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(quotes % 2 == 0, quoted)
-    return F.transform(fields, clean_text)
+    plain = F.transform(F.split(line, ","), _trim)
+    padded = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    unquoted = F.transform(F.transform(padded, _trim), _unquote)
+    fields = F.when(~line.contains('"'), plain).when(quotes % 2 == 0, unquoted)
+    return F.transform(fields, _unless_missing)

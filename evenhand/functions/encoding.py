@@ -34,15 +34,19 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(_DECIMAL)
 
 
+def _as_double(text: Column) -> Column:
+    return F.when(is_decimal(text), text).try_cast("double")
+
+
 def parse_decimal(text: Column) -> Column:
     """The number that the text spells; null for other text and beyond the range of a double."""
-    number = F.when(is_decimal(text), text).try_cast("double")
+    number = _as_double(text)
     return F.when(F.abs(number) < math.inf, number)
 
 
 def cast_integer(column: Column) -> Column:
     """A number or numeric text truncated toward zero; null for other text and beyond 32 bits."""
-    return parse_decimal(column.cast("string")).try_cast("int")
+    return _as_double(column.cast("string")).try_cast("int")
 
 
 def predicted_class(probability: Column, threshold: float = THRESHOLD) -> Column:

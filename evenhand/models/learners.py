@@ -187,12 +187,18 @@ class Boosting:
 
 Learner = Logit | Forest | Boosting
 
-MODEL_SUITE: Mapping[str, Learner] = {
-    defaults.BASELINE_LOGIT: Logit(weighted=False),
-    defaults.MITIGATED_LOGIT: Logit(weighted=True),
-    defaults.MITIGATED_FOREST: Forest(weighted=True),
-    defaults.MITIGATED_BOOSTING: Boosting(weighted=True),
-}
+
+def model_suite(
+    names: Sequence[str] = defaults.ALL_MODELS, trees: int = defaults.TREES
+) -> dict[str, Learner]:
+    """The study's learners: an unweighted logistic baseline and three reweighted rivals."""
+    suite = {
+        defaults.BASELINE_LOGIT: Logit(weighted=False),
+        defaults.MITIGATED_LOGIT: Logit(weighted=True),
+        defaults.MITIGATED_FOREST: Forest(weighted=True, trees=trees),
+        defaults.MITIGATED_BOOSTING: Boosting(weighted=True, trees=trees),
+    }
+    return {name: suite[name] for name in names}
 
 
 def fit_models(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.defaults import COMPARED_GROUPS
@@ -51,35 +51,35 @@ def _within_one(correlation: Column) -> Column:
     return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
 
 
-def _pair_moments(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """The moments of every ordered pair, for each pattern of nulls that occurs in the rows."""
-    values = {name: F.col(name).cast("double") for name in variables}
-    covariance = {}
+def _pair_sums(df: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The sums that every ordered pair needs, for each pattern of nulls that occurs in the rows."""
+    # Values are measured from one of the rows, so large means do not swamp small variances.
+    origin = df.select(*variables).dropna().first() or [0] * len(variables)
+    values = {v: F.col(v).cast("double") - float(zero) for v, zero in zip(variables, origin)}
+    products = {}
     for x, y in combinations_with_replacement(variables, 2):
-        covariance[x, y] = covariance[y, x] = F.covar_pop(values[x], values[y])
-    summaries = [
+        products[x, y] = products[y, x] = F.sum(values[x] * values[y])
+    singles = [
         F.struct(
             F.lit(name).alias("name"),
-            F.avg(value).alias("mean"),
-            covariance[name, name].alias("variance"),
+            F.sum(value).alias("total"),
+            products[name, name].alias("squares"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
         )
         for name, value in values.items()
     ]
-    patterns = df.groupBy(*[value.isNull() for value in values.values()]).agg(
-        F.count("*").alias("n_rows"),
-        F.array(*summaries).alias("summaries"),
-        F.array(*[covariance[x, y] for x in variables for y in variables]).alias("covariances"),
+    patterns = df.groupBy(*[F.isnull(name) for name in variables]).agg(
+        F.count("*").alias("n"),
+        F.array(*singles).alias("singles"),
+        F.array(*[products[x, y] for x in variables for y in variables]).alias("products"),
     )
-    cell = F.col("cell")
-    return patterns.select(
-        "n_rows", "summaries", F.posexplode("covariances").alias("cell", "covariance")
-    ).select(
-        F.get("summaries", (cell / len(variables)).cast("int")).alias("x"),
-        F.get("summaries", cell % len(variables)).alias("y"),
-        F.when(F.col("covariance").isNotNull(), F.col("n_rows")).alias("n"),
-        "covariance",
+    cells = patterns.select("n", "singles", F.posexplode("products").alias("cell", "product"))
+    return cells.select(
+        F.get("singles", (F.col("cell") / len(variables)).cast("int")).alias("first"),
+        F.get("singles", F.col("cell") % len(variables)).alias("second"),
+        "n",
+        "product",
     )
 
 
@@ -87,34 +87,33 @@ def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every ordered pair ``x``, ``y`` of the variables.
 
     ``corr_known`` uses the ``n_pairs`` rows where both are known, while ``corr_strict`` is null
-    as soon as one value is. Both are null for a constant. The rows are summarised once per
-    pattern of nulls, and each pair then pools the patterns in which it is known.
+    as soon as one value is. Both are null for a constant. The rows are summed once per pattern
+    of nulls, and each pair then pools the patterns in which it is known.
     """
-    n = F.col("n")
-    pair = Window.partitionBy("x.name", "y.name")
+    is_known = F.col("product").isNotNull()
 
-    def shift(side: str) -> Column:
-        mean = F.col(f"{side}.mean")
-        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+    def known(name: str) -> Column:
+        return F.when(is_known, F.col(name))
 
     def scatter(side: str) -> Column:
-        known = F.when(n.isNotNull(), F.col(side))
-        squares = F.sum(n * (known["variance"] + F.col(f"{side}_shift") ** 2))
-        return F.when(F.min(known["low"]) < F.max(known["high"]), squares)
-
-    products = F.sum(n * (F.col("covariance") + F.col("x_shift") * F.col("y_shift")))
-    correlation = _within_one(F.try_divide(products, F.sqrt(scatter("x") * scatter("y"))))
-    return (
-        _pair_moments(df, variables)
-        .withColumns({"x_shift": shift("x"), "y_shift": shift("y")})
-        .groupBy(F.col("x.name").alias("x_name"), F.col("y.name").alias("y_name"))
+        squares = F.sum(known(f"{side}.squares")) - F.sum(known(f"{side}.total")) ** 2 / n_pairs
+        return F.when(F.min(known(f"{side}.low")) < F.max(known(f"{side}.high")), squares)
+
+    n_pairs = F.sum(known("n"))
+    shared = F.sum("product") - F.sum(known("first.total")) * F.sum(known("second.total")) / n_pairs
+    correlation = F.try_divide(shared, F.sqrt(scatter("first") * scatter("second")))
+    pairs = (
+        _pair_sums(df, variables)
+        .groupBy(F.col("first.name").alias("x"), F.col("second.name").alias("y"))
         .agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias("n_pairs"),
+            F.coalesce(n_pairs, F.lit(0)).alias("n_pairs"),
             correlation.alias("corr_known"),
-            F.when(F.every(n.isNotNull()), correlation).alias("corr_strict"),
+            F.every(is_known).alias("_always_known"),
         )
-        .withColumnsRenamed({"x_name": "x", "y_name": "y"})
+        .withColumn("corr_known", _within_one(F.col("corr_known")))
     )
+    strict = F.when(F.col("_always_known"), F.col("corr_known"))
+    return pairs.withColumn("corr_strict", strict).drop("_always_known")
 
 
 def proxy_strength(

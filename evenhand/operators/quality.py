@@ -19,7 +19,9 @@ from evenhand.operators.ordering import SLICE, sum_before, with_slices
 CLASS_COUNTS = ("n_positive", "n_negative")
 
 
-def confusion_at(label: str, score: str, threshold: float) -> Confusion:
+def confusion_at(
+    label: str = "outcome", score: str = "probability", threshold: float = THRESHOLD
+) -> Confusion:
     """Aggregates that count a group's confusion matrix at a threshold."""
     return Confusion.counting(F.col(label) == 1, F.col(score) >= threshold)
 

@@ -98,9 +98,6 @@ def sample_rows(
 
 
 def first_rows(df: DataFrame, by: Sequence[str], key: str = "record_id") -> DataFrame:
-    """Each group's row with the lowest key, and the group's size in ``n_records``."""
-    others = [name for name in df.columns if name not in by]
-    firsts = df.groupBy(*by).agg(
-        F.min_by(F.struct(*others), key).alias("_first"), F.count("*").alias("n_records")
-    )
-    return firsts.select(*by, "_first.*", "n_records")
+    """Each group's row with the lowest key."""
+    others = F.struct(*[name for name in df.columns if name not in by])
+    return df.groupBy(*by).agg(F.min_by(others, key).alias("_first")).select(*by, "_first.*")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenhand.cluster import scratch_folder
 from evenhand.datasets import APPLICATIONS, CANDIDATES
 from evenhand.functions.encoding import encode_binary
 from evenhand.functions.reshape import as_rows
@@ -16,16 +15,13 @@ from evenhand.operators.density import kernel_density
 from evenhand.operators.impact import PAIR_COUNTS
 from evenhand.operators.quantiles import approx_percentiles
 from evenhand.plans import audit
-from evenhand.plans.preparation import TableSource
-from evenhand.plans.study import Study
-from evenhand.queries.inputs import per_dataset, prepared_tables
+from evenhand.queries.inputs import per_dataset, prepared_tables, table_study
 from evenhand.sources.tables import read_records, read_table
 
 
 def audit_label_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all label audit reports; return the selection rates and disparate impact by gender."""
-    study = Study(spark, TableSource(spark, data_dir), scratch_folder(spark, "study"))
-    return study.audit().report("selection_rates")
+    return table_study(spark, data_dir).audit().report("selection_rates")
 
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:

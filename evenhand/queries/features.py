@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import concurrently, scratch_folder, small_table
 from evenhand.datasets import APPLICATIONS, DATASETS, Dataset
-from evenhand.models import recipe as recipes
 from evenhand.models.learners import feature_table
+from evenhand.models.recipe import Recipe
 from evenhand.operators import reweight
 from evenhand.operators.prepare import is_complete
 from evenhand.operators.requests import parse_requests, scale_requests
-from evenhand.queries.inputs import all_labels, per_dataset, stored
+from evenhand.queries.inputs import all_labels, learn_recipe, per_dataset, stored
 from evenhand.sources.tables import read_records, read_table
 
 # The feature table's column for each term of the applications' recipe.
@@ -51,17 +51,11 @@ def reweighted_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset(spark, data_dir, balance)
 
 
-def _learn_recipe(dataset: Dataset, records: DataFrame) -> recipes.Recipe:
-    levels = recipes.learn_levels(records, dataset.categories)
-    complete = records.where(is_complete(dataset.predictors))
-    return recipes.fit_recipe(complete, dataset.predictors, levels)
-
-
-def _saved_recipes(spark: SparkSession, data_dir: str) -> dict[str, recipes.Recipe]:
-    def learn_and_reload(dataset: Dataset) -> tuple[str, recipes.Recipe]:
+def _saved_recipes(spark: SparkSession, data_dir: str) -> dict[str, Recipe]:
+    def learn_and_reload(dataset: Dataset) -> tuple[str, Recipe]:
         folder = scratch_folder(spark, "recipe")
-        _learn_recipe(dataset, read_records(spark, data_dir, dataset)).save(spark, folder)
-        return dataset.name, recipes.Recipe.load(spark, folder)
+        learn_recipe(dataset, read_records(spark, data_dir, dataset)).save(spark, folder)
+        return dataset.name, Recipe.load(spark, folder)
 
     return dict(concurrently(spark, learn_and_reload, DATASETS))
 
@@ -81,7 +75,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the encoded, scaled and weighted applications that all learners train on."""
     records = read_records(spark, data_dir, APPLICATIONS)
     complete = records.where(is_complete(APPLICATIONS.predictors))
-    table = feature_table(complete, _learn_recipe(APPLICATIONS, records))
+    table = feature_table(complete, learn_recipe(APPLICATIONS, records))
     scaled = [
         (F.col(term) if term in table.columns else F.lit(None).cast("double")).alias(column)
         for term, column in _FEATURE_COLUMNS.items()

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.cluster import concurrently, scratch_folder
 from evenhand.datasets import DATASETS, Dataset
+from evenhand.defaults import ALL_MODELS, TREES
+from evenhand.models.learners import model_suite
+from evenhand.models.recipe import Recipe, fit_recipe, learn_levels
 from evenhand.operators.columns import filter_cohort, stack
+from evenhand.operators.prepare import is_complete
 from evenhand.operators.scores import current_scores, with_outcomes
+from evenhand.plans.preparation import TableSource, UploadSource
+from evenhand.plans.study import Study
 from evenhand.sources.tables import read_records, read_table
 
 
@@ -22,7 +28,8 @@ def per_dataset(
     spark: SparkSession, data_dir: str, report: Callable[[Dataset, DataFrame], DataFrame]
 ) -> DataFrame:
     """Make a report from each dataset's prepared records, side by side, and stack the reports."""
-    return stack(concurrently(spark, lambda d: report(d, read_records(spark, data_dir, d)), DATASETS))
+    tables = prepared_tables(spark, data_dir)
+    return stack(concurrently(spark, lambda table: report(*table), tables))
 
 
 def all_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,8 @@ def logged_scores(
     details: Sequence[str] = (),
 ) -> DataFrame:
     """The current logged scores that can be judged, with gender, outcome and other ``details``."""
-    log = filter_cohort(read_table(spark, data_dir, "model_scores"), dataset=[d.name for d in datasets])
+    log = read_table(spark, data_dir, "model_scores")
+    log = filter_cohort(log, dataset=[dataset.name for dataset in datasets])
     if models is not None:
         log = filter_cohort(log, model=list(models))
     records = stack(
@@ -51,6 +59,26 @@ def logged_scores(
     return with_outcomes(current_scores(log), records)
 
 
+def learn_recipe(dataset: Dataset, records: DataFrame) -> Recipe:
+    """The recipe with the category levels of all records and the scaling of the complete ones."""
+    complete = records.where(is_complete(dataset.predictors))
+    return fit_recipe(complete, dataset.predictors, learn_levels(records, dataset.categories))
+
+
+def table_study(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = ALL_MODELS, trees: int = TREES
+) -> Study:
+    """A new study of the data folder's tables, which splits their complete records."""
+    source, root = TableSource(spark, data_dir), scratch_folder(spark, "study")
+    return Study(spark, source, root, learners=model_suite(models, trees), split_complete_only=True)
+
+
+def upload_study(spark: SparkSession, data_dir: str, trees: int = TREES) -> Study:
+    """A new study of the uploaded CSV files."""
+    source = UploadSource(read_table(spark, data_dir, "csv_lines"))
+    return Study(spark, source, scratch_folder(spark, "study"), learners=model_suite(trees=trees))
+
+
 def stored(table: DataFrame, purpose: str) -> DataFrame:
     """Write a table as Parquet to a new folder, and read it from there."""
     path = scratch_folder(table.sparkSession, purpose)

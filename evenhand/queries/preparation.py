@@ -11,9 +11,8 @@ from evenhand.functions.encoding import level_code
 from evenhand.operators import sampling
 from evenhand.operators.columns import drop_columns, stack, tagged
 from evenhand.operators.prepare import incomplete_values, level_counts, number_levels
-from evenhand.plans.preparation import UploadSource, read_split, write_split
-from evenhand.plans.study import Study
-from evenhand.queries.inputs import all_labels, stored
+from evenhand.plans.preparation import read_split, write_split
+from evenhand.queries.inputs import all_labels, stored, upload_study
 from evenhand.sources.csv_files import read_report, write_report
 from evenhand.sources.tables import read_records, read_table
 from evenhand.sources.uploads import infer_column_types, loading
@@ -21,8 +20,7 @@ from evenhand.sources.uploads import infer_column_types, loading
 
 def prepare_and_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, encode, split and store both datasets' uploads; count each outcome on each side."""
-    source = UploadSource(read_table(spark, data_dir, "csv_lines"))
-    study = Study(spark, source, scratch_folder(spark, "study"))
+    study = upload_study(spark, data_dir)
     sides = stack(study.split_records(d).select("dataset", "outcome", "split") for d in DATASETS)
     return sides.groupBy("dataset", "outcome", "split").agg(F.count("*").alias("n_records"))
 

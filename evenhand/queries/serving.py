@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import scratch_folder
 from evenhand.datasets import DATASETS
-from evenhand.defaults import MITIGATED_FOREST, MITIGATED_MODELS
-from evenhand.models.learners import MODEL_SUITE
+from evenhand.defaults import MITIGATED_FOREST, MITIGATED_MODELS, TREES
 from evenhand.models.store import ServingLocation
 from evenhand.operators import requests
 from evenhand.operators.fairness import FAIRNESS_METRICS, fairness_metrics
 from evenhand.plans import release
 from evenhand.plans.model_set import ModelSet, score_sets
-from evenhand.plans.preparation import TableSource
 from evenhand.plans.serving import respond, score_request_table
-from evenhand.plans.study import Study
+from evenhand.queries.inputs import table_study
 from evenhand.sources.tables import read_table
 
 
@@ -76,15 +74,9 @@ def publish_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def serve_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_trained_model(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Train the mitigated models, publish each dataset's best, and answer all requests with it."""
-    study = Study(
-        spark,
-        TableSource(spark, data_dir),
-        scratch_folder(spark, "study"),
-        learners={name: MODEL_SUITE[name] for name in MITIGATED_MODELS},
-        split_complete_only=True,
-    )
+    study = table_study(spark, data_dir, MITIGATED_MODELS, trees)
     study.publish()
     published = study.serving.load(dataset.name for dataset in DATASETS)
     served = {route: entry.model for route, entry in published.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import scratch_folder, small_table
 from evenhand.datasets import APPLICATIONS, CANDIDATES, Dataset
-from evenhand.defaults import BASELINE_LOGIT, MITIGATED_LOGIT
+from evenhand.defaults import BASELINE_LOGIT, MITIGATED_LOGIT, TREES
 from evenhand.functions.encoding import encode_binary, predicted_class
 from evenhand.functions.reshape import as_rows
 from evenhand.models.base import Model, score_models
@@ -23,25 +23,21 @@ from evenhand.operators.joins import attach_summary
 from evenhand.operators.prepare import is_complete
 from evenhand.operators.reweight import cell_counts, weigh_cells
 from evenhand.operators.sampling import stratified_split
-from evenhand.plans.preparation import TableSource, UploadSource
-from evenhand.plans.study import Study
-from evenhand.queries.inputs import per_dataset
-from evenhand.sources.tables import read_records, read_table
+from evenhand.queries.inputs import per_dataset, table_study, upload_study
+from evenhand.sources.tables import read_records
 
 # An employer gets models of its own once each of its four cells holds this many records.
 MIN_CELL_SIZE = 20
 
 
-def train_model_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store a baseline and three reweighted models per dataset; return their test measures."""
-    source, root = TableSource(spark, data_dir), scratch_folder(spark, "study")
-    return Study(spark, source, root, split_complete_only=True).train().metrics()
+def train_model_suite(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Fit and store a baseline and three reweighted models per dataset; return their measures."""
+    return table_study(spark, data_dir, trees=trees).train().metrics()
 
 
-def run_full_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_full_study(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Run every stage from the uploads to published models; compare quality and fairness."""
-    source = UploadSource(read_table(spark, data_dir, "csv_lines"))
-    return Study(spark, source, scratch_folder(spark, "study")).run()
+    return upload_study(spark, data_dir, trees).run()
 
 
 def _train_on_all(dataset: Dataset, records: DataFrame) -> TrainingSet:
@@ -113,22 +109,25 @@ def _score_candidates(spark: SparkSession, data_dir: str, learner: Learner) -> D
     return scored.select("record_id", "outcome", "split", "probability", prediction)
 
 
-def fit_mitigated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mitigated_forest(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit the reweighted forest on candidates, and score both splits with the saved copy."""
-    return _score_candidates(spark, data_dir, Forest(weighted=True))
+    return _score_candidates(spark, data_dir, Forest(weighted=True, trees=trees))
 
 
-def fit_mitigated_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_mitigated_boosting(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit the reweighted boosted trees on candidates, and score both splits with the saved copy."""
-    return _score_candidates(spark, data_dir, Boosting(weighted=True))
+    return _score_candidates(spark, data_dir, Boosting(weighted=True, trees=trees))
 
 
-def forest_impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_impurity_importance(
+    spark: SparkSession, data_dir: str, trees: int = TREES
+) -> DataFrame:
     """Each dataset's terms, ranked by their share of the impurity that the reweighted forest removes."""
 
     def report(dataset: Dataset, records: DataFrame) -> DataFrame:
         training, _ = _train_on_split(dataset, records)
-        shares = Forest(weighted=True).fit(training).impurity_importance() if training.size else {}
+        forest = Forest(weighted=True, trees=trees)
+        shares = forest.fit(training).impurity_importance() if training.size else {}
         ranked = enumerate(sorted(shares, key=shares.get, reverse=True), 1)
         rows = [(dataset.name, term.name, term.feature, shares[term], rank) for rank, term in ranked]
         schema = "dataset string, term string, predictor string, importance double, rank int"
@@ -161,13 +160,13 @@ def reweighting_effect_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reweighting_effect_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def reweighting_effect_trees(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """The held-out AUC and gender gap of forest and boosting, each with and without weights."""
     learners = {
-        "plain_forest": Forest(weighted=False),
-        "plain_boosting": Boosting(weighted=False),
-        "weighted_forest": Forest(weighted=True),
-        "weighted_boosting": Boosting(weighted=True),
+        "plain_forest": Forest(weighted=False, trees=trees),
+        "plain_boosting": Boosting(weighted=False, trees=trees),
+        "weighted_forest": Forest(weighted=True, trees=trees),
+        "weighted_boosting": Boosting(weighted=True, trees=trees),
     }
     training, split = _train_on_split(APPLICATIONS, read_records(spark, data_dir, APPLICATIONS))
     scored = score_models(filter_cohort(split, split="test"), fit_models(training, learners))
