@@ -82,7 +82,8 @@ def _background_shares(background: DataFrame, inputs: Column, leaves: _Leaves) -
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
-    partial = background.select(inputs.alias("inputs")).mapInPandas(count_misses, "slot long, n long")
+    records = background.select(inputs.alias("inputs"))
+    partial = records.mapInPandas(count_misses, "slot long, n long")
     counts = np.zeros((leaves.count, leaves.subsets))
     for slot, n in partial.groupBy("slot").sum("n").collect():
         counts.flat[slot] = n

@@ -49,5 +49,5 @@ def impact_ratio(first: Rate, second: Rate) -> Column:
 
 
 def adverse_impact(first: Rate, second: Rate, limit: Fraction = FOUR_FIFTHS) -> Column:
-    """Whether :func:`impact_ratio`, as an exact fraction, is below ``limit``; null if it is null."""
+    """Whether the exact :func:`impact_ratio` is below ``limit``; null if it is null."""
     return F.greatest(first.falls_short_of(second, limit), second.falls_short_of(first, limit))

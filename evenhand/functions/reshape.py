@@ -25,7 +25,7 @@ def computed_once(column: Column) -> Column:
 
 
 def sum_arrays(numbers: Column) -> Column:
-    """The aggregate element-wise sum of equally long arrays, as doubles."""
+    """The aggregate element-wise sum of equally long arrays, as doubles with rounding error."""
     return vector_to_array(Summarizer.sum(array_to_vector(numbers)))
 
 

@@ -75,7 +75,7 @@ def score_models(records: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 
 
 def with_residuals(scored: DataFrame, label: str = "outcome") -> DataFrame:
-    """Add ``prediction`` and, for outcomes of 0 or 1, the ``residual`` outcome minus probability."""
+    """Add ``prediction`` and, for outcomes of 0 or 1, ``residual``: outcome minus probability."""
     probability = F.col("probability")
     residual = F.when(is_labelled(label), F.col(label) - probability)
     return scored.withColumns({"prediction": predicted_class(probability), "residual": residual})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -205,6 +206,9 @@ def fit_models(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[s
     """Fit the learners side by side. An empty training set gives no models."""
     if not training.size:
         return {}
+    if not training.recipe.kept_terms:
+        # With nothing to split on, every learner comes down to an intercept.
+        learners = {name: Logit(learner.weighted) for name, learner in learners.items()}
     spark = training.features.sparkSession
     models = concurrently(spark, lambda learner: learner.fit(training), learners.values())
     return dict(zip(learners, models))

@@ -157,7 +157,7 @@ def _floor_sql(value: str, steps: Sequence[float]) -> str:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A forest, which averages the reached leaves, or boosted trees, whose leaves sum to log-odds."""
+    """A forest, which averages the reached leaves, or boosted trees, which sum log-odds."""
 
     recipe: Recipe
     trees: tuple[tuple[Leaf, ...], ...]

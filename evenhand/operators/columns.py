@@ -35,7 +35,7 @@ def tagged(df: DataFrame, **tags: object) -> DataFrame:
 
 
 def filter_cohort(df: DataFrame, **wanted: object) -> DataFrame:
-    """The rows whose named columns all hold the given value, or one of a list or tuple of values."""
+    """The rows whose named columns all hold the given value, or one of a list of values."""
     for name, value in wanted.items():
         several = isinstance(value, (list, tuple))
         df = df.where(F.col(name).isin(*value) if several else F.col(name).eqNullSafe(value))

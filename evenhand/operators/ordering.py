@@ -33,7 +33,7 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
-    """For each count ``c``, add ``c_before``, its sum over the group's earlier rows, and ``c_total``.
+    """For each count ``c``, add its group's ``c_total``, and ``c_before`` over earlier rows.
 
     ``order`` must tell a group's rows apart, so aggregate ties first.
     """

@@ -61,7 +61,8 @@ def impact_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-fifths rule applied to each employer's decisions, overall and per job."""
     job = ["company", "job_applied"]
     counts = impact.pair_counts(read_records(spark, data_dir, APPLICATIONS, job), job)
-    return impact.with_pair_impact(impact.with_subtotals(counts, ["company"], "job_applied")).select(
+    both_scopes = impact.with_subtotals(counts, ["company"], "job_applied")
+    return impact.with_pair_impact(both_scopes).select(
         F.when(F.col("is_subtotal"), "company").otherwise("job").alias("scope"),
         *job,
         *PAIR_COUNTS,

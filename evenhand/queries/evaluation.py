@@ -134,7 +134,7 @@ def fairness_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_model_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored logistic models' fairness reports; return their metrics and bias reduction."""
+    """Write the stored logistic models' fairness reports; return metrics and bias reduction."""
     model_sets = release.stored_model_sets(spark, data_dir, LOGIT_MODELS)
     reports = release.evaluate_fairness(spark, model_sets, scratch_folder(spark, "fairness"))
     return reports.report("metrics").join(reports.report("bias_reduction"), _MODEL, "left")

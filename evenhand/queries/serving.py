@@ -36,7 +36,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_with_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each answer with the fairness of the model that gave it, to send doubtful ones to a person."""
+    """Each answer with its model's fairness metrics, so doubtful ones can be checked."""
     model_sets = release.stored_model_sets(spark, data_dir, [MITIGATED_FOREST])
     served = {s.dataset.name: forest for s in model_sets for forest in s.models.values()}
     answer = ["prediction", "probability", "error"]

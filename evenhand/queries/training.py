@@ -16,7 +16,7 @@ from evenhand.models.base import Model, score_models
 from evenhand.models.grouped_logit import fit_logit_by_group
 from evenhand.models.learners import Boosting, Forest, Learner, Logit, TrainingSet, fit_models
 from evenhand.models.recipe import learn_levels
-from evenhand.models.store import load_model, save_model
+from evenhand.models.store import load_model, save_models
 from evenhand.operators.columns import filter_cohort, stack, tagged
 from evenhand.operators.fairness import quality_and_fairness
 from evenhand.operators.joins import attach_summary
@@ -42,7 +42,8 @@ def run_full_study(spark: SparkSession, data_dir: str, trees: int = TREES) -> Da
 
 def _train_on_all(dataset: Dataset, records: DataFrame) -> TrainingSet:
     complete = records.where(is_complete(dataset.predictors))
-    return TrainingSet.build(complete, dataset.predictors, learn_levels(records, dataset.categories))
+    levels = learn_levels(records, dataset.categories)
+    return TrainingSet.build(complete, dataset.predictors, levels)
 
 
 def _train_on_split(dataset: Dataset, records: DataFrame) -> tuple[TrainingSet, DataFrame]:
@@ -55,8 +56,7 @@ def _fit_and_reload(training: TrainingSet, learners: Mapping[str, Learner]) -> d
     spark = training.features.sparkSession
     folder = scratch_folder(spark, "models")
     models = fit_models(training, learners)
-    for name, model in models.items():
-        save_model(spark, model, f"{folder}/{name}")
+    save_models(spark, models, folder)
     return {name: load_model(spark, f"{folder}/{name}") for name in models}
 
 
@@ -87,7 +87,7 @@ def fit_mitigated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_held_out_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit both logistic models on a training split, and score every application with saved copies."""
+    """Fit both logistic models on a split, and score every application with their saved copies."""
     records = read_records(spark, data_dir, APPLICATIONS)
     training, split = _train_on_split(APPLICATIONS, records)
     learners = {
@@ -122,14 +122,14 @@ def fit_mitigated_boosting(spark: SparkSession, data_dir: str, trees: int = TREE
 def forest_impurity_importance(
     spark: SparkSession, data_dir: str, trees: int = TREES
 ) -> DataFrame:
-    """Each dataset's terms, ranked by their share of the impurity that the reweighted forest removes."""
+    """Each dataset's terms, ranked by how much impurity they remove in the reweighted forest."""
 
     def report(dataset: Dataset, records: DataFrame) -> DataFrame:
         training, _ = _train_on_split(dataset, records)
         forest = Forest(weighted=True, trees=trees)
-        shares = forest.fit(training).impurity_importance() if training.size else {}
+        shares = forest.fit(training).impurity_importance() if training.recipe.kept_terms else {}
         ranked = enumerate(sorted(shares, key=shares.get, reverse=True), 1)
-        rows = [(dataset.name, term.name, term.feature, shares[term], rank) for rank, term in ranked]
+        rows = [(dataset.name, t.name, t.feature, shares[t], rank) for rank, t in ranked]
         schema = "dataset string, term string, predictor string, importance double, rank int"
         return small_table(spark, rows, schema)
 
@@ -180,7 +180,7 @@ def reweighting_effect_trees(spark: SparkSession, data_dir: str, trees: int = TR
 
 
 def fit_logit_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both logistic models for every sizeable employer: does gender count, beyond qualifications?"""
+    """Both logistic models per sizeable employer: does gender count, beyond qualifications?"""
     predictors = APPLICATIONS.predictors
     records = read_records(spark, data_dir, APPLICATIONS, ["company"])
     records = records.where(is_complete(predictors) & F.col("company").isNotNull())

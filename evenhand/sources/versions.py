@@ -36,7 +36,7 @@ class VersionedFolder:
         """The committed versions, oldest first."""
         found = []
         for name in files.list_names(self._spark, f"{self._path}/_committed"):
-            number, label, _attempt = name.split("-")
+            number, _attempt, label = name.split("-", 2)
             found.append(Version(int(number), label, f"{self._path}/{name}"))
         return sorted(found)
 
@@ -50,6 +50,6 @@ class VersionedFolder:
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
-        name = f"{number:08d}-{label}-{uuid.uuid4().hex[:12]}"
+        name = f"{number:08d}-{uuid.uuid4().hex[:12]}-{label}"
         yield Version(number, label, f"{self._path}/{name}")
         files.write_text(self._spark, f"{self._path}/_committed/{name}", "")

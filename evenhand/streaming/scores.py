@@ -56,15 +56,18 @@ class FairnessMonitor(ScoreKeeper):
         metrics = fairness_of_counts(self._counts.read(), ["dataset", "model"])
         return metrics.select("dataset", "model", "n_scores", *FAIRNESS_METRICS)
 
+    def _count_changes(self, held: DataFrame, batch: DataFrame) -> DataFrame:
+        successors = current_scores(stack([held, batch]))
+        changes = stack([tagged(held, n=-1), tagged(successors, n=1)])
+        classified = changes.withColumn("prediction", predicted_class(F.col("probability")))
+        return with_outcomes(classified, self._records).select(*_CELL, "n")
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         held = self.scores.look_up(batch, before=batch_id).persist()
         try:
-            successors = current_scores(stack([held, batch]))
-            changes = with_outcomes(stack([tagged(held, n=-1), tagged(successors, n=1)]), self._records)
-            changes = changes.withColumn("prediction", predicted_class(F.col("probability")))
-            counts = stack([self._counts.read(before=batch_id), changes.select(*_CELL, "n")])
-            counts = counts.groupBy(*_CELL).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
-            self._counts.replace(counts, batch_id)
+            terms = stack([self._counts.read(before=batch_id), self._count_changes(held, batch)])
+            counts = terms.groupBy(*_CELL).agg(F.sum("n").alias("n"))
+            self._counts.replace(counts.where(F.col("n") > 0), batch_id)
         finally:
             held.unpersist()
         super().absorb(batch, batch_id)

@@ -67,7 +67,8 @@ def auc(outcome, probability) -> float:
 
 
 def bandwidth(values: np.ndarray) -> float:
-    deviation, iqr = values.std(ddof=1), np.ptp(np.quantile(values, [0.25, 0.75]))
+    deviation = (values - values[0]).std(ddof=1)
+    iqr = np.ptp(np.quantile(values, [0.25, 0.75]))
     spread = min(deviation, iqr / 1.34) or deviation or abs(values[0]) or 1
     return 0.9 * spread * len(values) ** -0.2
 
@@ -132,3 +133,11 @@ class Release:
         order = sorted(self.predictors, key=lambda p: -round(abs(mean_with([p]) - start), 11))
         steps = {name: mean_with(order[:count]) for count, name in enumerate(order, 1)}
         return {"intercept": start, **steps}
+
+
+def auc_floor(data_dir: str, dataset: Dataset, test_size: int) -> float:
+    """The AUC of a logistic fit on all records, less a margin and the noise of a test set."""
+    records = complete(data_dir, dataset)
+    terms = design(records, dataset)
+    fitted = predict_logit(terms, fit_logit(terms, records.outcome))
+    return auc(records.outcome, fitted) - 0.03 - 2.5 / np.sqrt(test_size)
