@@ -134,8 +134,8 @@ def test_trees_are_compared_on_one_split(spark, odd_dir, trees):
         assert row.demographic_parity == pytest.approx(abs(row.rate_0 - row.rate_1))
 
 
-def test_impurity_importance_finds_the_interview_score(spark, odd_dir, trees):
-    report = training.forest_impurity_importance(spark, odd_dir, trees).toPandas()
+def test_impurity_importance_finds_the_interview_score(spark, odd_dir):
+    report = training.forest_impurity_importance(spark, odd_dir).toPandas()
     assert report.dataset.nunique() == 2
     for _, terms in report.sort_values("rank").groupby("dataset"):
         assert terms.importance.sum() == pytest.approx(1)
