@@ -21,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SMALL_TABLE_BYTES = 64 << 20
 _folder_lock = threading.Lock()
 
 
@@ -78,6 +79,22 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The :func:`task_count`, or fewer if there are too few rows to be worth it."""
+    return min(rows // rows_per_task + 1, task_count(spark))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work per row. A large one stays put.
+
+    A small Parquet file is often a single row group, which one task would work through alone.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size > _SMALL_TABLE_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 NULL_TEXT = "NA"
 
 # Plain text and quoted stretches, up to the next comma outside quotes.
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
 
 
 def _trim(text: Column) -> Column:
@@ -25,6 +25,16 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether one of the line's quotes is never closed."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def has_fields(line: Column, count: int) -> Column:
+    """Whether the line has no open quote and exactly ``count`` fields. Nothing is extracted."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+
+
 def clean_text(text: Column) -> Column:
     """Text without surrounding spaces and tabs; null if that leaves nothing or ``NA``."""
     return _unless_missing(_trim(text))
@@ -40,9 +50,8 @@ def split_fields(line: Column) -> Column:
 
     ``from_csv`` would accept an open quote and needs the number of fields in advance.
     """
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     plain = F.transform(F.split(line, ","), _trim)
-    padded = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    padded = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     unquoted = F.transform(F.transform(padded, _trim), _unquote)
-    fields = F.when(~line.contains('"'), plain).when(quotes % 2 == 0, unquoted)
+    fields = F.when(~line.contains('"'), plain).when(~has_open_quote(line), unquoted)
     return F.transform(fields, _unless_missing)

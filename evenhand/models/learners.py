@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand import defaults
-from evenhand.cluster import concurrently, materialize, task_count
+from evenhand.cluster import concurrently, materialize, tasks_for
 from evenhand.functions.reshape import named
 from evenhand.functions.sql_text import identifier
 from evenhand.models.base import Model
@@ -36,10 +36,6 @@ def feature_table(train: DataFrame, recipe: Recipe, group: str = "gender") -> Da
     return weighted.select("record_id", "outcome", "weight", *named(recipe.scaled()))
 
 
-def _tasks_for(table: DataFrame, size: int, rows_per_task: int) -> int:
-    return min(size // rows_per_task + 1, task_count(table.sparkSession))
-
-
 def _lay_out(table: DataFrame, tasks: int) -> DataFrame:
     """Place and sort rows by their key. MLlib draws by position, and every run must draw alike."""
     return materialize(table.repartition(tasks, "record_id").sortWithinPartitions("record_id"))
@@ -59,7 +55,7 @@ class TrainingSet:
     ) -> TrainingSet:
         """Learn the scaling and the weights from complete training records, and apply them."""
         recipe, size = fit_recipe(train, predictors, levels), train.count()
-        tasks = _tasks_for(train, size, _ROWS_PER_TASK)
+        tasks = tasks_for(train.sparkSession, size, _ROWS_PER_TASK)
         return cls(recipe, _lay_out(feature_table(train, recipe, group), tasks), size)
 
     def without(self, hidden: Collection[str]) -> TrainingSet:
@@ -69,8 +65,8 @@ class TrainingSet:
     def instances(self, weighted: bool, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
         """The records as MLlib's ``features``, ``label`` and ``weight``."""
         table = self.features
-        tasks = _tasks_for(table, self.size, rows_per_task)
-        if tasks != _tasks_for(table, self.size, _ROWS_PER_TASK):
+        tasks = tasks_for(table.sparkSession, self.size, rows_per_task)
+        if tasks != tasks_for(table.sparkSession, self.size, _ROWS_PER_TASK):
             table = _lay_out(table, tasks)
         vector = _vector([F.col(identifier(term.name)) for term in self.recipe.kept_terms])
         return table.select(

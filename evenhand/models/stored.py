@@ -26,16 +26,14 @@ from evenhand.models.recipe import Recipe, input_sql
 _ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (total, zero) -> zero)"
 
 
-def _logistic_sql(log_odds: str) -> str:
-    return f"1D / (1D + exp(-({log_odds})))"
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def _sum_sql(parts: Sequence[str]) -> str:
-    """A balanced sum, which stays shallow enough to analyse with hundreds of parts."""
-    if len(parts) < 2:
-        return parts[0] if parts else "0D"
+def _total(parts: Sequence[str]) -> Column:
+    """The sum of SQL expressions, balanced so that it stays shallow with hundreds of them."""
     middle = len(parts) // 2
-    return f"({_sum_sql(parts[:middle])} + {_sum_sql(parts[middle:])})"
+    return _total(parts[:middle]) + _total(parts[middle:]) if middle else F.expr(parts[0])
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class LogisticModel(Model):
             f"{sql_text.number(coefficient)} * {term.scaled_sql}"
             for coefficient, term in zip(self.coefficients, self.recipe.kept_terms, strict=True)
         ]
-        probability = F.expr(_logistic_sql(_sum_sql([sql_text.number(self.intercept), *products])))
+        probability = _logistic(_total([sql_text.number(self.intercept), *products]))
         return records.withColumn(output, F.when(self.recipe.accepts(), probability))
 
     def kernel(self) -> LinearKernel:
@@ -130,7 +128,7 @@ def _reached_sql(leaves: Sequence[Leaf], known: Box) -> str:
             right = _reached_sql(above, known.narrowed(axis, low=cut))
             test = f"{input_sql(*axis)} < {sql_text.number(cut)}"
             return left if left == right else f"IF({test}, {left}, {right})"
-    return _sum_sql([_leaf_sql(leaf, known) for leaf in leaves])
+    return " + ".join(_leaf_sql(leaf, known) for leaf in leaves)
 
 
 def _leaf_sql(leaf: Leaf, known: Box) -> str:
@@ -174,16 +172,15 @@ class TreeModel(Model):
         return list(dict.fromkeys(axis for leaf in self.leaves for axis in leaf.box))
 
     @cached_property
-    def _probability_sql(self) -> str:
-        total = _sum_sql([_ZERO_WITH_LAMBDA, *(_reached_sql(tree, Box()) for tree in self.trees)])
+    def _probability(self) -> Column:
+        total = _total([_ZERO_WITH_LAMBDA, *(_reached_sql(tree, Box()) for tree in self.trees)])
         if self.boosted:
-            return _logistic_sql(total)
+            return _logistic(total)
         ones = [[leaf._replace(value=1) for leaf in tree] for tree in self.trees]
-        return f"try_divide({total}, {_sum_sql([_reached_sql(tree, Box()) for tree in ones])})"
+        return F.try_divide(total, _total([_reached_sql(tree, Box()) for tree in ones]))
 
     def score(self, records: DataFrame, output: str = "probability") -> DataFrame:
-        probability = F.expr(self._probability_sql)
-        return records.withColumn(output, F.when(self.recipe.accepts(), probability))
+        return records.withColumn(output, F.when(self.recipe.accepts(), self._probability))
 
     def coarsen(self, feature: str, column: str) -> Column:
         if feature in self.recipe.levels:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenhand.cluster import spread
 from evenhand.datasets import Dataset
 from evenhand.models.base import Model, score_models
 from evenhand.models.recipe import Recipe
@@ -30,7 +31,7 @@ class ModelSet(NamedTuple):
 
     def scored(self) -> DataFrame:
         """A row per background record and model, as the quality and fairness operators take it."""
-        return score_models(self.background, self.models).select(
+        return score_models(spread(self.background), self.models).select(
             "dataset", "model", "record_id", F.col("gender").cast("int"), "outcome", "probability"
         )
 

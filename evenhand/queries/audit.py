@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.cluster import spread
 from evenhand.datasets import APPLICATIONS, CANDIDATES
 from evenhand.functions.encoding import encode_binary
 from evenhand.functions.reshape import as_rows
@@ -41,7 +42,7 @@ def interview_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
-        profile.long_values(records, ["dataset", "gender"], dataset.measures)
+        profile.long_values(spread(records), ["dataset", "gender"], dataset.measures)
         for dataset, records in prepared_tables(spark, data_dir)
     )
 

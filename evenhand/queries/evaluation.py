@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenhand.cluster import scratch_folder
+from evenhand.cluster import scratch_folder, spread
 from evenhand.datasets import APPLICATIONS, CANDIDATES
 from evenhand.defaults import LOGIT_MODELS, MITIGATED_MODELS, PRIVILEGED_GROUP
 from evenhand.models.base import score_models, with_residuals
@@ -34,7 +34,7 @@ def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's probability, class and residual under each stored model of its dataset."""
     columns = ["dataset", "record_id", "model", "probability", "prediction", "residual"]
     return stack(
-        with_residuals(score_models(model_set.records, model_set.models)).select(*columns)
+        with_residuals(score_models(spread(model_set.records), model_set.models)).select(*columns)
         for model_set in release.stored_model_sets(spark, data_dir)
     )
 

@@ -13,7 +13,7 @@ from evenhand.operators import reweight
 from evenhand.operators.prepare import is_complete
 from evenhand.operators.requests import parse_requests, scale_requests
 from evenhand.queries.inputs import all_labels, learn_recipe, per_dataset, stored
-from evenhand.sources.tables import read_records, read_table
+from evenhand.sources.tables import read_records, read_requests
 
 # The feature table's column for each term of the applications' recipe.
 _FEATURE_COLUMNS = {
@@ -85,7 +85,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_recipe_to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested record's terms, scaled by the saved recipe of its route."""
-    requests = read_table(spark, data_dir, "predict_requests").select("request_id", "body")
+    requests = read_requests(spark, data_dir).select("request_id", "body")
     records = parse_requests(requests).where(F.col("error").isNull()).distinct()
     scaled = scale_requests(records, _saved_recipes(spark, data_dir))
     return scaled.select("request_id", "record_no", "term", "route", "scaled_value")

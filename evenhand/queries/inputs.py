@@ -16,7 +16,7 @@ from evenhand.operators.prepare import is_complete
 from evenhand.operators.scores import current_scores, with_outcomes
 from evenhand.plans.preparation import TableSource, UploadSource
 from evenhand.plans.study import Study
-from evenhand.sources.tables import read_records, read_table
+from evenhand.sources.tables import read_records, read_table, read_upload_lines
 
 
 def prepared_tables(spark: SparkSession, data_dir: str) -> list[tuple[Dataset, DataFrame]]:
@@ -75,7 +75,7 @@ def table_study(
 
 def upload_study(spark: SparkSession, data_dir: str, trees: int = TREES) -> Study:
     """A new study of the uploaded CSV files."""
-    source = UploadSource(read_table(spark, data_dir, "csv_lines"))
+    source = UploadSource(read_upload_lines(spark, data_dir))
     return Study(spark, source, scratch_folder(spark, "study"), learners=model_suite(trees=trees))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.cluster import scratch_folder
-from evenhand.datasets import APPLICATIONS, CANDIDATES, DATASETS, Dataset
+from evenhand.datasets import APPLICATIONS, CANDIDATES, DATASETS
 from evenhand.functions.encoding import level_code
 from evenhand.operators import sampling
 from evenhand.operators.columns import drop_columns, stack, tagged
@@ -14,8 +14,8 @@ from evenhand.operators.prepare import incomplete_values, level_counts, number_l
 from evenhand.plans.preparation import read_split, write_split
 from evenhand.queries.inputs import all_labels, stored, upload_study
 from evenhand.sources.csv_files import read_report, write_report
-from evenhand.sources.tables import read_records, read_table
-from evenhand.sources.uploads import infer_column_types, loading
+from evenhand.sources.tables import read_records, read_table, read_upload_lines
+from evenhand.sources.uploads import infer_column_types, load_records
 
 
 def prepare_and_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,26 +25,22 @@ def prepare_and_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.groupBy("dataset", "outcome", "split").agg(F.count("*").alias("n_records"))
 
 
-def _load_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lines = read_table(spark, data_dir, "csv_lines")
-    with loading(lines, dataset, scratch_folder(spark, "quarantine")) as records:
-        columns = [field.name for field in dataset.fields]
-        return stored(records.select("record_id", *columns), dataset.table)
-
-
 def load_application_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded applications as typed rows. Malformed lines go to a quarantine."""
-    return _load_files(spark, data_dir, APPLICATIONS).drop("record_id")
+    lines = read_upload_lines(spark, data_dir)
+    return load_records(lines, APPLICATIONS, scratch_folder(spark, "quarantine"), keyed=False)
 
 
 def load_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded candidates, stored under new unique keys. Malformed lines go to a quarantine."""
-    return _load_files(spark, data_dir, CANDIDATES)
+    lines = read_upload_lines(spark, data_dir)
+    records = load_records(lines, CANDIDATES, scratch_folder(spark, "quarantine"))
+    return stored(records, "candidates")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's column types, which reveal files whose numeric columns hold text."""
-    return infer_column_types(read_table(spark, data_dir, "csv_lines"))
+    return infer_column_types(read_upload_lines(spark, data_dir))
 
 
 def prepare_applications(spark: SparkSession, data_dir: str) -> DataFrame:

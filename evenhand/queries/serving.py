@@ -15,16 +15,12 @@ from evenhand.plans import release
 from evenhand.plans.model_set import ModelSet, score_sets
 from evenhand.plans.serving import respond, score_request_table
 from evenhand.queries.inputs import table_study
-from evenhand.sources.tables import read_table
-
-
-def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "predict_requests")
+from evenhand.sources.tables import read_requests
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests as typed records. A broken request keeps a row with its error."""
-    bodies = _request_log(spark, data_dir).select("request_id", "body")
+    bodies = read_requests(spark, data_dir).select("request_id", "body")
     return requests.parse_requests(bodies).distinct()
 
 
@@ -32,7 +28,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with its route's stored forest, and store the responses."""
     served = release.served_models(spark, data_dir)
     output = scratch_folder(spark, "responses")
-    return score_request_table(_request_log(spark, data_dir), served, output)
+    return score_request_table(read_requests(spark, data_dir), served, output)
 
 
 def score_requests_with_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +36,7 @@ def score_requests_with_fairness(spark: SparkSession, data_dir: str) -> DataFram
     model_sets = release.stored_model_sets(spark, data_dir, [MITIGATED_FOREST])
     served = {s.dataset.name: forest for s in model_sets for forest in s.models.values()}
     answer = ["prediction", "probability", "error"]
-    answers = respond(_request_log(spark, data_dir), served, ["route", *answer])
+    answers = respond(read_requests(spark, data_dir), served, ["route", *answer])
     one_row_per_route = F.broadcast(fairness_metrics(score_sets(model_sets), ["dataset"]))
     answered_by = (F.col("route") == F.col("dataset")) & F.col("error").isNull()
     return answers.join(one_row_per_route, answered_by, "left").select(
@@ -50,7 +46,7 @@ def score_requests_with_fairness(spark: SparkSession, data_dir: str) -> DataFram
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calling system and month, how many requests were answered and why the others failed."""
-    parsed = requests.parse_requests(_request_log(spark, data_dir))
+    parsed = requests.parse_requests(read_requests(spark, data_dir))
     answers = requests.answer_requests(parsed, release.served_models(spark, data_dir))
     return requests.summarise_answers(answers)
 
@@ -85,4 +81,4 @@ def serve_trained_model(spark: SparkSession, data_dir: str, trees: int = TREES)
         answered_here = (F.col("route") == route) & F.col("error").isNull()
         model = F.when(answered_here, entry.name).otherwise(model)
     columns = ["route", "error", model.alias("model"), "probability", "prediction"]
-    return respond(_request_log(spark, data_dir), served, columns)
+    return respond(read_requests(spark, data_dir), served, columns)

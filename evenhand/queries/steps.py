@@ -26,8 +26,8 @@ from evenhand.queries.inputs import (
     prepared_tables,
 )
 from evenhand.sources.csv_files import read_csv, write_csv
-from evenhand.sources.tables import read_records, read_table
-from evenhand.sources.uploads import check_lines
+from evenhand.sources.tables import read_records, read_table, read_upload_lines
+from evenhand.sources.uploads import sound_lines
 
 _MODEL = ["dataset", "model"]
 
@@ -62,13 +62,13 @@ def education_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integer_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer that each text in the uploaded candidates' integer columns is read as."""
-    lines = check_lines(read_table(spark, data_dir, "csv_lines"), CANDIDATES)
+    lines = sound_lines(read_upload_lines(spark, data_dir), CANDIDATES)
     texts = {
         field.name: {"raw": F.get("fields", position)}
         for position, field in enumerate(CANDIDATES.fields)
         if field.dtype == "int"
     }
-    counts = _counted(filter_cohort(lines, problem=None).select(as_rows("column_name", texts)))
+    counts = _counted(lines.select(as_rows("column_name", texts)))
     return counts.withColumn("number", cast_integer(F.col("raw")))
 
 

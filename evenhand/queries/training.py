@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenhand.cluster import scratch_folder, small_table
+from evenhand.cluster import scratch_folder, small_table, spread
 from evenhand.datasets import APPLICATIONS, CANDIDATES, Dataset
 from evenhand.defaults import BASELINE_LOGIT, MITIGATED_LOGIT, TREES
 from evenhand.functions.encoding import encode_binary, predicted_class
@@ -23,7 +23,7 @@ from evenhand.operators.joins import attach_summary
 from evenhand.operators.prepare import is_complete
 from evenhand.operators.reweight import cell_counts, weigh_cells
 from evenhand.operators.sampling import stratified_split
-from evenhand.queries.inputs import per_dataset, table_study, upload_study
+from evenhand.queries.inputs import per_dataset, stored, table_study, upload_study
 from evenhand.sources.tables import read_records
 
 # An employer gets models of its own once each of its four cells holds this many records.
@@ -47,9 +47,10 @@ def _train_on_all(dataset: Dataset, records: DataFrame) -> TrainingSet:
 
 
 def _train_on_split(dataset: Dataset, records: DataFrame) -> tuple[TrainingSet, DataFrame]:
-    split = stratified_split(records.where(is_complete(dataset.predictors)))
+    split = stored(stratified_split(records.where(is_complete(dataset.predictors))), "split")
     levels = learn_levels(records, dataset.categories)
-    return TrainingSet.build(filter_cohort(split, split="train"), dataset.predictors, levels), split
+    training = TrainingSet.build(filter_cohort(split, split="train"), dataset.predictors, levels)
+    return training, spread(split)
 
 
 def _fit_and_reload(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:

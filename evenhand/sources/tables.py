@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenhand.cluster import spread
 from evenhand.datasets import Dataset
 from evenhand.operators.prepare import prepare
 
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the uploaded CSV files, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "csv_lines"))
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of prediction requests, ready to be parsed."""
+    return spread(read_table(spark, data_dir, "predict_requests"))
+
+
 def read_records(
     spark: SparkSession, data_dir: str, dataset: Dataset, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,17 +7,17 @@ many tasks as many small ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize
 from evenhand.datasets import Dataset
-from evenhand.functions.csv_text import is_blank, split_fields
+from evenhand.functions.csv_text import has_fields, has_open_quote, is_blank, split_fields
 from evenhand.functions.encoding import cast_integer, is_decimal, parse_decimal
 from evenhand.functions.reshape import computed_once
+from evenhand.operators.columns import filter_cohort
 from evenhand.operators.joins import attach_summary
 from evenhand.operators.ordering import running_totals, sum_before
 
@@ -48,32 +48,37 @@ def read_upload_files(spark: SparkSession, path: str, dataset: Dataset) -> DataF
 
 
 def _body_lines(lines: DataFrame) -> DataFrame:
-    body = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
-    return body.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
 
 
-def check_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """A dataset's lines, without headers and blanks, with their ``fields`` and any ``problem``."""
-    problem = F.when(F.col("fields").isNull(), "unclosed_quote").when(
-        F.size("fields") != len(dataset.fields), "wrong_field_count"
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+
+
+def sound_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """A dataset's lines that hold a record, with their ``fields`` as text."""
+    body = _body_lines(filter_cohort(lines, dataset=dataset.name))
+    return _with_fields(body.where(has_fields(F.col("line_text"), len(dataset.fields))))
+
+
+def malformed_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """A dataset's lines to quarantine, with where they came from and their ``problem``."""
+    text = F.col("line_text")
+    problem = F.when(has_open_quote(text), "unclosed_quote").otherwise("wrong_field_count")
+    return (
+        _body_lines(filter_cohort(lines, dataset=dataset.name))
+        .where(~has_fields(text, len(dataset.fields)))
+        .select("dataset", "file_id", "line_no", "line_text", problem.alias("problem"))
     )
-    return _body_lines(lines.where(F.col("dataset") == dataset.name)).withColumn("problem", problem)
 
 
-def typed_records(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    """The sound lines under the dataset's schema. A value that is no number becomes null."""
+def typed_records(lines: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+    """The sound lines under the dataset's schema. Text in a numeric field becomes null."""
     values = [
         _CONVERTERS[field.dtype](F.get("fields", position)).alias(field.name)
         for position, field in enumerate(dataset.fields)
     ]
-    sound = checked.where(F.col("problem").isNull())
-    return sound.select("*", *values).drop("line_text", "fields", "problem")
-
-
-def malformed_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine, with where they came from and what is wrong with them."""
-    malformed = checked.where(F.col("problem").isNotNull())
-    return malformed.select("dataset", "file_id", "line_no", "line_text", "problem")
+    return sound_lines(lines, dataset).select(*keep, *values)
 
 
 def with_record_ids(lines: DataFrame) -> DataFrame:
@@ -91,19 +96,15 @@ def with_record_ids(lines: DataFrame) -> DataFrame:
     return numbered.select(record_id.alias("record_id"), *lines.columns)
 
 
-@contextmanager
-def loading(lines: DataFrame, dataset: Dataset, quarantine: str) -> Iterator[DataFrame]:
-    """Quarantine a dataset's malformed lines and give its keyed records, to be stored.
-
-    The checked lines stay cached inside the block, so they are parsed once for both outputs.
-    """
-    keyed = with_record_ids(lines.where(F.col("dataset") == dataset.name))
-    checked = check_lines(keyed, dataset).persist()
-    try:
-        malformed_lines(checked).write.parquet(quarantine)
-        yield typed_records(checked, dataset)
-    finally:
-        checked.unpersist()
+def load_records(
+    lines: DataFrame, dataset: Dataset, quarantine: str, keyed: bool = True
+) -> DataFrame:
+    """Write a dataset's malformed lines to ``quarantine``, and return its typed records."""
+    malformed_lines(lines, dataset).write.parquet(quarantine)
+    if not keyed:
+        return typed_records(lines, dataset)
+    numbered = with_record_ids(filter_cohort(lines, dataset=dataset.name))
+    return typed_records(numbered, dataset, keep=["record_id"])
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -113,11 +114,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     only counts are shuffled, however large a file is.
     """
     slot = ["file_id", "width", "position"]
-    width = F.size("fields").alias("width")
     each_field = F.posexplode("fields").alias("position", "value")
     counts = (
-        _body_lines(lines)
-        .select("file_id", width, "fields")
+        _with_fields(_body_lines(lines))
+        .withColumn("width", F.size("fields"))
         .select("file_id", "width", each_field)
         .groupBy(*slot)
         .agg(
@@ -126,10 +126,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.count_if(~is_decimal(F.col("value"))).alias("n_text"),
         )
     )
-    headers = (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select("file_id", width, each_field)
+    headers = _with_fields(filter_cohort(lines, line_no=1)).select(
+        "file_id", F.size("fields").alias("width"), each_field
     )
     inferred = (
         F.when(F.col("n_values") == 0, "unknown")

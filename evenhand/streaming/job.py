@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from evenhand.cluster import small_table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, and each batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started here keep state in RocksDB, unless the session names a store of its own."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -65,5 +70,5 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.output}/checkpoint")
         if until_idle:
             writer = writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
+        with _unless_configured(self.spark, _STATE_SETTINGS):
             return writer.start()

@@ -11,18 +11,18 @@ from evenhand.datasets import DATASETS
 from evenhand.operators.columns import stack
 from evenhand.operators.prepare import prepare
 from evenhand.sources.tables import UPLOAD_LINES_SCHEMA
-from evenhand.sources.uploads import check_lines, malformed_lines, typed_records
+from evenhand.sources.uploads import malformed_lines, typed_records
 from evenhand.streaming.job import StreamJob
 from evenhand.streaming.tables import BatchTable
 
 QUARANTINE = "quarantine"
 
 
-def _sort_lines(checked: list[DataFrame]) -> dict[str, DataFrame]:
-    outputs = {QUARANTINE: stack(map(malformed_lines, checked))}
-    for dataset, lines in zip(DATASETS, checked):
-        records = typed_records(lines, dataset)
-        outputs[dataset.name] = prepare(records, dataset, keep=["file_id", "line_no"])
+def _sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
+    outputs = {QUARANTINE: stack(malformed_lines(lines, dataset) for dataset in DATASETS)}
+    origin = ["file_id", "line_no"]
+    for dataset in DATASETS:
+        outputs[dataset.name] = prepare(typed_records(lines, dataset, origin), dataset, origin)
     return outputs
 
 
@@ -36,21 +36,15 @@ class UploadLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        shapes = _sort_lines([check_lines(self.no_arrivals(), dataset) for dataset in DATASETS])
         self.tables = {
-            name: BatchTable(spark, f"{output}/{name}", shape.schema)
-            for name, shape in shapes.items()
+            name: BatchTable(spark, f"{output}/{name}", rows.schema)
+            for name, rows in _sort_lines(self.no_arrivals()).items()
         }
 
     def load(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch of lines."""
-        checked = [check_lines(lines, dataset).persist() for dataset in DATASETS]
-        try:
-            rows = _sort_lines(checked)
-            concurrently(self.spark, lambda to: self.tables[to].append(rows[to], batch_id), rows)
-        finally:
-            for part in checked:
-                part.unpersist()
+        rows = _sort_lines(lines)
+        concurrently(self.spark, lambda name: self.tables[name].append(rows[name], batch_id), rows)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.load)
