@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from evenhand.cluster import spread
 from evenhand.datasets import Dataset
 from evenhand.models.base import Model, score_models
 from evenhand.models.recipe import Recipe
+from evenhand.models.stored import Box, Leaf, TreeModel
 from evenhand.operators.columns import stack
 from evenhand.operators.prepare import is_labelled
 
@@ -29,6 +30,14 @@ class ModelSet(NamedTuple):
         """The records that the models can score and whose outcome is 0 or 1."""
         return self.inputs.conform(self.records.where(is_labelled()))
 
+    def or_blank(self, names: Sequence[str]) -> ModelSet:
+        """This set or, if it has no models, one whose reports have their columns but no rows."""
+        if self.models:
+            return self
+        stump = TreeModel(self.inputs, ((Leaf(0.5, Box()),),), boosted=False)
+        no_records = self.records.where(F.lit(False))
+        return self._replace(models=dict.fromkeys(names, stump), records=no_records)
+
     def scored(self) -> DataFrame:
         """A row per background record and model, as the quality and fairness operators take it."""
         return score_models(spread(self.background), self.models).select(
