@@ -41,6 +41,11 @@ class Kernel(ABC):
     def probability(self, merged: np.ndarray) -> np.ndarray:
         """The probability of each record, from the merged parts of all its predictors."""
 
+    def predict(self, records: pd.DataFrame) -> np.ndarray:
+        """The probability of each record as it is."""
+        parts = (self.part(name, column.to_numpy()) for name, column in records.items())
+        return self.probability(reduce(self.merge, parts))
+
     def split(self, records: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each column of ``records``: its own part, and the merged parts of all the others."""
         parts = {name: self.part(name, column.to_numpy()) for name, column in records.items()}
@@ -113,4 +118,5 @@ class LeafKernel(Kernel):
             total += sums.take(states)
         if self._boosted:
             return _logistic(total)
-        return total / np.bitwise_count(by_byte).sum(axis=0, dtype=np.uint32)
+        n_reached = np.bitwise_count(by_byte).sum(axis=0, dtype=np.uint32)
+        return total / np.where(n_reached, n_reached, np.nan)

@@ -97,10 +97,13 @@ class Recipe:
         """Whether a record can be scored: no predictor is null or of an unknown level."""
         return F.expr(" AND ".join(self._is_known_sql(name) for name in self.predictors))
 
+    def inputs(self) -> dict[str, Column]:
+        """The predictors, cast to the input schema."""
+        return {name: F.col(name).cast(dtype) for name, dtype in self.input_schema.items()}
+
     def conform(self, records: DataFrame) -> DataFrame:
         """The accepted records, with their predictors cast to the input schema."""
-        casts = {name: F.col(name).cast(dtype) for name, dtype in self.input_schema.items()}
-        return records.where(self.accepts()).withColumns(casts)
+        return records.where(self.accepts()).withColumns(self.inputs())
 
     def scaled(self) -> dict[str, Column]:
         """Every kept term's scaled value; null where its own predictor is null or unknown."""

@@ -1,6 +1,6 @@
 """Models given by their parameters: logistic coefficients, or tree leaves with their bounds.
 
-Each becomes one SQL expression, so scoring is a projection that needs no join and no Python.
+Each becomes one column expression, so scoring is a projection that needs no join.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.functions import sql_text
+from evenhand.functions.reshape import named
 from evenhand.models.base import Model
 from evenhand.models.kernels import LeafKernel, LinearKernel
 from evenhand.models.recipe import Recipe, input_sql
@@ -25,6 +27,9 @@ from evenhand.models.recipe import Recipe, input_sql
 # short methods instead, so the sum of the trees starts from a zero written with one.
 _ZERO_WITH_LAMBDA = "aggregate(array(0D), 0D, (total, zero) -> zero)"
 
+# Beyond this, planning and compiling the expression takes longer than handing batches to NumPy.
+_MAX_LEAVES_IN_SQL = 2000
+
 
 def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
@@ -171,8 +176,19 @@ class TreeModel(Model):
         """Everything that some tree splits on."""
         return list(dict.fromkeys(axis for leaf in self.leaves for axis in leaf.box))
 
+    def _probability_by_kernel(self) -> Column:
+        kernel = self.kernel()
+
+        @F.pandas_udf("double")
+        def probability(records: pd.DataFrame) -> pd.Series:
+            return pd.Series(kernel.predict(records))
+
+        return probability(F.struct(*named(self.recipe.inputs())))
+
     @cached_property
     def _probability(self) -> Column:
+        if len(self.leaves) > _MAX_LEAVES_IN_SQL:
+            return self._probability_by_kernel()
         total = _total([_ZERO_WITH_LAMBDA, *(_reached_sql(tree, Box()) for tree in self.trees)])
         if self.boosted:
             return _logistic(total)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenhand.cluster import materialize
+from evenhand.cluster import materialize, task_count
 
 SLICE = "_slice"
 
@@ -30,6 +30,11 @@ def with_slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for windows within slices. Hashing would pile several slices onto some tasks."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
@@ -55,6 +60,7 @@ def running_totals(
     return (
         rows.withColumn("_opens", F.lit(False))
         .unionByName(openers, allowMissingColumns=True)
+        .transform(one_task_per_slice)
         .withColumns(totals)
         .where(~F.col("_opens"))
         .drop("_opens", SLICE)

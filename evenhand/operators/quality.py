@@ -14,7 +14,7 @@ from evenhand.defaults import BASELINE_LOGIT, MITIGATED_MODELS, THRESHOLD
 from evenhand.functions.confusion import Confusion
 from evenhand.functions.encoding import level_code
 from evenhand.functions.reshape import named
-from evenhand.operators.ordering import SLICE, sum_before, with_slices
+from evenhand.operators.ordering import SLICE, one_task_per_slice, sum_before, with_slices
 
 CLASS_COUNTS = ("n_positive", "n_negative")
 
@@ -70,7 +70,8 @@ def auc_of_tallies(
     pairs = F.col("n_positive").cast("double") * F.col("n_negative")
     parts, order, amounts = tallies.withColumn("_wins", pairs / 2), score, also or {}
     if not few_scores:
-        parts = _merge_in_order(with_slices(parts, by, [score]), [*by, SLICE], score, amounts)
+        slices = one_task_per_slice(with_slices(parts, by, [score]))
+        parts = _merge_in_order(slices, [*by, SLICE], score, amounts)
         order, amounts = SLICE, {name: F.col(name) for name in amounts}
     groups = _merge_in_order(parts, by, order, amounts)
     return groups.withColumn("auc", F.try_divide("_wins", pairs)).drop("_wins")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @contextmanager
@@ -70,5 +72,5 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.output}/checkpoint")
         if until_idle:
             writer = writer.trigger(availableNow=True)
-        with _unless_configured(self.spark, _STATE_SETTINGS):
+        with _settings_lock, _unless_configured(self.spark, _STATE_SETTINGS):
             return writer.start()

@@ -56,18 +56,22 @@ class FairnessMonitor(ScoreKeeper):
         metrics = fairness_of_counts(self._counts.read(), ["dataset", "model"])
         return metrics.select("dataset", "model", "n_scores", *FAIRNESS_METRICS)
 
-    def _count_changes(self, held: DataFrame, batch: DataFrame) -> DataFrame:
-        successors = current_scores(stack([held, batch]))
-        changes = stack([tagged(held, n=-1), tagged(successors, n=1)])
+    def _updated_counts(self, changes: DataFrame, records: DataFrame, batch_id: int) -> DataFrame:
         classified = changes.withColumn("prediction", predicted_class(F.col("probability")))
-        return with_outcomes(classified, self._records).select(*_CELL, "n")
+        terms = with_outcomes(classified, records).select(*_CELL, "n")
+        counts = stack([self._counts.read(before=batch_id), terms]).groupBy(*_CELL)
+        return counts.agg(F.sum("n").alias("n")).where(F.col("n") > 0)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        held = self.scores.look_up(batch, before=batch_id).persist()
+        # Parquet statistics let the scans skip whatever lies outside the batch's range of keys.
+        key = F.col("record_id")
+        nearby = key.between(*batch.agg(F.min(key), F.max(key)).first())
+        held = self.scores.look_up(batch, before=batch_id).where(nearby).persist()
         try:
-            terms = stack([self._counts.read(before=batch_id), self._count_changes(held, batch)])
-            counts = terms.groupBy(*_CELL).agg(F.sum("n").alias("n"))
-            self._counts.replace(counts.where(F.col("n") > 0), batch_id)
+            successors = current_scores(stack([held, batch]))
+            changes = stack([tagged(held, n=-1), tagged(successors, n=1)])
+            counts = self._updated_counts(changes, self._records.where(nearby), batch_id)
+            self._counts.replace(counts, batch_id)
         finally:
             held.unpersist()
         super().absorb(batch, batch_id)

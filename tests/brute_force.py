@@ -117,8 +117,10 @@ class Release:
                 inside = np.ones(len(records), bool)
                 for bound in leaf.bounds:
                     feature, level, low, high = bound.values()
-                    value = x(feature, level)
-                    inside &= (low is None or low <= value) & (high is None or value < high)
+                    if low is not None:
+                        inside &= x(feature, level) >= low
+                    if high is not None:
+                        inside &= x(feature, level) < high
                 total += inside * leaf.leaf_value
                 reached += inside
         return total / reached if model == "mitigated_rf" else logistic(total)
@@ -126,13 +128,18 @@ class Release:
     def break_down(self, model: str, background: pd.DataFrame, case) -> dict[str, float]:
         """The cumulative mean after each variable, in the order in which they are fixed."""
 
-        def mean_with(fixed):
-            return self.predict(model, background.assign(**{p: case[p] for p in fixed})).mean()
-
-        start = mean_with([])
-        order = sorted(self.predictors, key=lambda p: -round(abs(mean_with([p]) - start), 11))
-        steps = {name: mean_with(order[:count]) for count, name in enumerate(order, 1)}
-        return {"intercept": start, **steps}
+        def means_with(subsets):
+            size, altered = len(background), {}
+            for name in self.predictors:
+                own, fixed = background[name].to_numpy(), np.full(size, case[name])
+                altered[name] = np.concatenate([fixed if name in s else own for s in subsets])
+            return self.predict(model, pd.DataFrame(altered)).reshape(-1, size).mean(axis=1)
+
+        start, *singly = means_with([[], *zip(self.predictors)])
+        effects = dict(zip(self.predictors, np.abs(singly - start).round(11)))
+        order = sorted(effects, key=effects.get, reverse=True)
+        in_turn = means_with([order[:count] for count in range(len(order) + 1)])
+        return dict(zip(["intercept", *order], in_turn))
 
 
 def auc_floor(data_dir: str, dataset: Dataset, test_size: int) -> float:

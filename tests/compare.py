@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+
+def running(*queries: Callable) -> pytest.MarkDecorator:
+    """Repeats a test for each query, whose rows the fixture ``result`` then gives."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+def rows_of(table: pa.Table) -> list[Row]:
+    """An Arrow table as Spark rows."""
+    return [Row(**row) for row in table.to_pylist()]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -52,6 +54,26 @@ def odd_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def _query_runs(request, spark, odd_dir, trees):
+    """Runs the queries of a module's selected tests side by side, which is much quicker."""
+
+    def run(query):
+        sizes = {"trees": trees} if "trees" in inspect.signature(query).parameters else {}
+        return query(spark, odd_dir, **sizes).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if "result" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+@pytest.fixture
+def result(_query_runs, query):
+    """What the test's parameter ``query`` returns on the odd tables, as an Arrow table."""
+    return _query_runs[query].result()
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes a DataFrame from a schema and rows."""

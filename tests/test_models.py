@@ -9,7 +9,7 @@ import pytest
 from evenhand.datasets import CANDIDATES, DATASETS
 from evenhand.models.recipe import MAX_LEVELS, Recipe, fit_recipe, learn_levels
 from evenhand.models.store import ServingLocation, load_model, save_model
-from evenhand.models.stored import Leaf, TreeModel
+from evenhand.models.stored import Axis, Box, Leaf, TreeModel
 from evenhand.queries import steps
 from evenhand.sources.model_tables import StoredModels
 from tests import brute_force
@@ -111,3 +111,26 @@ def test_publishing_again_replaces_the_model_and_its_recipe(spark, stored, tmp_p
     assert serving.recipe("dataset2") == successor.recipe
     with pytest.raises(FileNotFoundError, match="No model for dataset1"):
         serving.recipe("dataset1")
+
+
+def test_a_stored_ensemble_of_full_size_is_scored(table):
+    rng, predictors = np.random.default_rng(4), ("a", "b", "c", "d")
+
+    def grow(box, depth):
+        if not depth:
+            return [Leaf(rng.normal() / 20, box)]
+        axis = Axis(predictors[rng.integers(4)])
+        cut = rng.uniform(*np.clip(box[axis], 0, 1))
+        halves = box.narrowed(axis, high=cut), box.narrowed(axis, low=cut)
+        return [leaf for half in halves for leaf in grow(half, depth - 1)]
+
+    model = TreeModel(Recipe(predictors, {}), [grow(Box(), 6) for _ in range(300)], boosted=True)
+    points = rng.uniform(size=(3000, 4))
+    x, log_odds = dict(zip(map(Axis, predictors), points.T)), np.zeros(len(points))
+    for value, box in model.leaves:
+        inside = [(low <= x[axis]) & (x[axis] < high) for axis, (low, high) in box.items()]
+        log_odds += value * np.logical_and.reduce(inside)
+
+    records = table("a double, b double, c double, d double", [*points, [None] * 4])
+    scores = model.score(records).toPandas().probability
+    np.testing.assert_allclose(scores, [*brute_force.logistic(log_odds), np.nan])

@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from evenhand.queries import (
     audit,
     audit_sql,
@@ -22,7 +20,7 @@ from evenhand.queries import (
     streaming,
     streaming_sql,
 )
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, running
 
 STATEMENTS = {
     preparation.prepare_and_split_files: preparation_sql.UPLOAD_SPLIT_SIZES,
@@ -104,9 +102,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, odd_dir, query):
-    assert_same_table(query(spark, odd_dir).toArrow(), run_sql(odd_dir, STATEMENTS[query]))
+@running(*STATEMENTS)
+def test_query_matches_its_statement(result, odd_dir, query):
+    assert_same_table(result, run_sql(odd_dir, STATEMENTS[query]))
 
 
 def test_company_weights_are_the_same_without_a_broadcast(spark, odd_dir, no_broadcast):
@@ -114,17 +112,17 @@ def test_company_weights_are_the_same_without_a_broadcast(spark, odd_dir, no_bro
     assert_same_table(weights, run_sql(odd_dir, features_sql.WEIGHTS_WITHIN_COMPANY))
 
 
-def test_loaded_candidates_get_unique_keys(spark, odd_dir):
-    loaded = preparation.load_candidate_files(spark, odd_dir).toArrow()
+@running(preparation.load_candidate_files)
+def test_loaded_candidates_get_unique_keys(result, odd_dir):
     expected = run_sql(odd_dir, preparation_sql.UPLOADED_CANDIDATES)
-    assert_same_table(loaded.drop_columns("record_id"), expected)
-    assert len(loaded["record_id"].drop_null().unique()) == loaded.num_rows
+    assert_same_table(result.drop_columns("record_id"), expected)
+    assert len(result["record_id"].drop_null().unique()) == result.num_rows
 
 
-def test_json_report_holds_the_logistic_models_metrics(spark, odd_dir):
-    report = evaluation.fairness_report_json(spark, odd_dir).toArrow()
-    metrics = report.drop_columns("json_record")
+@running(evaluation.fairness_report_json)
+def test_json_report_holds_the_logistic_models_metrics(result, odd_dir):
+    metrics = result.drop_columns("json_record")
     every_model = evaluation_sql.FAIRNESS_REPORT
     statement = f"SELECT * EXCLUDE (n_scores) FROM ({every_model}) WHERE model LIKE '%logit'"
     assert_same_table(metrics, run_sql(odd_dir, statement))
-    assert [json.loads(text) for text in report["json_record"].to_pylist()] == metrics.to_pylist()
+    assert [json.loads(text) for text in result["json_record"].to_pylist()] == metrics.to_pylist()

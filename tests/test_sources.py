@@ -59,9 +59,8 @@ def test_malformed_lines_are_quarantined_and_the_rest_keyed(spark, table, tmp_pa
     texts = {(9, 1): "header", (9, 2): sound, (9, 3): "1,2", (9, 5): sound, (9, 6): " "}
     texts |= {(-4, 7): sound, (-4, 8): f'{sound}"'}
     lines = table(LINES, [(*place, "dataset2", text) for place, text in texts.items()])
-    with uploads.loading(lines, CANDIDATES, f"{tmp_path}/quarantine") as records:
-        keys = records.select("record_id", "file_id", "line_no")
-        assert_rows(keys, [(1, -4, 7), (4, 9, 2), (7, 9, 5)])
+    records = uploads.load_records(lines, CANDIDATES, f"{tmp_path}/quarantine")
+    assert_rows(records.select("record_id", "age"), [(1, 1), (4, 1), (7, 1)])
     problems = spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "problem")
     assert_rows(problems, [(3, "wrong_field_count"), (8, "unclosed_quote")])
 

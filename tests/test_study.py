@@ -15,7 +15,7 @@ from evenhand.plans.preparation import TableSource
 from evenhand.plans.study import Study
 from evenhand.queries import explanation, preparation_sql, serving, serving_sql, training
 from tests import brute_force
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, running
 
 
 class Outage(Logit):
@@ -48,8 +48,9 @@ def test_a_stopped_study_resumes_and_a_rerun_replaces(spark, data_dir, tmp_path)
     assert_same_table(resumed.split_records(CANDIDATES).toArrow(), first_split)
 
 
-def test_suite_metrics_are_consistent_and_good(spark, odd_dir, trees):
-    metrics = training.train_model_suite(spark, odd_dir, trees).toPandas()
+@running(training.train_model_suite)
+def test_suite_metrics_are_consistent_and_good(result, odd_dir):
+    metrics = result.to_pandas()
     for dataset in DATASETS:
         rows = metrics[metrics.dataset == dataset.name]
         sizes = brute_force.complete(odd_dir, dataset).outcome.value_counts()
@@ -61,8 +62,9 @@ def test_suite_metrics_are_consistent_and_good(spark, odd_dir, trees):
         assert rows.auc.min() > brute_force.auc_floor(odd_dir, dataset, tested.sum())
 
 
-def test_full_study_compares_and_publishes(spark, odd_dir, trees):
-    comparison = training.run_full_study(spark, odd_dir, trees).toPandas()
+@running(training.run_full_study)
+def test_full_study_compares_and_publishes(result, odd_dir):
+    comparison = result.to_pandas()
     for dataset in DATASETS:
         rows = comparison[comparison.dataset == dataset.name].set_index("model").sort_index()
         loaded = run_sql(odd_dir, preparation_sql.uploaded_records(dataset))
@@ -74,9 +76,10 @@ def test_full_study_compares_and_publishes(spark, odd_dir, trees):
         assert rows.auc.min() > 0.6
 
 
-def test_trained_models_answer_requests_like_a_logistic_fit(spark, odd_dir, trees):
+@running(serving.serve_trained_model)
+def test_trained_models_answer_requests_like_a_logistic_fit(result, odd_dir):
     key = ["request_id", "record_no"]
-    answers = serving.serve_trained_model(spark, odd_dir, trees).toPandas().set_index(key)
+    answers = result.to_pandas().set_index(key)
     requests = run_sql(odd_dir, serving_sql.PARSED_REQUESTS).to_pandas().set_index(key)
     assert sorted(answers.index) == sorted(requests.index)
     for column in ("model", "probability", "prediction"):
@@ -98,8 +101,9 @@ def test_trained_models_answer_requests_like_a_logistic_fit(spark, odd_dir, tree
         assert given.probability.corr(expected) > 0.6
 
 
-def test_trained_models_are_explained(spark, odd_dir, trees):
-    report = explanation.explain_trained_models(spark, odd_dir, trees).toPandas()
+@running(explanation.explain_trained_models)
+def test_trained_models_are_explained(result):
+    report = result.to_pandas()
     models = report.sort_values("position").groupby(["dataset", "model"])
     assert models.ngroups == 4
     for _, rows in models:

@@ -13,6 +13,7 @@ from evenhand.models.learners import Boosting, Forest, TrainingSet, fit_models,
 from evenhand.models.store import load_model, save_model
 from evenhand.queries import training
 from tests import brute_force
+from tests.compare import rows_of, running
 
 
 def weights_of(records, weighted):
@@ -23,8 +24,8 @@ def weights_of(records, weighted):
     ("query", "weighted"),
     [(training.fit_baseline_logit, False), (training.fit_mitigated_logit, True)],
 )
-def test_odds_ratios_are_those_of_the_exact_fit(spark, odd_dir, query, weighted):
-    report = query(spark, odd_dir).toPandas().set_index(["dataset", "term"])
+def test_odds_ratios_are_those_of_the_exact_fit(result, odd_dir, weighted):
+    report = result.to_pandas().set_index(["dataset", "term"])
     for dataset in DATASETS:
         records = brute_force.complete(odd_dir, dataset)
         terms, weights = brute_force.design(records, dataset), weights_of(records, weighted)
@@ -38,8 +39,9 @@ def test_odds_ratios_are_those_of_the_exact_fit(spark, odd_dir, query, weighted)
         assert set(rows.n_records) == {len(records)}
 
 
-def test_held_out_probabilities_come_from_the_training_records_alone(spark, odd_dir):
-    scored = training.predict_held_out_logit(spark, odd_dir).toPandas().set_index("record_id")
+@running(training.predict_held_out_logit)
+def test_held_out_probabilities_come_from_the_training_records_alone(result, odd_dir):
+    scored = result.to_pandas().set_index("record_id")
     records = brute_force.prepared(odd_dir, APPLICATIONS).set_index("record_id")
     usable = brute_force.complete(odd_dir, APPLICATIONS)
     terms = brute_force.design(records.dropna(subset=APPLICATIONS.predictors), APPLICATIONS)
@@ -57,8 +59,9 @@ def test_held_out_probabilities_come_from_the_training_records_alone(spark, odd_
         assert scored[column].notna().equals(scored.scored)
 
 
-def test_effect_of_weights_and_of_hiding_gender(spark, odd_dir):
-    report = training.reweighting_effect_logit(spark, odd_dir).collect()
+@running(training.reweighting_effect_logit)
+def test_effect_of_weights_and_of_hiding_gender(result, odd_dir):
+    report = rows_of(result)
     assert len({row[:3] for row in report}) == 8
     for row in report:
         dataset = next(dataset for dataset in DATASETS if dataset.name == row.dataset)
@@ -73,7 +76,8 @@ def test_effect_of_weights_and_of_hiding_gender(spark, odd_dir):
         assert row[3:] == pytest.approx((len(records), women.mean(), men.mean(), auc, parity))
 
 
-def test_each_sizeable_employer_gets_its_exact_fits(spark, odd_dir):
+@running(training.fit_logit_per_company)
+def test_each_sizeable_employer_gets_its_exact_fits(result, odd_dir):
     expected = {}
     for company, records in brute_force.complete(odd_dir, APPLICATIONS).groupby("company"):
         if (records.groupby(["gender", "outcome"]).size() >= training.MIN_CELL_SIZE).sum() < 4:
@@ -87,7 +91,7 @@ def test_each_sizeable_employer_gets_its_exact_fits(spark, odd_dir):
             odds = np.exp(exact[["gender", "interview_score"]])
             expected[company, model] = pytest.approx((len(records), *odds, loss), rel=1e-8)
     assert expected
-    report = training.fit_logit_per_company(spark, odd_dir).collect()
+    report = rows_of(result)
     assert {row[:2]: row[2:] for row in report} == expected
 
 
@@ -113,9 +117,9 @@ def test_a_group_of_many_blocks_is_fitted_exactly(spark, no_broadcast):
         assert fits[name].coefficients.asDict() == pytest.approx(exact.to_dict(), rel=1e-8)
 
 
-@pytest.mark.parametrize("query", [training.fit_mitigated_forest, training.fit_mitigated_boosting])
-def test_trees_rank_held_out_candidates_well(spark, odd_dir, trees, query):
-    scored = query(spark, odd_dir, trees).toPandas()
+@running(training.fit_mitigated_forest, training.fit_mitigated_boosting)
+def test_trees_rank_held_out_candidates_well(result, odd_dir):
+    scored = result.to_pandas()
     records = brute_force.complete(odd_dir, CANDIDATES)
     test = scored[scored.split == "test"]
     assert sorted(scored.record_id) == sorted(records.record_id)
@@ -125,8 +129,9 @@ def test_trees_rank_held_out_candidates_well(spark, odd_dir, trees, query):
     assert brute_force.auc(test.outcome, test.probability) > floor
 
 
-def test_trees_are_compared_on_one_split(spark, odd_dir, trees):
-    report = training.reweighting_effect_trees(spark, odd_dir, trees).collect()
+@running(training.reweighting_effect_trees)
+def test_trees_are_compared_on_one_split(result, odd_dir):
+    report = rows_of(result)
     assert len({row[:2] for row in report}) == 4
     for row in report:
         assert row.n_train + row.n_test == len(brute_force.complete(odd_dir, APPLICATIONS))
