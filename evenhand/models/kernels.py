@@ -8,8 +8,9 @@ parts instead of a walk through the whole model.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,15 @@ from evenhand.cluster import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_CHUNK_BYTES = 1 << 20
+
+
+def chunks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The batches, cut into pieces of at most ``rows`` rows."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
@@ -29,9 +39,13 @@ def _model_input(values: np.ndarray, level: str | None) -> np.ndarray:
 
 
 class Kernel(ABC):
-    """A model whose probability follows from merging one part per predictor."""
+    """A model whose probability follows from merging one part per predictor.
+
+    Callers hand it at most ``chunk_rows`` records at a time, which bounds the parts' memory.
+    """
 
     merge: np.ufunc
+    chunk_rows = _CHUNK_BYTES // 8
 
     @abstractmethod
     def part(self, feature: str | None, values: np.ndarray) -> np.ndarray:
@@ -43,17 +57,19 @@ class Kernel(ABC):
 
     def predict(self, records: pd.DataFrame) -> np.ndarray:
         """The probability of each record as it is."""
-        parts = (self.part(name, column.to_numpy()) for name, column in records.items())
-        return self.probability(reduce(self.merge, parts))
+        probabilities = []
+        for chunk in chunks([records], self.chunk_rows):
+            parts = (self.part(name, column.to_numpy()) for name, column in chunk.items())
+            probabilities.append(self.probability(reduce(self.merge, parts)))
+        return np.concatenate(probabilities)
 
     def split(self, records: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each column of ``records``: its own part, and the merged parts of all the others."""
-        parts = {name: self.part(name, column.to_numpy()) for name, column in records.items()}
+        parts = [self.part(name, column.to_numpy()) for name, column in records.items()]
         neutral = self.part(None, records.index.to_numpy())
-        return {
-            name: (own, reduce(self.merge, (p for p in parts.values() if p is not own), neutral))
-            for name, own in parts.items()
-        }
+        before = accumulate(parts[:-1], self.merge, initial=neutral)
+        after = reversed(list(accumulate(parts[:0:-1], self.merge, initial=neutral)))
+        return dict(zip(records.columns, zip(parts, map(self.merge, before, after))))
 
     def rescore(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The probabilities with one predictor's part given by ``own``."""
@@ -82,41 +98,56 @@ class LinearKernel(Kernel):
 
 
 class LeafKernel(Kernel):
-    """A part has a bit per leaf, set if the predictor's value lies within the leaf's bounds."""
+    """A part has a bit per leaf, set if the predictor's value lies within the leaf's bounds.
+
+    The bits are packed into words that each hold leaves of a single tree. A record reaches one
+    leaf per tree, so once all parts are merged a word has at most one bit left.
+    """
 
     merge = np.bitwise_and
 
     def __init__(
         self,
-        values: Sequence[float],
+        values: Sequence[Sequence[float]],
         bounds: Mapping[tuple[str, str | None], Sequence[tuple[float, float]]],
         boosted: bool,
     ):
-        """``bounds`` gives every leaf's low and high end for each (feature, level)."""
+        """Takes each tree's leaf values, and all leaves' low and high ends per (feature, level)."""
+        largest = max(map(len, values))
+        bits = next((size for size in (8, 16, 32) if largest <= size), 64)
+        words = [tree[at : at + bits] for tree in values for at in range(0, len(tree), bits)]
+        is_leaf = np.arange(bits) < np.array([[len(word)] for word in words])
+
         self._boosted = boosted
+        self._word = np.dtype(f"<u{bits // 8}")
+        self.chunk_rows = max(_CHUNK_BYTES * 8 // is_leaf.size, 256)
+        # A word without any bit points just past its last leaf, at a zero.
+        self._values = np.concatenate([np.pad(word, (0, bits + 1 - len(word))) for word in words])
+        self._word_starts = np.arange(len(words)) * (bits + 1)
+        self._all_leaves = self._pack(is_leaf.ravel())
         self._axes = []
         for (feature, level), ends in bounds.items():
-            lows, highs = np.array(ends).T
-            starts = np.unique([-np.inf, *lows, *highs])[:, None]
-            masks = np.packbits((lows <= starts) & (starts < highs), axis=1)
-            self._axes.append((feature, level, starts.ravel(), masks))
-        # For each byte of a mask and each of its 256 states, the summed value of its leaves.
-        per_byte = np.pad(values, (0, -len(values) % 8)).reshape(-1, 8)
-        self._sums = per_byte @ np.unpackbits(np.arange(256, dtype=np.uint8)[None, :], axis=0)
+            lows, highs = np.zeros((2, is_leaf.size))
+            lows[is_leaf.ravel()], highs[is_leaf.ravel()] = np.array(ends).T
+            steps = np.unique(np.r_[-np.inf, lows, highs])
+            masks = self._pack((lows <= steps[:, None]) & (steps[:, None] < highs))
+            self._axes.append((feature, level, steps, masks))
+
+    def _pack(self, flags: np.ndarray) -> np.ndarray:
+        return np.packbits(flags, axis=-1, bitorder="little").view(self._word)
 
     def part(self, feature: str | None, values: np.ndarray) -> np.ndarray:
-        allowed = np.full((len(values), len(self._sums)), 255, np.uint8)
-        for name, level, starts, masks in self._axes:
-            if name == feature:
-                allowed &= masks[starts.searchsorted(_model_input(values, level), "right") - 1]
-        return allowed
+        allowed = [
+            masks.take(steps.searchsorted(_model_input(values, level), "right") - 1, axis=0)
+            for name, level, steps, masks in self._axes
+            if name == feature
+        ]
+        return reduce(self.merge, allowed or [np.tile(self._all_leaves, (len(values), 1))])
 
     def probability(self, merged: np.ndarray) -> np.ndarray:
-        by_byte = np.ascontiguousarray(merged.T)
-        total = np.zeros(len(merged))
-        for sums, states in zip(self._sums, by_byte):
-            total += sums.take(states)
+        places = np.bitwise_count(merged - 1)
+        total = self._values.take(places + self._word_starts).sum(axis=1)
         if self._boosted:
             return _logistic(total)
-        n_reached = np.bitwise_count(by_byte).sum(axis=0, dtype=np.uint32)
+        n_reached = np.count_nonzero(merged, axis=1)
         return total / np.where(n_reached, n_reached, np.nan)

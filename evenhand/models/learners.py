@@ -7,14 +7,13 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand import defaults
@@ -22,8 +21,9 @@ from evenhand.cluster import concurrently, materialize, tasks_for
 from evenhand.functions.reshape import named
 from evenhand.functions.sql_text import identifier
 from evenhand.models.base import Model
+from evenhand.models.export import export_trees
 from evenhand.models.recipe import Levels, Recipe, Term, fit_recipe
-from evenhand.models.stored import LogisticModel
+from evenhand.models.stored import LogisticModel, TreeModel
 from evenhand.operators.reweight import reweight
 
 # Learners make many passes, so a small table is not spread over more tasks than it can feed.
@@ -68,9 +68,9 @@ class TrainingSet:
         tasks = tasks_for(table.sparkSession, self.size, rows_per_task)
         if tasks != tasks_for(table.sparkSession, self.size, _ROWS_PER_TASK):
             table = _lay_out(table, tasks)
-        vector = _vector([F.col(identifier(term.name)) for term in self.recipe.kept_terms])
+        terms = F.array(*[identifier(term.name) for term in self.recipe.kept_terms])
         return table.select(
-            vector.alias("features"),
+            array_to_vector(terms.cast("array<double>")).alias("features"),
             F.col("outcome").cast("double").alias("label"),
             (F.col("weight") if weighted else F.lit(1.0)).alias("weight"),
         )
@@ -85,38 +85,6 @@ class TrainingSet:
         return self.features.agg(F.sum(weight * loss) / F.sum(weight)).first()[0]
 
 
-def _vector(values: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*values).cast("array<double>"))
-
-
-@dataclass(frozen=True)
-class EnsembleModel(Model):
-    """A fitted MLlib forest or boosted model with the recipe that feeds it."""
-
-    recipe: Recipe
-    classifier: RandomForestClassificationModel | GBTClassificationModel
-
-    def score(self, records: DataFrame, output: str = "probability") -> DataFrame:
-        # A null would fail the whole job, so refused records are filled in and then blanked out.
-        vector = _vector([F.coalesce(x, F.lit(0.0)) for x in self.recipe.scaled().values()])
-        classified = self.classifier.transform(
-            records.withColumn("_features", vector),
-            {
-                self.classifier.featuresCol: "_features",
-                self.classifier.probabilityCol: "_classes",
-                self.classifier.rawPredictionCol: "",
-                self.classifier.predictionCol: "",
-            },
-        )
-        probability = F.when(self.recipe.accepts(), 1 - vector_to_array("_classes")[0])
-        return classified.select(*records.columns, probability.alias(output))
-
-    def impurity_importance(self) -> dict[Term, float]:
-        """Each term's share of the impurity that the trees' splits remove."""
-        shares = self.classifier.featureImportances.toArray().tolist()
-        return dict(zip(self.recipe.kept_terms, shares))
-
-
 @dataclass(frozen=True)
 class Logit:
     """Unpenalised logistic regression on all predictors but the ``hidden`` ones."""
@@ -142,8 +110,7 @@ class Forest:
     min_leaf_size: int = 10
     seed: int = defaults.SEED
 
-    def fit(self, training: TrainingSet) -> EnsembleModel:
-        """Grow all trees together, a level per pass."""
+    def _grow(self, training: TrainingSet) -> RandomForestClassificationModel:
         learner = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -153,8 +120,17 @@ class Forest:
             weightCol="weight",
             seed=self.seed,
         )
-        instances = training.instances(self.weighted, rows_per_task=2_000)
-        return EnsembleModel(training.recipe, learner.fit(instances))
+        return learner.fit(training.instances(self.weighted, rows_per_task=2_000))
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        """Grow all trees together, a level per pass."""
+        return export_trees(training.features.sparkSession, self._grow(training), training.recipe)
+
+    def impurity_importance(self, training: TrainingSet) -> dict[Term, float]:
+        """Grow the forest, and give each term's share of the impurity that its splits remove."""
+        terms = training.recipe.kept_terms
+        shares = self._grow(training).featureImportances.toArray().tolist() if terms else []
+        return dict(zip(terms, shares))
 
 
 @dataclass(frozen=True)
@@ -168,7 +144,7 @@ class Boosting:
     min_leaf_size: int = 20
     seed: int = defaults.SEED
 
-    def fit(self, training: TrainingSet) -> EnsembleModel:
+    def fit(self, training: TrainingSet) -> TreeModel:
         """Grow the trees in turn. MLlib checkpoints its progress in the shared folder."""
         learner = GBTClassifier(
             maxIter=self.trees,
@@ -178,8 +154,8 @@ class Boosting:
             weightCol="weight",
             seed=self.seed,
         )
-        instances = training.instances(self.weighted)
-        return EnsembleModel(training.recipe, learner.fit(instances))
+        fitted = learner.fit(training.instances(self.weighted))
+        return export_trees(training.features.sparkSession, fitted, training.recipe)
 
 
 Learner = Logit | Forest | Boosting

@@ -166,15 +166,18 @@ class TreeModel(Model):
     trees: tuple[tuple[Leaf, ...], ...]
     boosted: bool
 
-    @property
+    @cached_property
     def leaves(self) -> list[Leaf]:
         """The leaves of all trees."""
         return [leaf for tree in self.trees for leaf in tree]
 
-    @property
-    def axes(self) -> list[Axis]:
-        """Everything that some tree splits on."""
-        return list(dict.fromkeys(axis for leaf in self.leaves for axis in leaf.box))
+    @cached_property
+    def axes(self) -> dict[Axis, list[float]]:
+        """Everything that some tree splits on, with the values at which it is cut."""
+        cuts = {}
+        for axis, cut in _cuts(self.leaves):
+            cuts.setdefault(axis, []).append(cut)
+        return cuts
 
     def _probability_by_kernel(self) -> Column:
         kernel = self.kernel()
@@ -201,10 +204,14 @@ class TreeModel(Model):
     def coarsen(self, feature: str, column: str) -> Column:
         if feature in self.recipe.levels:
             return F.col(column)
-        cuts = sorted(cut for axis, cut in _cuts(self.leaves) if axis.feature == feature)
+        cuts = sorted(self.axes.get(Axis(feature), []))
         return F.expr(_floor_sql(sql_text.identifier(column), [-sys.float_info.max, *cuts]))
 
+    @cached_property
+    def _kernel(self) -> LeafKernel:
+        values = [[leaf.value for leaf in tree] for tree in self.trees]
+        bounds = {tuple(axis): [leaf.box[axis] for leaf in self.leaves] for axis in self.axes}
+        return LeafKernel(values, bounds, self.boosted)
+
     def kernel(self) -> LeafKernel:
-        leaves = self.leaves
-        bounds = {tuple(axis): [leaf.box[axis] for leaf in leaves] for axis in self.axes}
-        return LeafKernel([leaf.value for leaf in leaves], bounds, self.boosted)
+        return self._kernel

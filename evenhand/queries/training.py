@@ -127,8 +127,7 @@ def forest_impurity_importance(
 
     def report(dataset: Dataset, records: DataFrame) -> DataFrame:
         training, _ = _train_on_split(dataset, records)
-        forest = Forest(weighted=True, trees=trees)
-        shares = forest.fit(training).impurity_importance() if training.recipe.kept_terms else {}
+        shares = Forest(weighted=True, trees=trees).impurity_importance(training)
         ranked = enumerate(sorted(shares, key=shares.get, reverse=True), 1)
         rows = [(dataset.name, t.name, t.feature, shares[t], rank) for rank, t in ranked]
         schema = "dataset string, term string, predictor string, importance double, rank int"

@@ -39,7 +39,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file. An existing file is an error."""
-    write_text(spark, path, json.dumps(document, indent=1))
+    write_text(spark, path, json.dumps(document))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

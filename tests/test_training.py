@@ -5,13 +5,18 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from evenhand.datasets import APPLICATIONS, CANDIDATES, DATASETS
 from evenhand.models.base import score_models
+from evenhand.models.export import export_trees
 from evenhand.models.grouped_logit import fit_logit_by_group
 from evenhand.models.learners import Boosting, Forest, TrainingSet, fit_models, model_suite
+from evenhand.models.recipe import learn_levels
 from evenhand.models.store import load_model, save_model
+from evenhand.operators.prepare import is_complete
 from evenhand.queries import training
+from evenhand.sources.tables import read_records
 from tests import brute_force
 from tests.compare import rows_of, running
 
@@ -177,3 +182,23 @@ def test_learners_cope_with_one_class_or_no_varying_term(spark, gender, outcome,
     models = fit_models(TrainingSet.build(records, ["gender"], {}), model_suite(trees=3))
     scores = score_models(records, models).toPandas().probability
     np.testing.assert_allclose(scores, probability, atol=0.15)
+
+
+@pytest.mark.parametrize(
+    ("learner", "settings"),
+    [
+        (RandomForestClassifier, {"numTrees": 3}),
+        (RandomForestClassifier, {"numTrees": 40, "maxDepth": 10}),
+        (GBTClassifier, {"maxIter": 4}),
+    ],
+)
+def test_exported_trees_score_as_mllib_does(spark, data_dir, learner, settings):
+    records = read_records(spark, data_dir, CANDIDATES).where(is_complete(CANDIDATES.predictors))
+    levels = learn_levels(records, CANDIDATES.categories)
+    shared = TrainingSet.build(records, CANDIDATES.predictors, levels)
+    instances = shared.instances(weighted=True)
+    fitted = learner(weightCol="weight", **settings).fit(instances)
+
+    exported = export_trees(spark, fitted, shared.recipe).score(records).toPandas()
+    expected = [row.probability[1] for row in fitted.transform(instances).collect()]
+    np.testing.assert_allclose(exported.sort_values("record_id").probability, expected, atol=1e-12)
