@@ -84,12 +84,20 @@ class Box(dict[Axis, tuple[float, float]]):
     def __missing__(self, axis: Axis) -> tuple[float, float]:
         return -math.inf, math.inf
 
-    def narrowed(self, axis: Axis, low: float | None = None, high: float | None = None) -> Box:
-        """The part of this box that also lies within the given ends; an end of None is open."""
+    def narrow(self, axis: Axis, low: float | None = None, high: float | None = None) -> None:
+        """Keep the part of this box that lies within the given ends; an end of None is open."""
         floor, ceiling = self[axis]
-        floor = floor if low is None else max(floor, low)
-        ceiling = ceiling if high is None else min(ceiling, high)
-        return Box({**self, axis: (floor, ceiling)})
+        self[axis] = (
+            floor if low is None or low < floor else low,
+            ceiling if high is None or high > ceiling else high,
+        )
+
+    def halves(self, axis: Axis, cut: float) -> tuple[Box, Box]:
+        """The parts of this box below a cut and from the cut on."""
+        below, above = Box(self), Box(self)
+        below.narrow(axis, high=cut)
+        above.narrow(axis, low=cut)
+        return below, above
 
 
 class Leaf(NamedTuple):
@@ -103,14 +111,14 @@ class Leaf(NamedTuple):
         """A leaf within all the bounds, each given as (feature, level, low, high)."""
         box = Box()
         for feature, level, low, high in bounds:
-            box = box.narrowed(Axis(feature, level or None), low, high)
+            box.narrow(Axis(feature, level or None), low, high)
         return cls(value, box)
 
     def to_bounds(self) -> list[tuple]:
         """The box in the form that :meth:`from_bounds` takes."""
         return [
-            (*axis, *(end if math.isfinite(end) else None for end in ends))
-            for axis, ends in self.box.items()
+            (*axis, low if low > -math.inf else None, high if high < math.inf else None)
+            for axis, (low, high) in self.box.items()
         ]
 
 
@@ -129,8 +137,7 @@ def _reached_sql(leaves: Sequence[Leaf], known: Box) -> str:
         below = [leaf for leaf in leaves if leaf.box[axis][1] <= cut]
         above = [leaf for leaf in leaves if leaf.box[axis][1] > cut]
         if below and above and all(leaf.box[axis][0] >= cut for leaf in above):
-            left = _reached_sql(below, known.narrowed(axis, high=cut))
-            right = _reached_sql(above, known.narrowed(axis, low=cut))
+            left, right = map(_reached_sql, (below, above), known.halves(axis, cut))
             test = f"{input_sql(*axis)} < {sql_text.number(cut)}"
             return left if left == right else f"IF({test}, {left}, {right})"
     return " + ".join(_leaf_sql(leaf, known) for leaf in leaves)

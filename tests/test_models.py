@@ -121,8 +121,7 @@ def test_a_stored_ensemble_of_full_size_is_scored(table):
             return [Leaf(rng.normal() / 20, box)]
         axis = Axis(predictors[rng.integers(4)])
         cut = rng.uniform(*np.clip(box[axis], 0, 1))
-        halves = box.narrowed(axis, high=cut), box.narrowed(axis, low=cut)
-        return [leaf for half in halves for leaf in grow(half, depth - 1)]
+        return [leaf for half in box.halves(axis, cut) for leaf in grow(half, depth - 1)]
 
     model = TreeModel(Recipe(predictors, {}), [grow(Box(), 6) for _ in range(300)], boosted=True)
     points = rng.uniform(size=(3000, 4))
