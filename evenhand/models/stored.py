@@ -167,7 +167,10 @@ def _floor_sql(value: str, steps: Sequence[float]) -> str:
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """A forest, which averages the reached leaves, or boosted trees, which sum log-odds."""
+    """A forest, which averages the reached leaves, or boosted trees, which sum log-odds.
+
+    The leaves of one tree must not overlap.
+    """
 
     recipe: Recipe
     trees: tuple[tuple[Leaf, ...], ...]

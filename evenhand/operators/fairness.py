@@ -192,6 +192,21 @@ def group_error_rates(
     return scored.groupBy(*by, group).agg(*named({**confusion.to_columns(), **rates}))
 
 
+def fairness_of_error_rates(
+    error_rates: DataFrame,
+    by: Sequence[str],
+    group: str = "gender",
+    pair: Sequence[object] = COMPARED_GROUPS,
+) -> DataFrame:
+    """:func:`fairness_metrics` from :func:`group_error_rates`, without reading the scores again."""
+    confusion = Confusion.from_columns()
+    counts = {"n_scores": F.sum(confusion.total)}
+    for side, member in enumerate(pair):
+        own = [F.sum(F.when(F.col(group) == member, n).otherwise(0)) for n in confusion]
+        counts.update(Confusion(*own).to_columns(f"_{side}"))
+    return _with_metrics(error_rates.groupBy(*by).agg(*named(counts)))
+
+
 def privileged_ratios(
     error_rates: DataFrame,
     by: Sequence[str],

@@ -6,8 +6,9 @@ import pytest
 
 from evenhand.plans.release import served_models
 from evenhand.plans.serving import respond, score_request_table
+from evenhand.queries import streaming, streaming_sql
 from evenhand.sources.tables import read_table
-from tests.compare import assert_rows, assert_same_table
+from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.odd_rows import APPLICATION_REQUEST, CANDIDATE_REQUEST
 
 
@@ -62,3 +63,9 @@ def test_scoring_again_replaces_the_stored_responses(spark, data_dir, served, tm
     log = read_table(spark, data_dir, "predict_requests")
     first, second = (score_request_table(log, served, str(tmp_path)).toArrow() for _ in range(2))
     assert_same_table(second, first)
+
+
+def test_a_forest_too_large_for_sql_answers_a_stream_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("evenhand.models.stored._MAX_LEAVES_IN_SQL", 0)
+    responses = streaming.score_request_stream(spark, odd_dir).toArrow()
+    assert_same_table(responses, run_sql(odd_dir, streaming_sql.DATED_RESPONSES))
