@@ -87,8 +87,10 @@ def stored_probabilities(values: str, models: str = "true") -> str:
     """Each stored model's probability for every record of a long table of scorable records."""
     x = "IF(category = '', v.x, (v.level = category)::DOUBLE)"
     return f"""(
-    SELECT dataset, record_id, model, 1 / (1 + exp(-sum(coefficient * ({x} - center) / spread)))
-           AS probability
+    -- Terms are added in a fixed order, or equal records could differ in the last digit.
+    SELECT dataset, record_id, model,
+           1 / (1 + exp(-sum(coefficient * ({x} - center) / spread ORDER BY term_id)))
+               AS probability
     FROM (
         SELECT dataset, record_id, feature, x, level FROM {values}
         UNION SELECT dataset, record_id, 'intercept', 1, NULL FROM {values}
