@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize, task_count
@@ -23,6 +23,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _bytes_of_rows() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """One side of a join, measured: broadcast if it is small, and merged by a shuffle if not."""
+    side = materialize(side)
+    small = side.agg(_bytes_of_rows()).first()[0] <= _broadcast_limit(side.sparkSession)
+    return F.broadcast(side) if small else side.hint("merge")
+
+
 def attach_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -38,11 +53,8 @@ def attach_summary(
     """
     spark = rows.sparkSession
     summary = materialize(summary)
-    n_bytes, n_rows = summary.agg(
-        F.sum(F.octet_length(F.to_json(F.struct("*")))), F.sum(size)
-    ).first()
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if n_bytes is None or n_bytes <= limit:
+    n_bytes, n_rows = summary.agg(_bytes_of_rows(), F.sum(size)).first()
+    if n_bytes <= _broadcast_limit(spark):
         return join_null_safe(rows, F.broadcast(summary), keys)
 
     # Fewer than ``most_pieces`` groups can be larger than one piece, which bounds the broadcast.
