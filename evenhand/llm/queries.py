@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenhand.cluster import spread
+from evenhand.llm.chat import format_chats
 from evenhand.llm.embedding_dedup import near_duplicate_vectors
 from evenhand.llm.jaccard_join import near_duplicate_groups
 from evenhand.llm.line_dedup import host_of, remove_boilerplate_lines
 from evenhand.llm.markup import extract_text
+from evenhand.llm.piece_model import PieceModel
+from evenhand.llm.pieces import encode_pieces
 from evenhand.llm.quality import assess_quality, fit_line_labeller
 from evenhand.llm.recipe import standard_mix
+from evenhand.llm.toxicity import fit_toxicity, score_toxicity
 from evenhand.sources.tables import read_table
 
 
@@ -27,6 +32,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(_table(spark, data_dir, "documents"), labeller, keep=["doc_id"])
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    documents = _table(spark, data_dir, "documents")
+    return encode_pieces(documents, PieceModel.load(), verify=True, keep=["doc_id"])
+
+
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's text without the lines that its host repeats across its pages."""
     pages = extract_text(_table(spark, data_dir, "pages"), keep=["page_id", "url"])
@@ -43,6 +54,20 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the labels are held out, to measure the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    scored = score_toxicity(_table(spark, data_dir, "documents"), model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the repairs that its order of speakers needed."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.75 on five-word runs."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
