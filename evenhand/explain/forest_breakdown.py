@@ -4,11 +4,13 @@ A forest is a sum over leaves, and a leaf is a conjunction of bounds. So v(S) ad
 leaves whose bounds on S the case meets, the leaf's value times the share of the background that
 meets its other bounds. One pass counts those shares for every leaf and subset of its predictors.
 That table's size depends only on the model, and with it each case is explained on its own.
+The leaves are worked through in chunks, whose sums add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +21,18 @@ from pyspark.sql import functions as F
 from evenhand.cluster import ship_with_tasks
 from evenhand.explain.breakdown import INTERCEPT, NEGLIGIBLE
 from evenhand.models.recipe import input_sql
-from evenhand.models.stored import TreeModel
+from evenhand.models.stored import Leaf, TreeModel
 
 ship_with_tasks(__name__)
 
-MAX_TABLE_SIZE = 4_000_000
-_CELLS_PER_CHUNK = 250_000
+_LEAVES_PER_CHUNK = 4096
+_CELLS_AT_ONCE = 1_000_000
 
 
 class _Leaves(NamedTuple):
-    """A forest as arrays. A leaf gives each predictor that it tests a bit of its own."""
+    """Some of a forest's leaves as arrays. A leaf gives each predictor that it tests a bit of its own."""
 
+    values: np.ndarray  # what each leaf adds to the probability
     lows: np.ndarray  # axis by leaf
     highs: np.ndarray  # axis by leaf
     owners: list[int]  # the predictor of each axis
@@ -43,70 +46,91 @@ class _Leaves(NamedTuple):
     def subsets(self) -> int:
         return max(2 * int(self.bits.max()), 1)
 
-    def misses(self, records: pd.Series) -> Iterator[np.ndarray]:
-        """In chunks of records: per record and leaf, the bits of the predictors out of bounds."""
-        size = max(_CELLS_PER_CHUNK // self.count, 1)
-        for start in range(0, len(records), size):
-            chunk = np.stack(records.values[start : start + size])
-            missed = np.zeros((len(chunk), self.count), self.bits.dtype)
-            for axis, owner in enumerate(self.owners):
-                x = chunk[:, axis, None]
-                missed |= ((x < self.lows[axis]) | (x >= self.highs[axis])) * self.bits[owner]
-            yield missed
-
-
-def _as_arrays(forest: TreeModel) -> _Leaves:
-    predictors, leaves, axes = forest.recipe.predictors, forest.leaves, forest.axes
-    bits = np.zeros((len(predictors), len(leaves)), np.int32)
-    for column, leaf in enumerate(leaves):
-        tested = dict.fromkeys(axis.feature for axis in leaf.box)
-        if len(leaves) << len(tested) > MAX_TABLE_SIZE:
-            raise ValueError("The forest is too large for this method; use break_down instead.")
-        for bit, feature in enumerate(tested):
-            bits[predictors.index(feature), column] = 1 << bit
-    lows, highs = ([[leaf.box[axis][end] for leaf in leaves] for axis in axes] for end in (0, 1))
+    def misses(self, records: np.ndarray) -> np.ndarray:
+        """Per record and leaf, the bits of the predictors that are out of bounds."""
+        missed = np.zeros((len(records), self.count), self.bits.dtype)
+        for axis, owner in enumerate(self.owners):
+            x = records[:, axis, None]
+            missed |= ((x < self.lows[axis]) | (x >= self.highs[axis])) * self.bits[owner]
+        return missed
+
+
+def _tested(leaf: Leaf) -> list[str]:
+    return list(dict.fromkeys(axis.feature for axis in leaf.box))
+
+
+def _in_chunks(forest: TreeModel) -> Iterator[_Leaves]:
+    """Leaves that test equally many predictors go together, so that no table needs padding."""
+    predictors, axes = forest.recipe.predictors, forest.axes
     owners = [predictors.index(axis.feature) for axis in axes]
-    return _Leaves(np.array(lows), np.array(highs), owners, bits)
+
+    def width(leaf: Leaf) -> int:
+        return len(_tested(leaf))
+
+    for _, alike in groupby(sorted(forest.leaves, key=width), width):
+        for leaves in batched(alike, _LEAVES_PER_CHUNK):
+            bits = np.zeros((len(predictors), len(leaves)), np.int32)
+            for column, leaf in enumerate(leaves):
+                for bit, feature in enumerate(_tested(leaf)):
+                    bits[predictors.index(feature), column] = 1 << bit
+            ends = ([[leaf.box[axis][end] for leaf in leaves] for axis in axes] for end in (0, 1))
+            values = np.array([leaf.value for leaf in leaves]) / len(forest.trees)
+            yield _Leaves(values, *map(np.array, ends), owners, bits)
 
 
-def _background_shares(background: DataFrame, inputs: Column, leaves: _Leaves) -> np.ndarray:
-    """Per leaf and subset of its predictors, the share of records that miss no other bound."""
-    size = leaves.count * leaves.subsets
-    offsets = np.arange(leaves.count) * leaves.subsets
+def _few_at_a_time(records: pd.Series, chunks: Sequence[_Leaves]) -> Iterator[np.ndarray]:
+    size = max(_CELLS_AT_ONCE // sum(leaves.count for leaves in chunks), 1)
+    for start in range(0, len(records), size):
+        yield np.stack(records.values[start : start + size])
+
+
+def _background_shares(
+    background: DataFrame, inputs: Column, chunks: Sequence[_Leaves]
+) -> Iterator[np.ndarray]:
+    """Per chunk, leaf and subset of its predictors, the share of records that miss no other."""
+    starts = np.cumsum([0, *(leaves.count * leaves.subsets for leaves in chunks)])
 
     def count_misses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(starts[-1], np.int64)
         for batch in batches:
-            for missed in leaves.misses(batch["inputs"]):
-                counts += np.bincount((missed + offsets).ravel(), minlength=size)
+            for records in _few_at_a_time(batch["inputs"], chunks):
+                for start, leaves in zip(starts, chunks):
+                    offsets = start + np.arange(leaves.count) * leaves.subsets
+                    np.add.at(counts, (leaves.misses(records) + offsets).ravel(), 1)
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
     records = background.select(inputs.alias("inputs"))
     partial = records.mapInPandas(count_misses, "slot long, n long")
-    counts = np.zeros((leaves.count, leaves.subsets))
-    for slot, n in partial.groupBy("slot").sum("n").collect():
-        counts.flat[slot] = n
-    # With an array dimension per bit, running sums add up all the subsets of each set.
-    cube = counts.reshape(leaves.count, *[2] * (leaves.subsets.bit_length() - 1))
-    for dimension in range(1, cube.ndim):
-        cube = cube.cumsum(dimension)
-    return cube.reshape(counts.shape) / max(counts[0].sum(), 1)
-
-
-def _explain(missed: np.ndarray, bits: np.ndarray, worth: np.ndarray) -> pd.DataFrame:
-    each_leaf = np.arange(len(worth))
-
-    def mean_with(fixed: np.ndarray | int) -> np.ndarray:
-        return (worth[each_leaf, fixed] * (missed & fixed == 0)).sum(axis=1)
-
-    means = [mean_with(0)]
-    effects = np.column_stack([abs(mean_with(bit) - means[0]) for bit in bits])
+    slots, totals = partial.groupBy("slot").sum("n").toArrow().columns
+    counts = np.bincount(slots.to_numpy(), totals.to_numpy(), starts[-1])
+    for (start, end), leaves in zip(pairwise(starts), chunks):
+        # With an array dimension per bit, running sums add up all the subsets of each set.
+        cube = counts[start:end].reshape(leaves.count, *[2] * (leaves.subsets.bit_length() - 1))
+        for dimension in range(1, cube.ndim):
+            cube = cube.cumsum(dimension)
+        yield cube.reshape(leaves.count, -1) / max(cube.max(), 1)
+
+
+def _explain(
+    records: np.ndarray, chunks: Sequence[_Leaves], worths: Sequence[np.ndarray]
+) -> pd.DataFrame:
+    misses = [leaves.misses(records) for leaves in chunks]
+
+    def mean_with(fixed: Sequence[np.ndarray | int]) -> np.ndarray:
+        return sum(
+            (worth[np.arange(len(worth)), bits] * (missed & bits == 0)).sum(axis=1)
+            for worth, missed, bits in zip(worths, misses, fixed)
+        )
+
+    fixed = [0] * len(chunks)
+    means = [mean_with(fixed)]
+    singly = map(mean_with, zip(*(leaves.bits for leaves in chunks)))
+    effects = np.column_stack([abs(mean - means[0]) for mean in singly])
     n_stronger = (effects[:, None, :] - effects[:, :, None] >= NEGLIGIBLE).sum(axis=2)
     order = np.argsort(n_stronger, axis=1, kind="stable")
-    fixed = np.zeros_like(missed)
     for chosen in order.T:
-        fixed |= bits[chosen]
+        fixed = [bits | leaves.bits[chosen] for bits, leaves in zip(fixed, chunks)]
         means.append(mean_with(fixed))
     return pd.DataFrame({"order": list(order), "means": list(np.column_stack(means))})
 
@@ -119,13 +143,15 @@ def break_down_cases(cases: DataFrame, background: DataFrame, forest: TreeModel)
     if forest.boosted:
         raise ValueError("A boosted model's probability is no sum over leaves; use break_down.")
     inputs = F.array(*[F.expr(input_sql(*axis)) for axis in forest.axes]).cast("array<double>")
-    leaves = _as_arrays(forest)
-    values = np.array([leaf.value for leaf in forest.leaves]) / len(forest.trees)
-    worth = values[:, None] * _background_shares(background, inputs, leaves)
+    chunks = list(_in_chunks(forest))
+    shares = _background_shares(background, inputs, chunks)
+    worths = [leaves.values[:, None] * share for leaves, share in zip(chunks, shares)]
+    tables = cases.sparkSession.sparkContext.broadcast((chunks, worths))
 
     @F.pandas_udf("order array<int>, means array<double>")
     def explain(records: pd.Series) -> pd.DataFrame:
-        return pd.concat(_explain(missed, leaves.bits, worth) for missed in leaves.misses(records))
+        few = _few_at_a_time(records, tables.value[0])
+        return pd.concat(_explain(some, *tables.value) for some in few)
 
     previous = F.col("position") - 1
     name = F.get(F.lit(list(forest.recipe.predictors)), F.get("_steps.order", previous))

@@ -15,10 +15,18 @@ from evenhand.models.recipe import Recipe
 from evenhand.operators.prepare import is_labelled
 
 
+class ConvergenceWarning(UserWarning):
+    """Some fits ran out of steps, so their coefficients are not final."""
+
+    def __init__(self, n_fits: int, max_steps: int):
+        super().__init__(f"{n_fits} logistic fit(s) did not converge in {max_steps} steps.")
+
+
 class Model(ABC):
     """Gives the probability of outcome 1 for records that hold its recipe's predictors."""
 
     recipe: Recipe
+    coarsens = False
 
     @abstractmethod
     def score(self, records: DataFrame, output: str = "probability") -> DataFrame:
@@ -27,7 +35,7 @@ class Model(ABC):
     def coarsen(self, feature: str, column: str) -> Column:
         """A column of a predictor's values, with one stand-in for all that the model treats alike.
 
-        Explanations merge records whose stand-ins agree and score them only once.
+        If the model ``coarsens``, explanations score records with equal stand-ins only once.
         """
         return F.col(column)
 

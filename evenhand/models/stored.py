@@ -175,6 +175,7 @@ class TreeModel(Model):
     recipe: Recipe
     trees: tuple[tuple[Leaf, ...], ...]
     boosted: bool
+    coarsens = True
 
     @cached_property
     def leaves(self) -> list[Leaf]:
