@@ -37,11 +37,14 @@ _HEADERS = {
 PREDICTORS = list(dict.fromkeys(name for headers in _HEADERS.values() for name in headers))
 
 
-def _envelope(body: Column) -> Column:
-    """The body's ``dataset`` and ``data``; null unless the body is exactly one JSON object."""
-    # The parser stops after the first value. Inside an array, trailing text is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",null]")))
-    return wrapped.try_cast("array<struct<dataset: string, data: variant>>")
+def _with_end_mark(body: Column) -> Column:
+    """The body and then an object that names its hash, parsed as an array.
+
+    The parser stops after the first value. It reaches the mark only if the body is exactly one
+    value, and no body can bring a mark of its own.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"dataset":"'), F.md5(body), F.lit('"}]'))
+    return F.try_parse_json(wrapped).try_cast("array<struct<dataset: string, data: variant>>")
 
 
 def _records(data: Column) -> Column:
@@ -69,16 +72,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     ``dataset`` echoes what was sent, and an unreadable value is null. A request that holds no
     record keeps one row, with ``record_no`` 0 and an ``error``.
+
+    Of a key that an object has twice, the last value holds. Spark offers that only as a setting
+    of the session, ``spark.sql.variant.allowDuplicateKeys``, which this turns on.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = [name for name in requests.columns if name != "body"]
-    envelope = F.when(F.size("parsed") == 2, F.get("parsed", 0))
+    envelope = F.when(F.get("parsed", 1)["dataset"] == F.col("mark"), F.get("parsed", 0))
     dataset = F.when(envelope.isNotNull(), F.coalesce(envelope["dataset"], F.lit(CANDIDATES.name)))
     route = F.when(F.lower("dataset").isin(*_APPLICATIONS_ALIASES), APPLICATIONS.name).when(
         F.col("dataset").isNotNull(), CANDIDATES.name
     )
     error = F.when(F.col("dataset").isNull(), BAD_JSON).when(F.col("index").isNull(), MISSING_DATA)
     return (
-        requests.select(*kept, _envelope(F.col("body")).alias("parsed"))
+        requests.withColumns({"parsed": _with_end_mark(F.col("body")), "mark": F.md5("body")})
         .select(
             *kept,
             dataset.alias("dataset"),

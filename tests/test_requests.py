@@ -8,6 +8,7 @@ from evenhand.plans.release import served_models
 from evenhand.plans.serving import respond, score_request_table
 from evenhand.queries import streaming, streaming_sql
 from evenhand.sources.tables import read_table
+from evenhand.streaming.requests import RequestScorer
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.odd_rows import APPLICATION_REQUEST, CANDIDATE_REQUEST
 
@@ -69,3 +70,18 @@ def test_a_forest_too_large_for_sql_answers_a_stream_alike(spark, odd_dir, monke
     monkeypatch.setattr("evenhand.models.stored._MAX_LEAVES_IN_SQL", 0)
     responses = streaming.score_request_stream(spark, odd_dir).toArrow()
     assert_same_table(responses, run_sql(odd_dir, streaming_sql.DATED_RESPONSES))
+
+
+def test_repeated_keys_are_answered_and_trailing_text_is_not(spark, requests, served, tmp_path):
+    fields = json.dumps(CANDIDATE_REQUEST)[1:-1]
+    sound = f'{{"data":{{{fields}}}}}'
+    repeated = f'{{"data":7,"data":{{"Age":null,"note":1,"note":2,{fields}}}}}'
+    trailing = [sound + tail for tail in (",1] junk", ",null]", ',{"dataset":""}]', "]", " x")]
+    log = requests(sound, repeated, *trailing)
+    log.write.parquet(f"{tmp_path}/inbox")
+    job = RequestScorer(spark, f"{tmp_path}/output", served)
+    job.start(f"{tmp_path}/inbox", until_idle=True).awaitTermination()
+    for responses in (respond(log, served), job.result()):
+        rows = responses.sort("request_id").collect()
+        assert [row.error for row in rows] == [None, None, *["bad_json"] * len(trailing)]
+        assert rows[0].probability == rows[1].probability
