@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenhand.cluster import materialize
 from evenhand.defaults import COMPARED_GROUPS
 from evenhand.functions.rates import Rate, adverse_impact, gap, impact_ratio
-from evenhand.operators.joins import join_null_safe
+from evenhand.operators.joins import attach_summary
 from evenhand.operators.ordering import running_totals
 
 PAIR_COUNTS = ("n_0", "selected_0", "n_1", "selected_1")
@@ -63,12 +64,14 @@ def with_ratio_to_best(
     """
     compared = F.col("n_decided") >= min_size
     rate = F.when(compared, F.col("selection_rate"))
+    rates = materialize(rates)
     extremes = rates.groupBy(*by).agg(
+        F.count("*").alias("_n_groups"),
         F.max_by(F.struct("n_selected", "n_decided"), rate).alias("_best"),
         F.when(F.count(rate) >= 2, F.try_divide(F.min(rate), F.max(rate))).alias("_lowest"),
     )
     own, best = _selection(), _selection("_best")
-    return join_null_safe(rates, extremes, by).select(
+    return attach_summary(rates, extremes, by, "_n_groups", rates.columns).select(
         *rates.columns,
         F.when(compared, own.over(best)).alias("ratio_to_best"),
         F.when(compared, own.falls_short_of(best)).alias("adverse_impact"),

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from evenhand.functions.encoding import predicted_class
 from evenhand.operators.prepare import is_labelled
 
-RECORD_KEY = ["dataset", "record_id"]
+RECORD_KEY = ["record_id", "dataset"]
 SCORE_KEY = ["record_id", "model", "dataset"]
 SCORE_RECENCY = ["scored_at", "score_id"]
 
+_MOST_MODELS_SIDE_BY_SIDE = 32
+
 
 def latest_rows(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``recency``. Older rows are dropped before the shuffle."""
@@ -23,8 +25,19 @@ def latest_rows(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> D
 
 
 def current_scores(log: DataFrame) -> DataFrame:
-    """The newest score of each record and model, even if its probability is null."""
-    return latest_rows(log, SCORE_KEY, SCORE_RECENCY)
+    """The newest score of each record and model, even if its probability is null.
+
+    The models of a record are reduced side by side in one row, so that the one shuffle is by
+    record and also serves the join to the records. A log of very many models takes a second one.
+    """
+    models = log.select("model").distinct().take(_MOST_MODELS_SIDE_BY_SIDE + 1)
+    if not 0 < len(models) <= _MOST_MODELS_SIDE_BY_SIDE:
+        return latest_rows(log, SCORE_KEY, SCORE_RECENCY)
+    others = [name for name in log.columns if name not in (*RECORD_KEY, *SCORE_RECENCY)]
+    score = F.struct(*SCORE_RECENCY, *others)
+    newest = [F.max(F.when(F.col("model").eqNullSafe(row.model), score)) for row in models]
+    per_record = log.groupBy(*RECORD_KEY).agg(F.array_compact(F.array(*newest)).alias("_scores"))
+    return per_record.select(*RECORD_KEY, F.inline("_scores")).select(*log.columns)
 
 
 def with_predictions(records: DataFrame, scores: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def complete(data_dir: str, dataset: Dataset) -> pd.DataFrame:
     return records[records.outcome.isin([0, 1])]
 
 
-def cell_weights(records: pd.DataFrame) -> np.ndarray:
-    cells = records.groupby(["gender", "outcome"])
+def cell_weights(records: pd.DataFrame, group: str = "gender") -> np.ndarray:
+    cells = records.groupby([group, "outcome"])
     return (len(records) / (cells.ngroups * cells.outcome.transform("size"))).to_numpy()
 
 
@@ -62,8 +62,9 @@ def log_loss(outcome, probability, weight=None) -> float:
 
 def auc(outcome, probability) -> float:
     outcome, probability = np.asarray(outcome), np.asarray(probability)
-    margins = probability[outcome == 1][:, None] - probability[outcome == 0]
-    return (np.sign(margins).mean() + 1) / 2
+    negatives = np.sort(probability[outcome == 0])
+    beaten = [negatives.searchsorted(probability[outcome == 1], side) for side in ("left", "right")]
+    return np.mean(beaten) / len(negatives)
 
 
 def bandwidth(values: np.ndarray) -> float:

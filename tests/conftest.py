@@ -41,9 +41,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    """Tables with over 5,000 training records in each dataset."""
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -95,3 +107,17 @@ def tiny_batches(spark):
     spark.conf.set(setting, "100")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from evenhand.operators.joins import attach_summary
 from evenhand.operators.ordering import SLICE, running_totals, with_slices
+from evenhand.queries.inputs import logged_scores
 
 N_ROWS = 6000
 
@@ -55,3 +56,11 @@ def test_running_totals_match_a_plain_cumulative_sum(skewed, by):
     assert len(rows) == N_ROWS
     assert rows.n_before.equals(groups.cumsum() - rows.n)
     assert rows.n_total.equals(groups.transform("sum"))
+
+
+def test_the_score_log_is_thinned_and_then_shuffled_once(spark, data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = logged_scores(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    # One exchange for the log and one for the records.
+    assert plan.count("Exchange") == 2
