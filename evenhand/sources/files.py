@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Callers pass only what they themselves made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file. An existing file is an error."""
     system, location = _locate(spark, path)
@@ -52,3 +59,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file at the paths comes, goes or is rewritten. None is read."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

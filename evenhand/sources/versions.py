@@ -8,7 +8,7 @@ without deleting it from under them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
+        self._own_markers: dict[int, str] = {}
+        self._own_folders: list[str] = []
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
@@ -53,3 +55,16 @@ class VersionedFolder:
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}-{label}"
         yield Version(number, label, f"{self._path}/{name}")
         files.write_text(self._spark, f"{self._path}/_committed/{name}", "")
+        self._own_markers[number] = name
+        self._own_folders.append(name)
+
+    def expire(self, before: int, needed: Collection[str]) -> None:
+        """Withdraw the versions below a number, and remove their folders unless named as needed.
+
+        Only what this very object wrote is ever removed. Versions of earlier runs stay.
+        """
+        for number in [number for number in self._own_markers if number < before]:
+            files.remove(self._spark, f"{self._path}/_committed/{self._own_markers.pop(number)}")
+        for name in set(self._own_folders).difference(needed, self._own_markers.values()):
+            files.remove(self._spark, f"{self._path}/{name}")
+            self._own_folders.remove(name)

@@ -43,7 +43,7 @@ class CountMonitor(StreamJob):
             # A replayed batch must still be read, or Spark would not save its state.
             changes.write.format("noop").mode("append").save()
         else:
-            self._table.upsert(changes, batch_id)
+            self._table.append(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from evenhand.functions.encoding import predicted_class
 from evenhand.operators.columns import stack, tagged
 from evenhand.operators.fairness import FAIRNESS_METRICS, fairness_of_counts
-from evenhand.operators.scores import SCORE_KEY, SCORE_RECENCY, current_scores, with_outcomes
+from evenhand.operators.prepare import is_labelled
+from evenhand.operators.scores import RECORD_KEY, SCORE_KEY, SCORE_RECENCY, latest_rows
 from evenhand.sources.tables import SCORES_SCHEMA
 from evenhand.streaming.job import StreamJob
 from evenhand.streaming.tables import BatchTable, KeyedTable
@@ -17,19 +18,35 @@ from evenhand.streaming.tables import BatchTable, KeyedTable
 _CELL = ["dataset", "model", "gender", "outcome", "prediction"]
 _COUNTS_SCHEMA = "dataset string, model string, gender int, outcome int, prediction int, n bigint"
 
+RECORDS_PER_RANGE = 10_000_000
+# Ranges take turns among this many partitions, so that scattered keys cannot multiply folders.
+_PARTITIONS = 256
+
+
+def _newest(scores: DataFrame) -> DataFrame:
+    return latest_rows(scores, SCORE_KEY, SCORE_RECENCY)
+
 
 class ScoreKeeper(StreamJob):
-    """Upserts new, repeated, corrected and late scores into the table of current scores."""
+    """Upserts new, repeated, corrected and late scores into the table of current scores.
+
+    The table is partitioned by ranges of ``records_per_range`` keys, which must stay the same over
+    its life.
+    """
 
     schema = SCORES_SCHEMA
+    _stored_schema = SCORES_SCHEMA
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, records_per_range: int = RECORDS_PER_RANGE):
         super().__init__(spark, output)
-        self.scores = KeyedTable(spark, f"{output}/scores", self.schema, SCORE_KEY, SCORE_RECENCY)
+        self._partition = F.expr(f"pmod(record_id DIV {records_per_range}, {_PARTITIONS})")
+        self.scores = KeyedTable(
+            spark, f"{output}/scores", self._stored_schema, SCORE_KEY, SCORE_RECENCY, self._partition
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the log."""
-        self.scores.upsert(current_scores(batch), batch_id)
+        self.scores.append(_newest(batch), batch_id)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.absorb)
@@ -43,12 +60,21 @@ class FairnessMonitor(ScoreKeeper):
     """Also keeps every model's fairness metrics current, against the outcomes in ``records``.
 
     Each batch takes the scores that it supersedes out of the stored confusion counts and puts
-    their successors in, so only the records that it touches are joined and counted.
+    their successors in. A stored score keeps the gender and outcome that it was counted under, and
+    a batch reads only the ranges of scores and records that it touches.
     """
 
-    def __init__(self, spark: SparkSession, output: str, records: DataFrame):
-        super().__init__(spark, output)
-        self._records = records
+    _stored_schema = f"{SCORES_SCHEMA}, gender int, outcome int"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        records: DataFrame,
+        records_per_range: int = RECORDS_PER_RANGE,
+    ):
+        super().__init__(spark, output, records_per_range)
+        self._records = records.select(*RECORD_KEY, "gender", "outcome")
         self._counts = BatchTable(spark, f"{output}/counts", _COUNTS_SCHEMA)
         self._report = BatchTable(spark, f"{output}/report", self._metrics().schema)
 
@@ -56,25 +82,30 @@ class FairnessMonitor(ScoreKeeper):
         metrics = fairness_of_counts(self._counts.read(), ["dataset", "model"])
         return metrics.select("dataset", "model", "n_scores", *FAIRNESS_METRICS)
 
-    def _updated_counts(self, changes: DataFrame, records: DataFrame, batch_id: int) -> DataFrame:
+    def _updated_counts(self, changes: DataFrame, batch_id: int) -> DataFrame:
         classified = changes.withColumn("prediction", predicted_class(F.col("probability")))
-        terms = with_outcomes(classified, records).select(*_CELL, "n")
+        terms = classified.dropna(subset=["prediction"]).where(is_labelled()).select(*_CELL, "n")
         counts = stack([self._counts.read(before=batch_id), terms]).groupBy(*_CELL)
         return counts.agg(F.sum("n").alias("n")).where(F.col("n") > 0)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Parquet statistics let the scans skip whatever lies outside the batch's range of keys.
+    def _near(self, batch: DataFrame) -> Column:
+        """The batch's span of keys in each partition, by which Parquet statistics prune a scan."""
         key = F.col("record_id")
-        nearby = key.between(*batch.agg(F.min(key), F.max(key)).first())
-        held = self.scores.look_up(batch, before=batch_id).where(nearby).persist()
+        spans = batch.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
+        tests = [f"record_id BETWEEN {low} AND {high}" for _, low, high in spans if low is not None]
+        return F.expr(" OR ".join(tests) or "false")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        records = self._records.where(self._near(batch))
+        arrived = _newest(batch).join(records, RECORD_KEY, "left").persist()
+        held = self.scores.look_up(batch, before=batch_id).persist()
         try:
-            successors = current_scores(stack([held, batch]))
-            changes = stack([tagged(held, n=-1), tagged(successors, n=1)])
-            counts = self._updated_counts(changes, self._records.where(nearby), batch_id)
-            self._counts.replace(counts, batch_id)
+            changes = stack([tagged(held, n=-1), tagged(_newest(stack([held, arrived])), n=1)])
+            self._counts.replace(self._updated_counts(changes, batch_id), batch_id)
+            self.scores.append(arrived, batch_id)
         finally:
             held.unpersist()
-        super().absorb(batch, batch_id)
+            arrived.unpersist()
         self._report.replace(self._metrics(), batch_id)
 
     def result(self) -> DataFrame:

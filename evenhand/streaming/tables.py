@@ -1,75 +1,138 @@
 """Parquet tables that ``foreachBatch`` can write exactly once.
 
-Each micro-batch commits one folder under its batch number. A batch that Spark replays after a
-restart finds its number taken and changes nothing.
+Each micro-batch commits one folder under its batch number, with its rows and a list of the pieces
+that make up the table from then on. A batch that Spark replays after a restart finds its number
+taken and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.cluster import small_table
 from evenhand.operators.joins import join_null_safe
 from evenhand.operators.scores import latest_rows
-from evenhand.sources.versions import VersionedFolder
+from evenhand.sources import files
+from evenhand.sources.versions import Version, VersionedFolder
 
-_PART, _WHOLE = "part", "whole"
-_BATCH = "_batch"
+_BATCH, _PARTITION = "_batch", "partition"
+# Readers have the time of this many batches to finish before their files may go.
+_RETAINED_BATCHES = 8
+
+# Per partition, its pieces from old to new, each as its folder and the batches that it merges.
+Pieces = dict[str, list[tuple[str, int]]]
 
 
 class BatchTable:
-    """A table that batches append to or replace."""
+    """A table that batches append to or replace.
+
+    Whenever a partition has ``fan_in`` pieces of one size, they are merged. So a row is rewritten,
+    and the folders grow, only with the logarithm of the number of batches, and a partition that no
+    batch touches is left alone. Folders that this object wrote are removed once superseded.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark = spark
+    Args:
+        partition: A non-null integer with few values, computed from a row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        fan_in: int = 8,
+    ):
+        self._spark, self._path, self._fan_in = spark, path, max(fan_in, 2)
         self._folder = VersionedFolder(spark, path)
         self._empty = small_table(spark, [], schema)
+        self._partition = F.lit(0) if partition is None else partition
+        self._listings: dict[Version, Pieces] = {}
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch is stored already."""
         latest = self._folder.latest()
         return latest is not None and latest.number >= batch_id
 
-    def _commit(self, rows: DataFrame, batch_id: int, label: str) -> None:
-        if not self.holds(batch_id):
-            with self._folder.write(label, batch_id) as version:
-                self._stamped(rows, batch_id).write.parquet(version.path)
+    def _listing(self, version: Version) -> Pieces:
+        if version not in self._listings:
+            self._listings[version] = files.read_json(self._spark, f"{version.path}/pieces.json")
+        return self._listings[version]
+
+    def _pieces(self, before: int | None) -> Pieces:
+        versions = [v for v in self._folder.versions() if before is None or v.number < before]
+        return dict(self._listing(versions[-1])) if versions else {}
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._empty.columns, F.lit(batch_id).cast("bigint").alias(_BATCH))
 
-    def _live_paths(self, before: int | None) -> list[str]:
-        versions = [v for v in self._folder.versions() if before is None or v.number < before]
-        start = max((v.number for v in versions if v.label == _WHOLE), default=0)
-        return [v.path for v in versions if v.number >= start]
-
-    def _stored(self, before: int | None) -> DataFrame:
-        empty, paths = self._stamped(self._empty, 0), self._live_paths(before)
+    def _scan(self, partitions: Iterable[list[tuple[str, int]]]) -> DataFrame:
+        empty = self._stamped(self._empty, 0)
+        paths = [f"{self._path}/{folder}" for pieces in partitions for folder, _ in pieces]
         return self._spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, path: str) -> dict[str, str]:
+        """Write rows by partition, and give the folder of each partition that got any."""
+        rows.withColumn(_PARTITION, self._partition).write.partitionBy(_PARTITION).parquet(path)
+        names = [name for name in files.list_names(self._spark, path) if "=" in name]
+        return {name: f"{path.removeprefix(f'{self._path}/')}/{name}" for name in names}
+
+    def _n_due(self, pieces: list[tuple[str, int]]) -> int:
+        """How many of the newest pieces become one, as when a counter carries."""
+        due, batches = 1, sum(size for _, size in pieces)
+        while batches % self._fan_in == 0:
+            due, batches = due + self._fan_in - 1, batches // self._fan_in
+        return due
+
+    def _commit(self, rows: DataFrame, batch_id: int, pieces: Pieces) -> None:
+        if self.holds(batch_id):
+            return
+        with self._folder.write(number=batch_id) as version:
+            due = {}
+            added = self._write(self._stamped(rows, batch_id), f"{version.path}/added")
+            for name, folder in added.items():
+                pieces[name] = [*pieces.get(name, []), (folder, 1)]
+                if (n_due := self._n_due(pieces[name])) > 1:
+                    pieces[name], due[name] = pieces[name][:-n_due], pieces[name][-n_due:]
+            if due:
+                merged = self._merge(self._scan(due.values()))
+                for name, folder in self._write(merged, f"{version.path}/merged").items():
+                    pieces[name].append((folder, sum(size for _, size in due[name])))
+            files.write_json(self._spark, f"{version.path}/pieces.json", pieces)
+        self._listings[version] = pieces
+        self._expire()
+
+    def _expire(self) -> None:
+        retained = self._folder.versions()[-_RETAINED_BATCHES:]
+        self._listings = {version: self._listing(version) for version in retained}
+        partitions = (pieces for listing in self._listings.values() for pieces in listing.values())
+        needed = {folder.partition("/")[0] for pieces in partitions for folder, _ in pieces}
+        self._folder.expire(retained[0].number, needed)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows."""
-        self._commit(rows, batch_id, _PART)
+        self._commit(rows, batch_id, self._pieces(batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole table."""
-        self._commit(rows, batch_id, _WHOLE)
+        self._commit(rows, batch_id, {})
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a given batch."""
-        return self._stored(before).drop(_BATCH)
+        """The table as it is, or as it was before one of the last few batches."""
+        return self._merge(self._scan(self._pieces(before).values())).drop(_BATCH)
 
 
 class KeyedTable(BatchTable):
-    """A table with a row per key, which batches upsert.
+    """A table with a row per key, so that appending a batch upserts it.
 
-    An upsert writes only the batch's rows, and reading keeps each key's newest: the one with the
-    greatest ``recency`` or, by default, the last written. Once ``max_parts`` folders have piled
-    up, the next upsert merges them into one.
+    Reading and merging keep each key's newest row: the one with the greatest ``recency`` or, by
+    default, the last written. ``partition`` may depend on the keys only.
     """
 
     def __init__(
@@ -79,28 +142,19 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         recency: Sequence[str] = (_BATCH,),
-        max_parts: int = 32,
+        partition: Column | None = None,
+        fan_in: int = 8,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition, fan_in)
         self._keys = keys
         self._recency = recency
-        self._max_parts = max_parts
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self._keys, self._recency).drop(_BATCH)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert a batch's new keys, and replace the rows of those that it has newer rows for."""
-        if len(self._live_paths(batch_id)) < self._max_parts:
-            self.append(rows, batch_id)
-        else:
-            merged = self._stored(batch_id).union(self._stamped(rows, batch_id))
-            self.replace(self._newest(merged), batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._newest(self._stored(before))
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self._keys, self._recency)
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows for the keys in ``wanted``. Other keys are dropped before any merging."""
-        keys = wanted.select(*self._keys)
-        return self._newest(join_null_safe(self._stored(before), keys, self._keys, "left_semi"))
+        """The rows for the keys in ``wanted``, read from those keys' partitions alone."""
+        keys, pieces = wanted.select(*self._keys), self._pieces(before)
+        touched = keys.select(self._partition).distinct().collect() if pieces else []
+        stored = self._scan(pieces.get(f"{_PARTITION}={number}", []) for [number] in touched)
+        return self._merge(join_null_safe(stored, keys, self._keys, "left_semi")).drop(_BATCH)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from evenhand.queries import evaluation_sql, streaming_sql
 from evenhand.queries.inputs import all_labels
@@ -26,22 +27,42 @@ def test_a_replayed_batch_is_not_appended_twice(spark, table, tmp_path):
 
 
 def test_upserts_keep_the_last_row_per_key_across_merges(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=2)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=5)
     batches = [[("a", 9), (None, 9)], [("b", 5)], [("a", 3)], [(None, 1)], [("c", 2)]]
     for batch_id, rows in enumerate(batches):
-        stored.upsert(table(SCHEMA, rows), batch_id)
+        stored.append(table(SCHEMA, rows), batch_id)
     assert_rows(stored.read(), [("a", 3), ("b", 5), ("c", 2), (None, 1)])
     assert_rows(stored.look_up(table(SCHEMA, [(None, 0), ("c", 0)]), before=3), [(None, 9)])
     assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 1
 
 
 def test_a_late_older_row_does_not_replace_a_newer_one(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], recency=["value"], max_parts=1)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], recency=["value"], fan_in=2)
     for batch_id, value in enumerate([5, 7, 6]):
-        stored.upsert(table(SCHEMA, [("a", value)]), batch_id)
+        stored.append(table(SCHEMA, [("a", value)]), batch_id)
     assert_rows(stored.read(), [("a", 7)])
 
 
+def test_a_look_up_reads_only_the_partitions_of_its_keys(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id long", ["id"], partition=F.expr("id DIV 10"))
+    stored.append(spark.range(50), 0)
+    found = stored.look_up(spark.range(3, 100, 42))
+    assert_rows(found, [(3,), (45,)])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"partition=0", "partition=4"}
+
+
+def test_a_hundred_batches_leave_few_folders_and_spare_an_earlier_runs(spark, table, tmp_path):
+    BatchTable(spark, str(tmp_path), SCHEMA).append(table(SCHEMA, [("a", 0)]), 0)
+    earlier = set(tmp_path.rglob("*"))
+    stored = BatchTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(1, 100):
+        stored.append(table(SCHEMA, [("a", batch_id)]), batch_id)
+        assert len(list(tmp_path.glob("0*"))) <= 22
+        assert len(list(tmp_path.glob("_committed/0*"))) <= 9
+    assert_rows(stored.read(), [("a", batch_id) for batch_id in range(100)])
+    assert earlier < set(tmp_path.rglob("*"))
+
+
 @pytest.mark.parametrize("marker_is_written", [False, True])
 @pytest.mark.parametrize(
     ("kind", "log", "crashes_in", "statement"),
@@ -56,7 +77,7 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(
     spark, odd_dir, tmp_path, monkeypatch, kind, log, crashes_in, statement, marker_is_written
 ):
     read_table(spark, odd_dir, log).repartition(3).write.parquet(f"{tmp_path}/inbox")
-    inputs = [all_labels(spark, odd_dir)] if kind is FairnessMonitor else []
+    inputs = [all_labels(spark, odd_dir), 1000] if kind is FairnessMonitor else []
     write_text = files.write_text
 
     def crash_in_second_batch(session, path, text):
