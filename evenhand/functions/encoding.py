@@ -44,6 +44,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def parse_whole(text: Column) -> Column:
+    """The whole number that the text spells, to its last digit; null otherwise and beyond 64 bits."""
+    return F.when(text.rlike(r"\A[+-]?+\d++\z"), text).try_cast("bigint")
+
+
 def cast_integer(column: Column) -> Column:
     """A number or numeric text truncated toward zero; null for other text and beyond 32 bits."""
     return _as_double(column.cast("string")).try_cast("int")

@@ -15,7 +15,7 @@ from evenhand.plans.preparation import read_split, write_split
 from evenhand.queries.inputs import all_labels, stored, upload_study
 from evenhand.sources.csv_files import read_report, write_report
 from evenhand.sources.tables import read_records, read_table, read_upload_lines
-from evenhand.sources.uploads import infer_column_types, load_records
+from evenhand.sources.uploads import infer_column_types, load_records, malformed_lines
 
 
 def prepare_and_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,14 @@ def load_candidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(records, "candidates")
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each uploaded file are set aside, by what is wrong with them."""
+    lines = read_upload_lines(spark, data_dir)
+    malformed = stack(malformed_lines(lines, dataset) for dataset in DATASETS)
+    reasons = malformed.groupBy("dataset", "file_id", F.col("problem").alias("reason"))
+    return reasons.agg(F.count("*").alias("n_lines"))
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's column types, which reveal files whose numeric columns hold text."""
     return infer_column_types(read_upload_lines(spark, data_dir))

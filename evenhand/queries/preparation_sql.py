@@ -50,6 +50,18 @@ SELECT dataset, outcome, 'train' AS split, n_train AS n_records FROM classes WHE
 UNION ALL SELECT dataset, outcome, 'test', n - n_train FROM classes
 """
 
+QUARANTINED_LINE_COUNTS = rf"""
+SELECT dataset, file_id,
+       CASE WHEN fields IS NULL THEN 'unclosed_quote'
+            WHEN len(fields) < width THEN 'too_few_fields' ELSE 'too_many_fields' END AS reason,
+       count(*) AS n_lines
+FROM csv_lines
+JOIN (VALUES ('dataset1', 12), ('dataset2', 11)) widths(dataset, width) USING (dataset)
+LEFT JOIN {SPLIT_LINES} USING (dataset, file_id, line_no)
+WHERE line_no <> 1 AND regexp_matches(line_text, '\S') AND len(fields) IS DISTINCT FROM width
+GROUP BY ALL
+"""
+
 UPLOAD_COLUMN_TYPES = f"""
 WITH cells AS (
     SELECT file_id, line_no, len(fields) AS width,

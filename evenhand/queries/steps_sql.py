@@ -16,7 +16,11 @@ from evenhand.queries.preparation_sql import SPLIT_LINES
 
 _FAIRNESS = fairness(LOGGED_SCORES, "dataset, model")
 
-REIMPORTED_CANDIDATES = "SELECT COLUMNS(*)::DOUBLE FROM candidates"
+REIMPORTED_CANDIDATES = """
+SELECT record_id, COLUMNS('^(age|gender|education_level|experience_years|previous_.*)$')::BIGINT,
+       distance_from_company, COLUMNS('_score$|recruitment_strategy|hiring_decision')::BIGINT
+FROM candidates
+"""
 
 BINARY_CODES = """
 SELECT column_name, raw, (raw = IF(column_name = 'gender', 'Male', 'Selected'))::INT AS code,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from evenhand.cluster import concurrently
-from evenhand.functions.csv_text import NULL_TEXT, clean_text
-from evenhand.functions.encoding import is_decimal, parse_decimal
+from evenhand.functions.csv_text import NULL_TEXT, clean_text, has_open_quote
+from evenhand.functions.encoding import is_decimal, parse_decimal, parse_whole
 from evenhand.functions.sql_text import identifier
 from evenhand.sources import files
 
@@ -36,23 +36,35 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     line_ending: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files with headers. Text is trimmed, and empty text or ``NA`` is null.
 
-    Without a schema, one more pass makes doubles of the columns whose values are all numbers.
-    Without a ``line_ending`` it is detected, and line breaks inside values become ``\\n``.
+    Without a schema, one more pass makes bigints of the columns whose values are all whole numbers,
+    and doubles of other numeric ones. Without a ``line_ending`` it is detected, and line breaks
+    inside values become ``\\n``. Such ``multi_line`` values confine a file to one task, so unless
+    the caller knows, a pass over the lines finds out whether there are any.
     """
-    table = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, lineSep=line_ending)
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    table = reader.csv(path, schema, lineSep=line_ending)
     texts = {name: F.col(identifier(name)) for name, dtype in table.dtypes if dtype == "string"}
     table = table.withColumns({name: clean_text(text) for name, text in texts.items()})
     return table if schema else _with_numbers(table, texts)
 
 
 def _with_numbers(table: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    numeric = table.agg(*[F.every(is_decimal(text)) for text in texts.values()]).first()
-    return table.withColumns(
-        {name: parse_decimal(texts[name]) for name, holds in zip(texts, numeric) if holds}
-    )
+    tests = [
+        F.struct(F.every(is_decimal(text)), F.count(parse_whole(text)) == F.count(text))
+        for text in texts.values()
+    ]
+    parsed = {
+        name: parse_whole(text) if is_whole else parse_decimal(text)
+        for (name, text), (is_number, is_whole) in zip(texts.items(), table.agg(*tests).first())
+        if is_number
+    }
+    return table.withColumns(parsed)
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -73,4 +85,4 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, f"{path}/_schema.json"):
         raise FileNotFoundError(f"No finished report at {path}; run the job that writes it first.")
     schema = StructType.fromJson(files.read_json(spark, f"{path}/_schema.json"))
-    return read_csv(spark, path, schema, line_ending="\n")
+    return read_csv(spark, path, schema, line_ending="\n", multi_line=True)

@@ -9,25 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize
-from evenhand.datasets import Dataset
-from evenhand.functions.csv_text import has_fields, has_open_quote, is_blank, split_fields
-from evenhand.functions.encoding import cast_integer, is_decimal, parse_decimal
+from evenhand.datasets import Dataset, Field
+from evenhand.functions.csv_text import has_fields, is_blank, split_fields
+from evenhand.functions.encoding import cast_integer, is_decimal, parse_decimal, parse_whole
 from evenhand.functions.reshape import computed_once
 from evenhand.operators.columns import filter_cohort
 from evenhand.operators.joins import attach_summary
 from evenhand.operators.ordering import running_totals, sum_before
 
-_CONVERTERS = {"string": lambda text: text, "double": parse_decimal, "int": cast_integer}
+_CONVERTERS = {
+    "string": lambda text: text,
+    "double": parse_decimal,
+    "int": cast_integer,
+    "bigint": parse_whole,
+}
 
 
-def read_upload_files(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The lines of the CSV files at ``path``, with each file's location as its ``file_id``."""
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files under ``path``, with each file's location as its ``file_id``.
+
+    They are stored once, because a second scan might cut the files into other blocks.
+    """
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row"),
@@ -42,19 +50,44 @@ def read_upload_files(spark: SparkSession, path: str, dataset: Dataset) -> DataF
     return attach_summary(lines, blocks, ["file_id", "block"], "n_lines", ["row"]).select(
         "file_id",
         (F.col("earlier") + F.col("row") - F.col("first_row") + 1).alias("line_no"),
-        F.lit(dataset.name).alias("dataset"),
         "line_text",
     )
 
 
+def read_upload_files(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The lines of a dataset's CSV files at ``path``."""
+    return read_lines(spark, path).withColumn("dataset", F.lit(dataset.name))
+
+
+def _is_body() -> Column:
+    return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
+
+
 def _body_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
+    return lines.where(_is_body())
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
 
 
+def _problem(width: Column | int) -> Column:
+    """What is wrong with a line that should have ``width`` fields; null if nothing is."""
+    count = F.array_size("fields")
+    return (
+        F.when(count.isNull(), "unclosed_quote")
+        .when(count < width, "too_few_fields")
+        .when(count > width, "too_many_fields")
+    )
+
+
+def _values(fields: Sequence[Field], positions: Sequence[Column | int]) -> list[Column]:
+    return [
+        _CONVERTERS[field.dtype](F.get("fields", position)).alias(field.name)
+        for field, position in zip(fields, positions)
+    ]
+
+
 def sound_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's lines that hold a record, with their ``fields`` as text."""
     body = _body_lines(filter_cohort(lines, dataset=dataset.name))
@@ -63,24 +96,66 @@ def sound_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """A dataset's lines to quarantine, with where they came from and their ``problem``."""
-    text = F.col("line_text")
-    problem = F.when(has_open_quote(text), "unclosed_quote").otherwise("wrong_field_count")
-    return (
-        _body_lines(filter_cohort(lines, dataset=dataset.name))
-        .where(~has_fields(text, len(dataset.fields)))
-        .select("dataset", "file_id", "line_no", "line_text", problem.alias("problem"))
+    body, width = _body_lines(filter_cohort(lines, dataset=dataset.name)), len(dataset.fields)
+    return _with_fields(body.where(~has_fields(F.col("line_text"), width))).select(
+        "dataset", "file_id", "line_no", "line_text", _problem(width).alias("problem")
     )
 
 
 def typed_records(lines: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The sound lines under the dataset's schema. Text in a numeric field becomes null."""
-    values = [
-        _CONVERTERS[field.dtype](F.get("fields", position)).alias(field.name)
-        for position, field in enumerate(dataset.fields)
-    ]
+    values = _values(dataset.fields, range(len(dataset.fields)))
     return sound_lines(lines, dataset).select(*keep, *values)
 
 
+def _with_layouts(lines: DataFrame, fields: Sequence[Field], optional: Sequence[str]) -> DataFrame:
+    """Give each line its file's ``width``, the fields' ``positions`` and any ``missing_column``."""
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("line_text")
+    files = _with_fields(lines.groupBy("file_id").agg(header, F.count("*").alias("n_lines")))
+    positions = [F.coalesce(F.array_position("fields", f.header), F.lit(0)) - 1 for f in fields]
+    absent = [F.when(at < 0, f.header) for f, at in zip(fields, positions) if f.name not in optional]
+    layouts = files.select(
+        "file_id",
+        "n_lines",
+        F.array_size("fields").alias("width"),
+        F.array(*positions).cast("array<int>").alias("positions"),
+        F.coalesce(*absent, F.lit(None).cast("string")).alias("missing_column"),
+    )
+    return attach_summary(lines, layouts, ["file_id"], "n_lines", ["line_no"])
+
+
+def judge_lines(
+    lines: DataFrame, fields: Sequence[Field], by_header: bool, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Parse every line once, and store the outcome for the records and the quarantine to share.
+
+    Fields are found by position or, ``by_header``, under their exact header names in any order.
+    Other columns are then ignored, and a file that lacks a field is refused whole, unless the
+    field is named as ``optional``.
+
+    Returns:
+        ``file_id``, ``line_no`` and the typed ``record``, null for headers and blank lines. A line
+        to quarantine also has its ``problem``, its ``line_text`` and any ``missing_column``.
+    """
+    if by_header:
+        lines, width = _with_layouts(lines, fields, optional), F.col("width")
+        positions = [F.col("positions")[index] for index in range(len(fields))]
+    else:
+        lines = lines.withColumn("missing_column", F.lit(None).cast("string"))
+        width, positions = len(fields), range(len(fields))
+    refused = F.when(F.col("missing_column").isNotNull(), "missing_column")
+    problem = F.when(_is_body(), F.coalesce(refused, _problem(width)))
+    judged = _with_fields(lines).select(
+        "file_id",
+        "line_no",
+        F.when(_is_body(), F.struct(*_values(fields, positions))).alias("record"),
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.col("line_text")).alias("line_text"),
+        "missing_column",
+    )
+    return materialize(judged)
+
+
 def with_record_ids(lines: DataFrame) -> DataFrame:
     """Give every line a unique ``record_id`` that follows file and line order.
 
@@ -97,14 +172,22 @@ def with_record_ids(lines: DataFrame) -> DataFrame:
 
 
 def load_records(
-    lines: DataFrame, dataset: Dataset, quarantine: str, keyed: bool = True
+    lines: DataFrame, dataset: Dataset, quarantine: str, keyed: bool = True, by_header: bool = False
 ) -> DataFrame:
-    """Write a dataset's malformed lines to ``quarantine``, and return its typed records."""
-    malformed_lines(lines, dataset).write.parquet(quarantine)
-    if not keyed:
-        return typed_records(lines, dataset)
-    numbered = with_record_ids(filter_cohort(lines, dataset=dataset.name))
-    return typed_records(numbered, dataset, keep=["record_id"])
+    """Write a dataset's malformed lines to ``quarantine``, and return its typed records.
+
+    Read ``by_header``, a file may lack identifiers. Lacking any other column is a ValueError,
+    since a study must not quietly go without the file.
+    """
+    own = filter_cohort(lines, dataset=dataset.name)
+    judged = judge_lines(own, dataset.fields, by_header, optional=dataset.identifiers)
+    if by_header and (refused := judged.where("missing_column IS NOT NULL").first()):
+        raise ValueError(f"{refused.file_id} has no column {refused.missing_column}.")
+    judged.where("problem IS NOT NULL").select(
+        F.lit(dataset.name).alias("dataset"), "file_id", "line_no", "line_text", "problem"
+    ).write.parquet(quarantine)
+    numbered, key = (with_record_ids(judged), ["record_id"]) if keyed else (judged, [])
+    return numbered.where("record IS NOT NULL AND problem IS NULL").select(*key, "record.*")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from tests.compare import assert_same_table, run_sql, running
 STATEMENTS = {
     preparation.prepare_and_split_files: preparation_sql.UPLOAD_SPLIT_SIZES,
     preparation.load_application_files: preparation_sql.UPLOADED_APPLICATIONS,
+    preparation.quarantine_report: preparation_sql.QUARANTINED_LINE_COUNTS,
     preparation.infer_csv_schema: preparation_sql.UPLOAD_COLUMN_TYPES,
     preparation.prepare_applications: preparation_sql.ENCODED_APPLICATIONS,
     preparation.export_applications_csv: preparation_sql.EXPORTED_APPLICATIONS,

@@ -6,9 +6,11 @@ from unittest.mock import Mock
 import pytest
 
 from evenhand.cluster import materialize, scratch_folder, shared_folder
-from evenhand.datasets import APPLICATIONS, CANDIDATES
+from evenhand.datasets import APPLICATIONS, CANDIDATES, Field
 from evenhand.operators.columns import drop_columns
 from evenhand.operators.prepare import prepare
+from evenhand.plans.loading import load_csv_folder
+from evenhand.plans.preparation import FileSource
 from evenhand.sources import files, uploads
 from evenhand.sources.csv_files import read_csv, read_report, write_report
 from evenhand.sources.tables import read_table
@@ -40,6 +42,58 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     assert_rows(loaded, [(1.0, "2", None), (2.5, "n/a", None)])
 
 
+def test_large_whole_numbers_keep_every_digit(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(f"id,huge\n{2**60},1\n+{2**60 + 1},{2**64}\nNA,2\n")
+    loaded = read_csv(spark, str(tmp_path / "in.csv"))
+    assert loaded.dtypes == [("id", "bigint"), ("huge", "double")]
+    assert [row.id for row in loaded.collect()] == [2**60, 2**60 + 1, None]
+
+
+@pytest.mark.parametrize(("last", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_file_is_read_by_many_tasks_unless_values_span_lines(
+    spark, tmp_path, configure, last, is_split
+):
+    (tmp_path / "in.csv").write_text("text\n" + '"a,b"\n' * 3000 + f'"{last}"\n')
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    loaded = read_csv(spark, str(tmp_path / "in.csv"))
+    assert_rows(loaded.groupBy("text").count(), [("a,b", 3000), (last, 1)])
+    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_files_are_matched_by_header_and_refused_whole(spark, tmp_path):
+    # Made-up files, some broken on purpose.
+    texts = {
+        "plain": "A,B\n1,x\n\n2\n",
+        "turned": '\ufeff"B", Note ,A\ny,"n,b",3\n',
+        "lacking": "A,b\n4,z\n",
+        "only_header": "B,A\n",
+        "empty": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(text, encoding="utf-8")
+    fields = [Field("a", "A", "bigint"), Field("b", "B", "string")]
+    loaded = load_csv_folder(spark, f"{tmp_path}/in", fields, f"{tmp_path}/out")
+    assert_rows(loaded.table("records"), [(1, "x"), (3, "y")])
+    assert_rows(
+        loaded.table("quarantine").select("record.a", "problem", "missing_column"),
+        [(2, "too_few_fields", None), (4, "missing_column", "B")],
+    )
+
+
+def test_a_study_follows_headers_and_stops_at_a_missing_column(spark, tmp_path):
+    def store(name, fields):
+        values = [str(CANDIDATES.fields.index(field)) for field in fields]
+        (tmp_path / name).write_text(f"{','.join(f.header for f in fields)}\n{','.join(values)}")
+        source = FileSource(spark, {CANDIDATES.name: str(tmp_path / name)})
+        source.store(CANDIDATES, f"{tmp_path}/{name}-out")
+        return spark.read.parquet(f"{tmp_path}/{name}-out/full").first()
+
+    assert store("reversed.csv", CANDIDATES.fields[::-1])[2:] == tuple(range(11))
+    with pytest.raises(ValueError, match="short.csv has no column Age"):
+        store("short.csv", CANDIDATES.fields[1:])
+
+
 def test_lines_of_a_file_are_numbered_across_its_blocks(spark, tmp_path):
     for name, n_lines in (("big", 3000), ("small", 2)):
         text = "".join(f"{name} {number}\r\n" for number in range(1, n_lines + 1))
@@ -62,7 +116,7 @@ def test_malformed_lines_are_quarantined_and_the_rest_keyed(spark, table, tmp_pa
     records = uploads.load_records(lines, CANDIDATES, f"{tmp_path}/quarantine")
     assert_rows(records.select("record_id", "age"), [(1, 1), (4, 1), (7, 1)])
     problems = spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "problem")
-    assert_rows(problems, [(3, "wrong_field_count"), (8, "unclosed_quote")])
+    assert_rows(problems, [(3, "too_few_fields"), (8, "unclosed_quote")])
 
 
 def test_absent_columns_are_named(spark, data_dir):
