@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from evenhand.cluster import session_builder
-from evenhand.datasets import DATASETS
+from evenhand.datasets import DATASETS, Dataset
 from evenhand.defaults import LOGIT_MODELS, MITIGATED_MODELS, TREES
 from evenhand.models.base import Model
-from evenhand.models.learners import model_suite
+from evenhand.models.learners import Boosting, Forest, model_suite
 from evenhand.models.store import ServingLocation
 from evenhand.plans import release
 from evenhand.plans.fairness import fairness_records
+from evenhand.plans.loading import load_csv_folder
 from evenhand.plans.preparation import FileSource, Source, TableSource, UploadSource
 from evenhand.plans.serving import score_request_table
 from evenhand.plans.stage import latest_output
@@ -50,9 +51,31 @@ def _served(spark: SparkSession, path: str) -> dict[str, Model]:
     return {route: entry.model for route, entry in published.items()}
 
 
+def _datasets(options: argparse.Namespace) -> list[Dataset]:
+    chosen = {dataset.table: dataset for dataset in DATASETS}
+    for table, column, privileged in options.protect:
+        if table not in chosen:
+            raise ValueError(f"--protect takes one of {list(chosen)}, not {table}.")
+        chosen[table] = chosen[table].protecting(column, privileged)
+    return list(chosen.values())
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    [dataset] = [dataset for dataset in DATASETS if dataset.table == options.table]
+    loaded = load_csv_folder(spark, options.csv, dataset.fields, options.output)
+    loaded.table("quarantine").groupBy("problem", "missing_column").count().show(truncate=False)
+    print(loaded.path)
+
+
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
-    learners = model_suite(trees=options.trees)
-    study = Study(spark, _source(spark, options), options.output, learners=learners)
+    learners = model_suite(
+        trees=options.trees,
+        forest_depth=options.forest_depth,
+        forest_leaf_size=options.forest_leaf_size,
+        boosting_leaf_size=options.boosting_leaf_size,
+    )
+    source, datasets = _source(spark, options), _datasets(options)
+    study = Study(spark, source, options.output, datasets, learners, bool(options.tables))
     if options.stage is None:
         study.prepare(rerun=options.rerun)
         study.run().sort("dataset", "model").show(truncate=False)
@@ -123,6 +146,23 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--stage", choices=STAGES)
     study.add_argument("--rerun", action="store_true", help="redo finished work")
     study.add_argument("--trees", type=int, default=TREES)
+    study.add_argument("--forest-depth", type=int, default=Forest.depth, help="at most 30")
+    study.add_argument("--forest-leaf-size", type=int, default=Forest.min_leaf_size)
+    study.add_argument("--boosting-leaf-size", type=int, default=Boosting.min_leaf_size)
+    study.add_argument(
+        "--protect",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN", "PRIVILEGED"),
+        help="compare other groups than the genders, as in: candidates age 'age < 40'",
+    )
+
+    load = commands.add_parser("load", help="load a folder of CSV files by their headers")
+    load.set_defaults(run=_load)
+    load.add_argument("table", choices=[dataset.table for dataset in DATASETS])
+    load.add_argument("--csv", required=True, help="folder of CSV files")
+    load.add_argument("--output", required=True, help="folder for the records and the quarantine")
 
     stored = commands.add_parser("release", help="run a job on the stored models")
     stored.set_defaults(run=_release)
@@ -151,5 +191,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(str(refusal)) from refusal

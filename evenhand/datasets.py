@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
+PROTECTED_GROUP = "protected_group"
+
 
 class Field(NamedTuple):
     """A column: its name in tables, its name in CSV headers and requests, and its type."""
@@ -19,8 +21,6 @@ class Field(NamedTuple):
 class Dataset:
     """The layout of a decision table and the role of each of its columns.
 
-    The field named ``gender`` is the protected attribute, whatever its header.
-
     Attributes:
         name: Tags the dataset's rows in reports, score logs and requests.
         table: Name of the Parquet table that holds the raw records.
@@ -30,6 +30,9 @@ class Dataset:
         binary: For each text column that is encoded as 0 or 1, the text that means 1.
         categories: The levels of each categorical predictor, or None to learn them from the data.
         focus: The predictor whose distribution and effect the reports show.
+        protected: The predictor whose groups are compared.
+        privileged: A SQL condition on it that defines group 1, such as ``age < 40``. Without one,
+            its prepared values are the groups, and 1 is the privileged one.
     """
 
     name: str
@@ -40,6 +43,19 @@ class Dataset:
     binary: Mapping[str, str] = field(default_factory=dict)
     categories: Mapping[str, tuple[str, ...] | None] = field(default_factory=dict)
     focus: str = "interview_score"
+    protected: str = "gender"
+    privileged: str | None = None
+
+    def protecting(self, column: str, privileged: str | None = None) -> Dataset:
+        """The same table, to be studied for bias by another of its predictors."""
+        if column not in self.predictors:
+            raise ValueError(f"{self.name} has no predictor {column}.")
+        return replace(self, protected=column, privileged=privileged)
+
+    @property
+    def group(self) -> str:
+        """The column of the prepared records that holds the protected group."""
+        return PROTECTED_GROUP if self.privileged else self.protected
 
     @property
     def predictors(self) -> list[str]:
@@ -49,7 +65,13 @@ class Dataset:
     @property
     def measures(self) -> list[str]:
         """The numeric predictors other than the protected one."""
-        return [p for p in self.predictors if p not in self.categories and p != "gender"]
+        return [p for p in self.predictors if p not in self.categories and p != self.protected]
+
+
+def shared_group(datasets: Iterable[Dataset]) -> str:
+    """What to call the protected group in a report on several datasets."""
+    names = {dataset.group for dataset in datasets}
+    return names.pop() if len(names) == 1 else PROTECTED_GROUP
 
 
 # Column names, encodings and category levels of the two hiring datasets.

@@ -7,6 +7,7 @@ and takes one Newton step per group; a group of a single block is solved in its
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,13 +17,17 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize, ship_with_tasks, task_count
 from evenhand.functions.reshape import sum_arrays
+from evenhand.models.base import ConvergenceWarning
 from evenhand.operators.columns import stack
 from evenhand.operators.joins import attach_summary
 
 ship_with_tasks(__name__)
 
-_MAX_STEPS = 25
 _TOLERANCE = 1e-16
+_LOSS_ROUNDING = 1e-12
+
+# Where to evaluate next, the best point so far with its mean loss, and whether that is the end.
+_FIT = ["coefficients", "_best", "log_loss", "converged"]
 
 
 def _derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
@@ -36,52 +41,53 @@ def _derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.concatenate([[weight.sum(), loss], gradient, curvature.ravel()])
 
 
-def _newton_step(coefficients: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float, bool]:
-    """The next coefficients, the mean loss before the step, and whether the fit has converged."""
-    width = len(coefficients)
+def _newton_step(point: np.ndarray, best: np.ndarray, least: float, sums: np.ndarray) -> tuple:
+    """The next state of a fit, given the sums at ``point``. A step that overshot is halved."""
+    width = len(point)
     (weight, loss), gradient, curvature = np.split(sums, [2, 2 + width])
+    if loss / weight > least + _LOSS_ROUNDING:
+        return (point + best) / 2, best, least, False
     curvature = curvature.reshape(width, width)
     # Unit diagonal evens out the predictors' scales; least squares copes with collinear ones.
     scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
     step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, 1e-13)[0] / scale
-    return coefficients + step, loss / weight, bool(gradient @ step <= _TOLERANCE * weight)
+    return point + step, point, loss / weight, bool(gradient @ step <= _TOLERANCE * weight)
 
 
-def _solve(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        sums = _derivatives(block, coefficients)
-        coefficients, _loss, converged = _newton_step(coefficients, sums)
+def _solve(block: np.ndarray, point: np.ndarray, max_steps: int) -> np.ndarray:
+    best, least = point, np.inf
+    for _ in range(max_steps):
+        point, best, least, converged = _newton_step(point, best, least, _derivatives(block, point))
         if converged:
-            break
-    return coefficients
-
+            return point
+    return best
 
-def _sum_blocks(blocks: pd.Series, starts: pd.Series, alone: pd.Series) -> pd.DataFrame:
-    results = []
-    for values, coefficients, is_whole_group in zip(blocks, starts, alone):
-        block = values.reshape(-1, len(coefficients) + 2)
-        if is_whole_group:
-            coefficients = _solve(block, coefficients)
-        results.append((coefficients, _derivatives(block, coefficients)))
-    return pd.DataFrame(results, columns=["coefficients", "sums"])
 
+def _step_groups(fits: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame([_newton_step(*fit) for fit in fits.itertuples(index=False)], columns=_FIT)
 
-def _step_groups(coefficients: pd.Series, sums: pd.Series) -> pd.DataFrame:
-    steps = map(_newton_step, coefficients, sums)
-    return pd.DataFrame(steps, columns=["coefficients", "log_loss", "converged"])
 
+def _newton_pass(blocks: DataFrame, group: Sequence[str], max_steps: int) -> DataFrame:
+    @F.pandas_udf("coefficients array<double>, sums array<double>")
+    def sum_blocks(rows: pd.Series, starts: pd.Series, alone: pd.Series) -> pd.DataFrame:
+        results = []
+        for values, coefficients, is_whole_group in zip(rows, starts, alone):
+            block = values.reshape(-1, len(coefficients) + 2)
+            if is_whole_group:
+                coefficients = _solve(block, coefficients, max_steps)
+            results.append((coefficients, _derivatives(block, coefficients)))
+        return pd.DataFrame(results, columns=["coefficients", "sums"])
 
-def _newton_pass(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
-    sum_blocks = F.pandas_udf(_sum_blocks, "coefficients array<double>, sums array<double>")
     step_groups = F.pandas_udf(
-        _step_groups, "coefficients array<double>, log_loss double, converged boolean"
+        _step_groups,
+        "coefficients array<double>, _best array<double>, log_loss double, converged boolean",
     )
-    total = sum_arrays(F.col("_block_sums.sums"))
+    state = [F.first(name) for name in ("_summed.coefficients", "_best", "log_loss")]
     return (
-        blocks.select(*group, sum_blocks("_values", "coefficients", "_alone").alias("_block_sums"))
+        blocks.withColumn("_summed", sum_blocks("_values", "coefficients", "_alone"))
         .groupBy(*group)
-        .agg(F.first("_block_sums.coefficients").alias("coefficients"), total.alias("sums"))
-        .select(*group, step_groups("coefficients", "sums").alias("_fit"))
+        .agg(F.struct(*state, sum_arrays(F.col("_summed.sums"))).alias("_state"))
+        .select(*group, step_groups("_state").alias("_fit"))
         .select(*group, "_fit.*")
     )
 
@@ -95,10 +101,12 @@ def fit_logit_by_group(
     weight: str = "weight",
     key: str = "record_id",
     block_rows: int = 20_000,
+    max_steps: int = 50,
 ) -> DataFrame:
     """Per group: a struct of ``coefficients``, the ``log_loss`` and whether the fit ``converged``.
 
-    ``size`` is the column that holds the number of rows in each row's group.
+    ``size`` is the column that holds the number of rows in each row's group. Fits that are still
+    moving after ``max_steps`` passes are returned as they stand, with a ConvergenceWarning.
     """
     group = [*by, size]
     n_blocks = F.ceil(F.col(size) / block_rows)
@@ -110,15 +118,18 @@ def fit_logit_by_group(
         .agg(F.flatten(F.collect_list("_row")).alias("_values"))
         .withColumn("_alone", n_blocks == 1)
     )
-    active = blocks.withColumn("coefficients", F.array_repeat(F.lit(0.0), len(terms) + 1))
+    origin = F.array_repeat(F.lit(0.0), len(terms) + 1)
+    active = blocks.withColumns({"coefficients": origin, "_best": origin, "log_loss": F.lit(np.inf)})
     finished = []
-    for _ in range(_MAX_STEPS):
-        fits = materialize(_newton_pass(active, group))
+    for _ in range(max_steps):
+        fits = materialize(_newton_pass(active, group, max_steps))
         finished.append(fits.where("converged"))
         unfinished = fits.where("NOT converged")
         if unfinished.isEmpty():
             break
-        starts = unfinished.select(*group, "coefficients")
-        active = attach_summary(blocks.drop(size), starts, by, size, ["_block"])
+        active = attach_summary(blocks.drop(size), unfinished, by, size, ["_block"])
+    else:
+        warnings.warn(ConvergenceWarning(unfinished.count(), max_steps), stacklevel=2)
     named = [F.get("coefficients", i).alias(name) for i, name in enumerate(["intercept", *terms])]
-    return stack([*finished, unfinished]).withColumn("coefficients", F.struct(*named))
+    every_fit = stack([*finished, unfinished.withColumn("coefficients", F.col("_best"))])
+    return every_fit.withColumn("coefficients", F.struct(*named)).drop("_best")

@@ -55,13 +55,14 @@ class Kernel(ABC):
     def probability(self, merged: np.ndarray) -> np.ndarray:
         """The probability of each record, from the merged parts of all its predictors."""
 
-    def predict(self, records: pd.DataFrame) -> np.ndarray:
-        """The probability of each record as it is."""
-        probabilities = []
+    def _merged(self, records: pd.DataFrame) -> Iterator[np.ndarray]:
         for chunk in chunks([records], self.chunk_rows):
             parts = (self.part(name, column.to_numpy()) for name, column in chunk.items())
-            probabilities.append(self.probability(reduce(self.merge, parts)))
-        return np.concatenate(probabilities)
+            yield reduce(self.merge, parts)
+
+    def predict(self, records: pd.DataFrame) -> np.ndarray:
+        """The probability of each record as it is."""
+        return np.concatenate([self.probability(merged) for merged in self._merged(records)])
 
     def split(self, records: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each column of ``records``: its own part, and the merged parts of all the others."""
@@ -123,6 +124,7 @@ class LeafKernel(Kernel):
         self.chunk_rows = max(_CHUNK_BYTES * 8 // is_leaf.size, 256)
         # A word without any bit points just past its last leaf, at a zero.
         self._values = np.concatenate([np.pad(word, (0, bits + 1 - len(word))) for word in words])
+        self._is_leaf = np.pad(is_leaf, ((0, 0), (0, 1))).ravel()
         self._word_starts = np.arange(len(words)) * (bits + 1)
         self._all_leaves = self._pack(is_leaf.ravel())
         self._axes = []
@@ -151,3 +153,17 @@ class LeafKernel(Kernel):
             return _logistic(total)
         n_reached = np.count_nonzero(merged, axis=1)
         return total / np.where(n_reached, n_reached, np.nan)
+
+    def trace(self, records: pd.DataFrame, depths: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Each record's ``n_reached`` leaves, their greatest ``depth`` and its ``probability``."""
+        spaced = np.zeros(len(self._values), np.int32)
+        spaced[self._is_leaf] = depths
+        for merged in self._merged(records):
+            reached = spaced.take(np.bitwise_count(merged - 1) + self._word_starts)
+            yield pd.DataFrame(
+                {
+                    "n_reached": np.bitwise_count(merged).sum(axis=1, dtype=np.int32),
+                    "depth": reached.max(axis=1),
+                    "probability": self.probability(merged),
+                }
+            )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,17 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand import defaults
-from evenhand.cluster import concurrently, materialize, tasks_for
+from evenhand.cluster import concurrently, materialize
 from evenhand.functions.reshape import named
-from evenhand.functions.sql_text import identifier
-from evenhand.models.base import Model
-from evenhand.models.export import export_trees
+from evenhand.models.base import ConvergenceWarning, Model
+from evenhand.models.export import export_leaves, export_trees
 from evenhand.models.recipe import Levels, Recipe, Term, fit_recipe
 from evenhand.models.stored import LogisticModel, TreeModel
 from evenhand.operators.reweight import reweight
 
 # Learners make many passes, so a small table is not spread over more tasks than it can feed.
+# From a few tasks on, each further one takes a full share of rows.
 _ROWS_PER_TASK = 20_000
+_FEW_TASKS = 8
+_FULL_TASK_ROWS = 250_000
+# Trees see weights in steps of this size, whose sums are exact in whatever order tasks finish.
+_WEIGHT_STEP = 2.0**-16
 
 
 def feature_table(train: DataFrame, recipe: Recipe, group: str = "gender") -> DataFrame:
@@ -36,53 +41,64 @@ def feature_table(train: DataFrame, recipe: Recipe, group: str = "gender") -> Da
     return weighted.select("record_id", "outcome", "weight", *named(recipe.scaled()))
 
 
+def _task_count(size: int, rows_per_task: int) -> int:
+    return min(size // rows_per_task + 1, _FEW_TASKS + size // _FULL_TASK_ROWS)
+
+
 def _lay_out(table: DataFrame, tasks: int) -> DataFrame:
-    """Place and sort rows by their key. MLlib draws by position, and every run must draw alike."""
+    """Place and sort rows by their key.
+
+    MLlib draws by position, so the layout may depend on the data but never on the session.
+    """
     return materialize(table.repartition(tasks, "record_id").sortWithinPartitions("record_id"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A recipe and its feature table, computed once for all the learners that share them."""
+    """A recipe and the weighted records, computed once for all the learners that share them."""
 
     recipe: Recipe
-    features: DataFrame
+    records: DataFrame
     size: int
 
     @classmethod
     def build(
         cls, train: DataFrame, predictors: Sequence[str], levels: Levels, group: str = "gender"
     ) -> TrainingSet:
-        """Learn the scaling and the weights from complete training records, and apply them."""
+        """Learn the scaling and the weights from complete training records."""
         recipe, size = fit_recipe(train, predictors, levels), train.count()
-        tasks = tasks_for(train.sparkSession, size, _ROWS_PER_TASK)
-        return cls(recipe, _lay_out(feature_table(train, recipe, group), tasks), size)
+        records = reweight(train, group=group).select("record_id", "outcome", "weight", *predictors)
+        return cls(recipe, _lay_out(records, _task_count(size, _ROWS_PER_TASK)), size)
 
     def without(self, hidden: Collection[str]) -> TrainingSet:
         """The same records and weights, for models that must not see some of the predictors."""
         return replace(self, recipe=self.recipe.without(hidden))
 
-    def instances(self, weighted: bool, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
+    def instances(self, weighted: bool) -> DataFrame:
         """The records as MLlib's ``features``, ``label`` and ``weight``."""
-        table = self.features
-        tasks = tasks_for(table.sparkSession, self.size, rows_per_task)
-        if tasks != tasks_for(table.sparkSession, self.size, _ROWS_PER_TASK):
-            table = _lay_out(table, tasks)
-        terms = F.array(*[identifier(term.name) for term in self.recipe.kept_terms])
-        return table.select(
+        terms = F.array(*self.recipe.scaled().values())
+        return self.records.select(
             array_to_vector(terms.cast("array<double>")).alias("features"),
             F.col("outcome").cast("double").alias("label"),
             (F.col("weight") if weighted else F.lit(1.0)).alias("weight"),
         )
 
+    def for_trees(self, rows_per_task: int = _ROWS_PER_TASK) -> TrainingSet:
+        """The same without scaling, which trees ignore and whose last digits could move a cut."""
+        records, tasks = self.records, _task_count(self.size, rows_per_task)
+        if tasks != _task_count(self.size, _ROWS_PER_TASK):
+            records = _lay_out(records, tasks)
+        stepped = F.rint(F.col("weight") / _WEIGHT_STEP) * _WEIGHT_STEP
+        return TrainingSet(self.recipe.unscaled(), records.withColumn("weight", stepped), self.size)
+
     def log_loss(self, model: LogisticModel, weighted: bool) -> float:
         """The mean negative log-likelihood of these records under a model fitted to them."""
-        terms = [F.col(identifier(term.name)) for term in model.recipe.kept_terms]
+        terms = model.recipe.scaled().values()
         log_odds = sum((c * x for c, x in zip(model.coefficients, terms)), F.lit(model.intercept))
         against = F.when(F.col("outcome") == 1, -log_odds).otherwise(log_odds)
         loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
         weight = F.col("weight") if weighted else F.lit(1.0)
-        return self.features.agg(F.sum(weight * loss) / F.sum(weight)).first()[0]
+        return self.records.agg(F.sum(weight * loss) / F.sum(weight)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -91,12 +107,20 @@ class Logit:
 
     weighted: bool
     hidden: tuple[str, ...] = ()
+    max_steps: int = 50
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        """Find the maximum-likelihood coefficients by Newton steps of one pass each."""
+        """Find the maximum-likelihood coefficients by Newton steps of one pass each.
+
+        A fit that uses up ``max_steps``, as on separable records, gives a ConvergenceWarning.
+        """
         training = training.without(self.hidden)
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="weight")
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", maxIter=self.max_steps
+        )
         fitted = learner.fit(training.instances(self.weighted))
+        if fitted.summary.numIterations >= self.max_steps:
+            warnings.warn(ConvergenceWarning(1, self.max_steps), stacklevel=2)
         return LogisticModel(training.recipe, fitted.intercept, tuple(fitted.coefficients.tolist()))
 
 
@@ -120,11 +144,20 @@ class Forest:
             weightCol="weight",
             seed=self.seed,
         )
-        return learner.fit(training.instances(self.weighted, rows_per_task=2_000))
+        return learner.fit(training.for_trees(rows_per_task=2_000).instances(self.weighted))
 
     def fit(self, training: TrainingSet) -> TreeModel:
         """Grow all trees together, a level per pass."""
-        return export_trees(training.features.sparkSession, self._grow(training), training.recipe)
+        return export_trees(training.records.sparkSession, self._grow(training), training.recipe)
+
+    def fit_leaves(self, training: TrainingSet) -> DataFrame:
+        """Grow the forest into a table of ``tree_no``, ``leaf_no``, ``bounds``, ``leaf_value``."""
+        spark = training.records.sparkSession
+        if not training.recipe.kept_terms:
+            # MLlib wants a term, even one too constant to split on.
+            constant = replace(training.recipe.terms[0], center=0.0, spread=1.0)
+            training = replace(training, recipe=replace(training.recipe, terms=(constant,)))
+        return export_leaves(spark, self._grow(training), training.recipe)
 
     def impurity_importance(self, training: TrainingSet) -> dict[Term, float]:
         """Grow the forest, and give each term's share of the impurity that its splits remove."""
@@ -154,22 +187,26 @@ class Boosting:
             weightCol="weight",
             seed=self.seed,
         )
-        fitted = learner.fit(training.instances(self.weighted))
-        return export_trees(training.features.sparkSession, fitted, training.recipe)
+        fitted = learner.fit(training.for_trees().instances(self.weighted))
+        return export_trees(training.records.sparkSession, fitted, training.recipe)
 
 
 Learner = Logit | Forest | Boosting
 
 
 def model_suite(
-    names: Sequence[str] = defaults.ALL_MODELS, trees: int = defaults.TREES
+    names: Sequence[str] = defaults.ALL_MODELS,
+    trees: int = defaults.TREES,
+    forest_depth: int = Forest.depth,
+    forest_leaf_size: int = Forest.min_leaf_size,
+    boosting_leaf_size: int = Boosting.min_leaf_size,
 ) -> dict[str, Learner]:
     """The study's learners: an unweighted logistic baseline and three reweighted rivals."""
     suite = {
         defaults.BASELINE_LOGIT: Logit(weighted=False),
         defaults.MITIGATED_LOGIT: Logit(weighted=True),
-        defaults.MITIGATED_FOREST: Forest(weighted=True, trees=trees),
-        defaults.MITIGATED_BOOSTING: Boosting(weighted=True, trees=trees),
+        defaults.MITIGATED_FOREST: Forest(True, trees, forest_depth, forest_leaf_size),
+        defaults.MITIGATED_BOOSTING: Boosting(True, trees, min_leaf_size=boosting_leaf_size),
     }
     return {name: suite[name] for name in names}
 
@@ -181,6 +218,6 @@ def fit_models(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[s
     if not training.recipe.kept_terms:
         # With nothing to split on, every learner comes down to an intercept.
         learners = {name: Logit(learner.weighted) for name, learner in learners.items()}
-    spark = training.features.sparkSession
+    spark = training.records.sparkSession
     models = concurrently(spark, lambda learner: learner.fit(training), learners.values())
     return dict(zip(learners, models))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evenhand.functions import sql_text
@@ -87,6 +87,11 @@ class Recipe:
             terms=tuple(term for term in self.terms if term.feature not in hidden),
         )
 
+    def unscaled(self) -> Recipe:
+        """This recipe with its kept terms passed on as they are."""
+        plain = (replace(term, center=0.0, spread=1.0) for term in self.kept_terms)
+        return replace(self, terms=tuple(plain))
+
     def _is_known_sql(self, feature: str) -> str:
         if feature not in self.levels:
             return f"{sql_text.identifier(feature)} IS NOT NULL"
@@ -132,15 +137,24 @@ class Recipe:
         )
 
 
-def learn_levels(records: DataFrame, categories: Mapping[str, Sequence[str] | None]) -> Levels:
-    """Each category's declared levels or, where it has none, its sorted values in ``records``."""
+def learn_levels(
+    records: DataFrame,
+    categories: Mapping[str, Sequence[str] | None],
+    max_levels: int = MAX_LEVELS,
+) -> Levels:
+    """Each category's declared levels or, where it has none, its sorted values in ``records``.
+
+    A single category with more than ``max_levels`` values is a ValueError.
+    """
     levels = {name: list(declared or ()) for name, declared in categories.items()}
     undeclared = [name for name, declared in categories.items() if declared is None]
     if undeclared:
-        found = level_counts(records, undeclared).sort("number", "category").take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{undeclared} have over {MAX_LEVELS} levels, too many to encode.")
-        for row in found:
+        place = F.row_number().over(Window.partitionBy("column_name").orderBy("number", "category"))
+        found = level_counts(records, undeclared).withColumn("place", place)
+        firsts = found.where(F.col("place") <= max_levels + 1).collect()
+        for row in sorted(firsts, key=lambda row: row.place):
+            if row.place > max_levels:
+                raise ValueError(f"{row.column_name} has over {max_levels} levels, too many to encode.")
             levels[row.column_name].append(row.category)
     return {name: tuple(values) for name, values in levels.items()}
 

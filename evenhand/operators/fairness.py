@@ -22,6 +22,7 @@ from evenhand.defaults import (
 from evenhand.functions.confusion import Confusion
 from evenhand.functions.rates import Rate, adverse_impact, gap, impact_ratio
 from evenhand.functions.reshape import as_rows, named
+from evenhand.operators.joins import join_null_safe
 from evenhand.operators.quality import confusion_at, of_baseline, scorecard_of_tallies, tally_scores
 
 GAP_METRICS = ("demographic_parity", "equalized_odds")
@@ -268,6 +269,25 @@ def parity_loss(
     return ratios.groupBy(*by, "metric").agg(n_groups.alias("n_groups"), loss.alias("parity_loss"))
 
 
+def fairness_profile(
+    error_rates: DataFrame,
+    by: Sequence[str],
+    group: str = "gender",
+    privileged: object = PRIVILEGED_GROUP,
+) -> DataFrame:
+    """Per known group and measure: confusion counts, value, ratio, check and parity loss.
+
+    ``passed`` is null for the measures that :func:`fairness_check` does not check.
+    """
+    ratios = privileged_ratios(error_rates, by, group, privileged)
+    counted = join_null_safe(ratios, error_rates, [*by, group])
+    losses = parity_loss(error_rates, by, group, privileged)
+    passed = F.when(F.col("metric").isin(*CHECKED_MEASURES), F.col("passed")).alias("passed")
+    return join_null_safe(counted, losses, [*by, "metric"]).select(
+        *by, group, "metric", *Confusion._fields, "group_value", "ratio", passed, "parity_loss"
+    )
+
+
 def decision_flips(
     scored: DataFrame,
     by: Sequence[str],

@@ -27,15 +27,19 @@ def _prepared_value(dataset: Dataset, name: str) -> Column:
 def prepare(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """Encode a raw table: ``dataset``, the columns in ``keep``, the predictors and ``outcome``.
 
-    Identifiers are dropped unless kept, and no row is lost.
+    Identifiers are dropped unless kept, and no row is lost. A dataset whose privileged group is
+    given by a condition also gets ``protected_group``.
     """
     require_columns(raw, [*keep, *(field.name for field in dataset.fields)])
-    return raw.select(
+    prepared = raw.select(
         F.lit(dataset.name).alias("dataset"),
         *keep,
         *[_prepared_value(dataset, name).alias(name) for name in dataset.predictors],
         _prepared_value(dataset, dataset.decision).alias("outcome"),
     )
+    if dataset.privileged:
+        return prepared.withColumn(dataset.group, F.expr(dataset.privileged).cast("int"))
+    return prepared
 
 
 def is_labelled(label: str = "outcome") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.cluster import spread
-from evenhand.datasets import Dataset
+from evenhand.datasets import Dataset, shared_group
 from evenhand.models.base import Model, score_models
 from evenhand.models.recipe import Recipe
 from evenhand.models.stored import Box, Leaf, TreeModel
@@ -40,11 +40,14 @@ class ModelSet(NamedTuple):
 
     def scored(self) -> DataFrame:
         """A row per background record and model, as the quality and fairness operators take it."""
+        group = F.col(self.dataset.group).cast("int")
         return score_models(spread(self.background), self.models).select(
-            "dataset", "model", "record_id", F.col("gender").cast("int"), "outcome", "probability"
+            "dataset", "model", "record_id", group, "outcome", "probability"
         )
 
 
 def score_sets(model_sets: Iterable[ModelSet]) -> DataFrame:
-    """The scored backgrounds of several datasets as one table."""
-    return stack(model_set.scored() for model_set in model_sets)
+    """The scored backgrounds of several datasets as one table, with their groups in one column."""
+    model_sets = list(model_sets)
+    group = shared_group(model_set.dataset for model_set in model_sets)
+    return stack(s.scored().withColumnRenamed(s.dataset.group, group) for s in model_sets)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.cluster import concurrently
-from evenhand.datasets import DATASETS, Dataset
+from evenhand.datasets import DATASETS, Dataset, shared_group
 from evenhand.defaults import ALL_MODELS, MITIGATED_FOREST
 from evenhand.models.base import Model
 from evenhand.models.store import ServingLocation
@@ -46,7 +46,8 @@ def served_models(
 
 def evaluate_fairness(spark: SparkSession, model_sets: Sequence[ModelSet], output: str) -> Output:
     """Write the fairness reports of all datasets' models."""
-    return run_stage(spark, output, lambda folder: write_fairness(score_sets(model_sets), folder))
+    scored, group = score_sets(model_sets), shared_group(s.dataset for s in model_sets)
+    return run_stage(spark, output, lambda folder: write_fairness(scored, folder, group))
 
 
 def explain(spark: SparkSession, model_sets: Sequence[ModelSet], output: str) -> Output:

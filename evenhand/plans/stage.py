@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -48,15 +49,21 @@ def run_stage(
     build: Callable[[str], None],
     after: Output | None = None,
     rerun: bool = True,
+    settings: str | None = None,
 ) -> Output:
     """Have ``build`` fill a new folder, which then replaces earlier output at the location.
 
-    Unless ``rerun`` is set, finished output is reused if it was built from the output ``after``.
+    Unless ``rerun`` is set, finished output is reused if it was built from the output ``after``
+    and under the same ``settings``, which it keeps as ``settings.txt``.
     """
     versions = VersionedFolder(spark, location)
     origin = f"from{after.number}" if after else "source"
+    if settings:
+        origin += "-" + hashlib.sha256(settings.encode()).hexdigest()[:16]
     version = versions.latest()
     if rerun or version is None or version.label != origin:
         with versions.write(origin) as version:
             build(version.path)
+            if settings:
+                files.write_text(spark, f"{version.path}/settings.txt", settings)
     return Output(spark, version.number, version.path)

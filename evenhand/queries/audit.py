@@ -27,7 +27,7 @@ def audit_label_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every numeric column, outcome included, per dataset and gender."""
-    return per_dataset(spark, data_dir, audit.means_by_gender)
+    return per_dataset(spark, data_dir, audit.means_by_group)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,6 +140,13 @@ def evaluate_model_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report("metrics").join(reports.report("bias_reduction"), _MODEL, "left")
 
 
+def store_fairness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and read back every gender's counts, measures, ratios, checks and parity loss."""
+    model_sets = release.stored_model_sets(spark, data_dir, LOGIT_MODELS)
+    reports = release.evaluate_fairness(spark, model_sets, scratch_folder(spark, "fairness"))
+    return reports.report("profile")
+
+
 def fairness_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logged logistic models' fairness report, and deliver it as JSON records."""
     scored = logged_scores(spark, data_dir, models=LOGIT_MODELS)

@@ -7,22 +7,33 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evenhand.cluster import scratch_folder, small_table, spread
-from evenhand.datasets import APPLICATIONS, CANDIDATES, Dataset
-from evenhand.defaults import BASELINE_LOGIT, MITIGATED_LOGIT, TREES
+from evenhand.cluster import concurrently, scratch_folder, small_table, spread
+from evenhand.datasets import APPLICATIONS, CANDIDATES, DATASETS, Dataset
+from evenhand.defaults import BASELINE_LOGIT, LOGIT_MODELS, MITIGATED_LOGIT, TREES
 from evenhand.functions.encoding import encode_binary, predicted_class
 from evenhand.functions.reshape import as_rows
 from evenhand.models.base import Model, score_models
 from evenhand.models.grouped_logit import fit_logit_by_group
-from evenhand.models.learners import Boosting, Forest, Learner, Logit, TrainingSet, fit_models
+from evenhand.models.learners import (
+    Boosting,
+    Forest,
+    Learner,
+    Logit,
+    TrainingSet,
+    fit_models,
+    model_suite,
+)
 from evenhand.models.recipe import learn_levels
 from evenhand.models.store import load_model, save_models
 from evenhand.operators.columns import filter_cohort, stack, tagged
 from evenhand.operators.fairness import quality_and_fairness
 from evenhand.operators.joins import attach_summary
 from evenhand.operators.prepare import is_complete
-from evenhand.operators.reweight import cell_counts, weigh_cells
+from evenhand.operators.reweight import cell_counts, reweight, weigh_cells
 from evenhand.operators.sampling import stratified_split
+from evenhand.plans.forest_release import release_forests, score_with_release
+from evenhand.plans.preparation import TableSource
+from evenhand.plans.study import Study
 from evenhand.queries.inputs import per_dataset, stored, table_study, upload_study
 from evenhand.sources.tables import read_records
 
@@ -40,6 +51,46 @@ def run_full_study(spark: SparkSession, data_dir: str, trees: int = TREES) -> Da
     return upload_study(spark, data_dir, trees).run()
 
 
+def study_protected_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study applications for bias toward a master's degree, and candidates for bias toward youth.
+
+    Each complete record comes with its weight, both models' scores and its dataset's findings.
+    """
+    datasets = [
+        APPLICATIONS.protecting("education_level", "education_level = 'Masters'"),
+        CANDIDATES.protecting("age", "age < 40"),
+    ]
+    source, root = TableSource(spark, data_dir, complete_only=True), scratch_folder(spark, "study")
+    study = Study(spark, source, root, datasets, model_suite(LOGIT_MODELS))
+    study.prepare()
+    audit, fairness = concurrently(spark, lambda run: run(), [study.audit, study.evaluate_fairness])
+    kinds = {BASELINE_LOGIT: "baseline", MITIGATED_LOGIT: "mitigated"}
+    scores = {name: f"{kind}_probability" for name, kind in kinds.items()}
+
+    def scored(dataset: Dataset) -> DataFrame:
+        train, test = (study.split_records(dataset, side) for side in ("train", "test"))
+        records = stack([reweight(train, group=dataset.group), test])
+        records = records.withColumns(dict.fromkeys(scores.values(), F.lit(None).cast("double")))
+        for name, model in study.train().model_set(dataset).models.items():
+            records = model.score(records, scores[name])
+        return records.select(
+            "dataset", "record_id", dataset.group, "outcome", "split", "weight", *scores.values()
+        )
+
+    reports = [audit.report("disparate_impact"), *map(fairness.report, ("metrics", "bias_reduction"))]
+    parities = [
+        F.max(F.when(F.col("model") == name, F.col("demographic_parity"))).alias(f"{kind}_parity")
+        for name, kind in kinds.items()
+    ]
+    one_row_per_dataset = stack(reports).groupBy("dataset").agg(
+        F.max("disparate_impact").alias("label_impact"),
+        *parities,
+        F.max("bias_reduction_pct").alias("bias_reduction_pct"),
+    )
+    records = stack(concurrently(spark, scored, datasets))
+    return records.join(F.broadcast(one_row_per_dataset), "dataset", "left")
+
+
 def _train_on_all(dataset: Dataset, records: DataFrame) -> TrainingSet:
     complete = records.where(is_complete(dataset.predictors))
     levels = learn_levels(records, dataset.categories)
@@ -54,7 +105,7 @@ def _train_on_split(dataset: Dataset, records: DataFrame) -> tuple[TrainingSet,
 
 
 def _fit_and_reload(training: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, Model]:
-    spark = training.features.sparkSession
+    spark = training.records.sparkSession
     folder = scratch_folder(spark, "models")
     models = fit_models(training, learners)
     save_models(spark, models, folder)
@@ -120,6 +171,21 @@ def fit_mitigated_boosting(spark: SparkSession, data_dir: str, trees: int = TREE
     return _score_candidates(spark, data_dir, Boosting(weighted=True, trees=trees))
 
 
+def release_deep_forest(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Release each dataset's forest at full depth, and score both splits from its stored leaves."""
+
+    def split_up(dataset: Dataset) -> tuple[TrainingSet, DataFrame]:
+        return _train_on_split(dataset, read_records(spark, data_dir, dataset))
+
+    names = [dataset.name for dataset in DATASETS]
+    training_sets, splits = zip(*concurrently(spark, split_up, DATASETS))
+    location = scratch_folder(spark, "release")
+    release = release_forests(spark, dict(zip(names, training_sets)), location, trees)
+    columns = ["dataset", "record_id", "outcome", "split", "n_reached", "depth", "probability"]
+    scored = concurrently(spark, lambda job: score_with_release(release, *job), zip(names, splits))
+    return stack(records.select(*columns) for records in scored)
+
+
 def forest_impurity_importance(
     spark: SparkSession, data_dir: str, trees: int = TREES
 ) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import cached_property
+from itertools import groupby, islice
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from evenhand.cluster import concurrently
 from evenhand.datasets import Dataset
 from evenhand.defaults import ALL_MODELS, LOGIT_MODELS, MITIGATED_BOOSTING
 from evenhand.models.base import Model
@@ -16,16 +20,6 @@ from evenhand.models.stored import Leaf, LogisticModel, TreeModel
 from evenhand.operators.columns import filter_cohort
 from evenhand.sources.tables import read_table
 
-# Parameters become part of the query plan, so the tables' size is checked on reading.
-MAX_PARAMETERS = 100_000
-
-
-def _parameters(table: DataFrame, key: str) -> list[Row]:
-    rows = table.take(MAX_PARAMETERS + 1)
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError(f"The model table keyed by {key} has over {MAX_PARAMETERS} rows.")
-    return sorted(rows, key=lambda row: row[key])
-
 
 def _grouped(rows: Iterable[Row], column: str) -> dict[object, list[Row]]:
     groups = defaultdict(list)
@@ -45,26 +39,36 @@ def _logistic_model(rows: Sequence[Row], inputs: Recipe) -> LogisticModel:
     )
 
 
-def _tree_model(rows: Sequence[Row], inputs: Recipe, boosted: bool) -> TreeModel:
+def read_ensemble(leaves: DataFrame, inputs: Recipe, boosted: bool) -> tuple[TreeModel, np.ndarray]:
+    """One model's rows of a table of leaves as a model, with the number of bounds of each leaf.
+
+    The rows are the model's parameters, so their number does not depend on the records to score.
+    """
+    rows = leaves.select("tree_no", "leaf_id", "bounds", "leaf_value").toArrow()
+    rows = rows.sort_by([("tree_no", "ascending"), ("leaf_id", "ascending")])
+    paths = rows["bounds"].combine_chunks()
+    depths = paths.value_lengths().to_numpy()
+    bounds = zip(*[field.to_pylist() for field in paths.flatten().flatten()])
+    described = zip(rows["tree_no"].to_pylist(), rows["leaf_value"].to_pylist(), depths)
     trees = tuple(
-        tuple(Leaf.from_bounds(row.leaf_value, row.bounds) for row in tree)
-        for tree in _grouped(rows, "tree_no").values()
+        tuple(Leaf.from_bounds(value, list(islice(bounds, depth))) for _, value, depth in tree)
+        for _, tree in groupby(described, lambda leaf: leaf[0])
     )
-    return TreeModel(inputs, trees, boosted)
+    return TreeModel(inputs, trees, boosted), depths
 
 
 class StoredModels:
-    """The stored models with the given names, read once for all datasets."""
+    """The stored models with the given names. Each ensemble is read on its own, when asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_MODELS):
-        self._names = names
-        terms = _parameters(read_table(spark, data_dir, "model_terms"), "term_id")
-        leaves = []
-        if not set(names) <= set(LOGIT_MODELS):
-            wanted = filter_cohort(read_table(spark, data_dir, "model_leaves"), model=list(names))
-            leaves = _parameters(wanted, "leaf_id")
-        self._terms = _grouped(terms, "dataset")
-        self._leaves = _grouped(leaves, "dataset")
+        self._spark, self._data_dir, self._names = spark, data_dir, names
+        # A row per coefficient.
+        terms = read_table(spark, data_dir, "model_terms").collect()
+        self._terms = _grouped(sorted(terms, key=lambda row: row.term_id), "dataset")
+
+    @cached_property
+    def _leaves(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "model_leaves")
 
     def inputs(self, dataset: Dataset) -> Recipe:
         """The predictors and category levels that all of a dataset's stored models accept."""
@@ -79,11 +83,15 @@ class StoredModels:
         """A dataset's models by name. One that is not stored has no entry."""
         inputs = self.inputs(dataset)
         terms = _grouped(self._terms[dataset.name], "model")
-        leaves = _grouped(self._leaves[dataset.name], "model")
-        models: dict[str, Model] = {}
-        for name in self._names:
+
+        def load(name: str) -> Model | None:
             if name in terms:
-                models[name] = _logistic_model(terms[name], inputs)
-            elif name in leaves:
-                models[name] = _tree_model(leaves[name], inputs, name == MITIGATED_BOOSTING)
-        return models
+                return _logistic_model(terms[name], inputs)
+            if name in LOGIT_MODELS:
+                return None
+            leaves = filter_cohort(self._leaves, dataset=dataset.name, model=name)
+            ensemble, _ = read_ensemble(leaves, inputs, name == MITIGATED_BOOSTING)
+            return ensemble if ensemble.trees else None
+
+        loaded = zip(self._names, concurrently(self._spark, load, self._names))
+        return {name: model for name, model in loaded if model}

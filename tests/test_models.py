@@ -10,10 +10,12 @@ from evenhand.datasets import CANDIDATES, DATASETS
 from evenhand.models.recipe import MAX_LEVELS, Recipe, fit_recipe, learn_levels
 from evenhand.models.store import ServingLocation, load_model, save_model
 from evenhand.models.stored import Axis, Box, Leaf, TreeModel
+from evenhand.operators.roc import roc_curve
+from evenhand.plans.release import stored_model_sets
 from evenhand.queries import steps
 from evenhand.sources.model_tables import StoredModels
 from tests import brute_force
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table
 
 SCHEMA = "score double, fixed int, code int, town string"
 
@@ -56,6 +58,13 @@ def test_an_identifier_is_refused_as_a_category(spark):
         learn_levels(spark.range(MAX_LEVELS + 1), {"id": None})
 
 
+def test_the_limit_on_levels_holds_for_each_category_alone(spark):
+    records = spark.range(4).selectExpr("id % 3 AS a", "id % 3 AS b", "id AS c")
+    assert learn_levels(records, dict.fromkeys("ab"), 3) == dict.fromkeys("ab", ("0", "1", "2"))
+    with pytest.raises(ValueError, match="c has over 3 levels"):
+        learn_levels(records, dict.fromkeys("abc"), 3)
+
+
 def test_candidates_are_encoded_pruned_and_scaled(spark, odd_dir):
     records = brute_force.complete(odd_dir, CANDIDATES).set_index("record_id")
     terms = brute_force.design(records, CANDIDATES)
@@ -133,3 +142,34 @@ def test_a_stored_ensemble_of_full_size_is_scored(table):
     records = table("a double, b double, c double, d double", [*points, [None] * 4])
     scores = model.score(records).toPandas().probability
     np.testing.assert_allclose(scores, [*brute_force.logistic(log_odds), np.nan])
+
+
+def test_a_release_of_192_000_leaves_loads_and_scores(spark, data_dir, tmp_path):
+    # 300 trees that each cut one predictor into 640 steps, the first and last of them open.
+    spark.range(192_000).selectExpr(
+        "id AS leaf_id",
+        "'dataset2' AS dataset",
+        "'mitigated_rf' AS model",
+        "int(id % 300) AS tree_no",
+        "double(id DIV 300) AS step",
+        "array(named_struct('feature', 'distance_from_company', 'category', '', "
+        "'low', nullif(step, 0), 'high', nullif(step + 1, 640))) AS bounds",
+        "step / 640 AS leaf_value",
+    ).write.parquet(f"{tmp_path}/model_leaves.parquet")
+    for name in ("model_terms", "candidates"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    [model_set] = stored_model_sets(spark, str(tmp_path), ["mitigated_rf"], [CANDIDATES])
+    scored = model_set.models["mitigated_rf"].score(model_set.background).toPandas()
+    expected = np.floor(scored.distance_from_company).clip(0, 639) / 640
+    np.testing.assert_allclose(scored.probability, expected, atol=1e-12)
+
+
+def test_both_ways_to_score_trees_give_the_same_ties_and_curves(spark, odd_dir, monkeypatch):
+    def curves():
+        names = ["mitigated_rf", "mitigated_xgb"]
+        [model_set] = stored_model_sets(spark, odd_dir, names, [CANDIDATES])
+        return roc_curve(model_set.scored(), ["model"]).toArrow()
+
+    in_sql = curves()
+    monkeypatch.setattr("evenhand.models.stored._MAX_LEAVES_IN_SQL", 0)
+    assert_same_table(curves(), in_sql)

@@ -1,19 +1,25 @@
 """The study's stages together: storing, resuming, publishing and the command line."""
 
 import json
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from evenhand import cli
 from evenhand.datasets import CANDIDATES, DATASETS
 from evenhand.defaults import ALL_MODELS, LOGIT_MODELS, MITIGATED_MODELS
 from evenhand.models.learners import Logit, model_suite
+from evenhand.operators import fairness
 from evenhand.operators.fairness import FAIRNESS_METRICS
+from evenhand.operators.roc import roc_curve
+from evenhand.plans import audit
 from evenhand.plans.preparation import TableSource
 from evenhand.plans.study import Study
-from evenhand.queries import explanation, preparation_sql, serving, serving_sql, training
+from evenhand.queries import evaluation, explanation, preparation_sql, serving, serving_sql, training
 from tests import brute_force
 from tests.compare import assert_same_table, run_sql, running
 
@@ -23,23 +29,24 @@ class Outage(Logit):
         raise InterruptedError
 
 
-def test_a_stopped_study_resumes_and_a_rerun_replaces(spark, data_dir, tmp_path):
+def test_a_stopped_study_resumes_and_a_rerun_replaces(spark, data_dir, tmp_path, configure):
     def study(name, learners):
         source = TableSource(spark, data_dir)
         return Study(spark, source, f"{tmp_path}/{name}", [CANDIDATES], learners)
 
-    logits = model_suite(LOGIT_MODELS)
-    stopped = study("stopped", {**logits, "mitigated_logit": Outage(weighted=True)})
+    suite = model_suite(trees=3)
+    stopped = study("stopped", {**suite, "mitigated_logit": Outage(weighted=True)})
     with pytest.raises(InterruptedError):
         stopped.publish()
     finished_split = stopped.split()
     first_split = stopped.split_records(CANDIDATES).toArrow()
 
-    resumed = study("stopped", logits)
+    unbroken = study("unbroken", suite).train()
+    configure("spark.sql.shuffle.partitions", "7")
+    resumed = study("stopped", suite)
     fairness = resumed.evaluate_fairness()
     assert resumed.split() == finished_split
     assert resumed.evaluate_fairness() == fairness
-    unbroken = study("unbroken", logits).train()
     assert_same_table(resumed.train().metrics().toArrow(), unbroken.metrics().toArrow())
     assert unbroken.output.document("dataset2/roles.json")["predictors"] == CANDIDATES.predictors
 
@@ -48,6 +55,89 @@ def test_a_stopped_study_resumes_and_a_rerun_replaces(spark, data_dir, tmp_path)
     assert_same_table(resumed.split_records(CANDIDATES).toArrow(), first_split)
 
 
+def test_changed_settings_or_sources_rebuild_their_stages(spark, data_dir, tmp_path):
+    def study(learner=Logit(weighted=False), complete_only=False):
+        source, root = TableSource(spark, str(tmp_path)), f"{tmp_path}/study"
+        return Study(spark, source, root, [CANDIDATES], {"model": learner}, complete_only)
+
+    candidates = pq.read_table(f"{data_dir}/candidates.parquet")
+    pq.write_table(candidates, tmp_path / "candidates.parquet")
+    assert study().train().output.number == study().train().output.number == 1
+    assert study(Logit(weighted=True)).train().output.number == 2
+    assert (study(complete_only=True).split().number, study().prepare().number) == (2, 1)
+    pq.write_table(candidates.slice(0, 100), tmp_path / "candidates.parquet")
+    assert study().records(CANDIDATES).count() == 100
+
+
+def test_every_report_of_a_study_without_a_gender_column(spark, data_dir, tmp_path):
+    sexes = tuple(f._replace(name="sex") if f.name == "gender" else f for f in CANDIDATES.fields)
+    dataset = replace(CANDIDATES, fields=sexes, protected="sex")
+    renamed = pq.read_table(f"{data_dir}/candidates.parquet").rename_columns({"gender": "sex"})
+    pq.write_table(renamed, tmp_path / "candidates.parquet")
+    source, learners = TableSource(spark, str(tmp_path)), model_suite(LOGIT_MODELS)
+    study = Study(spark, source, f"{tmp_path}/study", [dataset], learners)
+    assert study.run().where("demographic_parity >= 0").count() == 2
+
+    records, scored = study.records(dataset), study.train().model_set(dataset).scored()
+    model = ["dataset", "model"]
+    rates = fairness.group_error_rates(scored, model, "sex")
+    for stage, name, expected in [
+        (study.audit, "selection_rates", audit.label_impact([(dataset, records)])),
+        (study.audit, "score_density", audit.focus_density([(dataset, records)])),
+        (study.audit, "dataset2/means_by_sex", audit.means_by_group(dataset, records)),
+        (study.audit, "dataset2/correlations", audit.correlations(dataset, records)),
+        (study.evaluate_fairness, "ratio_checks", fairness.fairness_check(rates, model, "sex")),
+        (study.evaluate_fairness, "profile", fairness.fairness_profile(rates, model, "sex")),
+        (study.explain, "roc", roc_curve(scored, ["model"])),
+        (study.explain, "roc_by_sex", roc_curve(scored, ["model", "sex"])),
+    ]:
+        stored = stage().report(f"dataset2/{name}" if stage == study.explain else name).toArrow()
+        assert stored.num_rows
+        assert_same_table(stored, expected.toArrow())
+
+
+@running(training.study_protected_column)
+def test_study_of_other_protected_groups_matches_exact_fits(result, odd_dir):
+    report = result.to_pandas()
+    for dataset, condition in zip(DATASETS, ["education_level == 'Masters'", "age < 40"]):
+        records = brute_force.complete(odd_dir, dataset).set_index("record_id")
+        rows = report[report.dataset == dataset.name].set_index("record_id").sort_index()
+        assert rows.protected_group.astype(bool).equals(records.eval(condition))
+        rates = rows.groupby("protected_group").outcome.mean()
+        np.testing.assert_allclose(rows.label_impact, rates.min() / rates.max())
+
+        train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+        np.testing.assert_allclose(train.weight, brute_force.cell_weights(train, "protected_group"))
+        assert test.weight.isna().all()
+        terms = brute_force.design(records, dataset)
+        for kind, weights in (("baseline", 1.0), ("mitigated", train.weight.to_numpy())):
+            exact = brute_force.fit_logit(terms.loc[train.index], train.outcome, weights)
+            scores = rows[f"{kind}_probability"]
+            np.testing.assert_allclose(scores, brute_force.predict_logit(terms, exact), atol=1e-6)
+            selected = (scores[test.index] >= 0.5).groupby(test.protected_group).mean()
+            np.testing.assert_allclose(rows[f"{kind}_parity"], np.ptp(selected))
+        reduction = 100 * (1 - rows.mitigated_parity / rows.baseline_parity)
+        np.testing.assert_allclose(rows.bias_reduction_pct, reduction)
+
+
+@running(evaluation.store_fairness_profile)
+def test_stored_fairness_profile_matches_plain_counts(result, odd_dir):
+    report = result.to_pandas().set_index(["dataset", "model", "metric", "gender"]).sort_index()
+    for dataset, model in product(DATASETS, LOGIT_MODELS):
+        release, rows = brute_force.Release(odd_dir, dataset), report.loc[dataset.name, model]
+        records = release.background
+        selected = pd.Series(release.predict(model, records) >= 0.5, records.index)
+        hits = (selected & (records.outcome == 1)).groupby(records.gender).sum()
+        rates = selected.groupby(records.gender).mean()
+        ratios, own = rates / rates[1], rows.loc["positive_rate"]
+        assert len(rows) == 12 * len(rates)
+        np.testing.assert_allclose(own[["tp", "group_value", "ratio"]].T, [hits, rates, ratios])
+        assert list(own.passed) == list(ratios.between(0.8, 1.25))
+        loss = np.abs(np.log(ratios)).sum() if ratios.all() else np.nan
+        np.testing.assert_allclose(own.parity_loss, loss)
+        assert rows.loc["f1"].passed.isna().all()
+
+
 @running(training.train_model_suite)
 def test_suite_metrics_are_consistent_and_good(result, odd_dir):
     metrics = result.to_pandas()
@@ -63,7 +153,7 @@ def test_suite_metrics_are_consistent_and_good(result, odd_dir):
 
 
 @running(training.run_full_study)
-def test_full_study_compares_and_publishes(result, odd_dir):
+def test_full_study_compares_and_publishes(result, odd_dir, tmp_path):
     comparison = result.to_pandas()
     for dataset in DATASETS:
         rows = comparison[comparison.dataset == dataset.name].set_index("model").sort_index()
@@ -75,6 +165,16 @@ def test_full_study_compares_and_publishes(result, odd_dir):
         assert list(rows.index[rows.published]) == [rows.auc[list(MITIGATED_MODELS)].idxmax()]
         assert rows.auc.min() > 0.6
 
+        pq.write_table(
+            loaded.append_column("record_id", [np.arange(loaded.num_rows)]),
+            tmp_path / f"{dataset.table}.parquet",
+        )
+        n_test = 0.3 * len(brute_force.complete(tmp_path, dataset))
+        assert rows.auc.min() > brute_force.auc_floor(tmp_path, dataset, n_test)
+        decided = brute_force.prepared(tmp_path, dataset).dropna(subset="outcome")
+        rates = (decided.outcome == 1).groupby(decided.gender, dropna=False).mean()
+        np.testing.assert_allclose(rows.label_impact, rates.min() / rates.max())
+
 
 @running(serving.serve_trained_model)
 def test_trained_models_answer_requests_like_a_logistic_fit(result, odd_dir):
@@ -133,6 +233,11 @@ def test_command_line_from_csv_files_to_responses(spark, data_dir, tmp_path, cap
     expected = expected[expected.dataset == "dataset2"]
     assert sorted(sizes.toPandas()["count"]) == sorted(expected.n_records)
 
+    by_age = ["--protect", "candidates", "age", "age < 40", "--stage", "split"]
+    [split] = run("study", "--tables", data_dir, "--output", tmp_path / "study", *by_age)
+    stored = spark.read.parquet(f"{split}/dataset2").where("protected_group = int(age < 40)")
+    assert stored.count() == len(brute_force.complete(data_dir, CANDIDATES))
+
     with pytest.raises(SystemExit, match="Nothing finished"):
         run("report", tmp_path / "fairness")
     run("release", "evaluate_fairness", "--tables", data_dir, "--output", tmp_path / "fairness")

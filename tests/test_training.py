@@ -8,17 +8,21 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from evenhand.datasets import APPLICATIONS, CANDIDATES, DATASETS
-from evenhand.models.base import score_models
+from evenhand.explain.breakdown import break_down
+from evenhand.explain.forest_breakdown import break_down_cases
+from evenhand.models.base import ConvergenceWarning, score_models
 from evenhand.models.export import export_trees
 from evenhand.models.grouped_logit import fit_logit_by_group
-from evenhand.models.learners import Boosting, Forest, TrainingSet, fit_models, model_suite
+from evenhand.models.learners import Boosting, Forest, Logit, TrainingSet, fit_models, model_suite
 from evenhand.models.recipe import learn_levels
 from evenhand.models.store import load_model, save_model
 from evenhand.operators.prepare import is_complete
+from evenhand.plans.forest_release import release_forests, score_with_release
+from evenhand.plans.stage import latest_output
 from evenhand.queries import training
 from evenhand.sources.tables import read_records
 from tests import brute_force
-from tests.compare import rows_of, running
+from tests.compare import assert_same_table, rows_of, running
 
 
 def weights_of(records, weighted):
@@ -196,9 +200,97 @@ def test_exported_trees_score_as_mllib_does(spark, data_dir, learner, settings):
     records = read_records(spark, data_dir, CANDIDATES).where(is_complete(CANDIDATES.predictors))
     levels = learn_levels(records, CANDIDATES.categories)
     shared = TrainingSet.build(records, CANDIDATES.predictors, levels)
-    instances = shared.instances(weighted=True)
+    instances = shared.for_trees().instances(weighted=True)
     fitted = learner(weightCol="weight", **settings).fit(instances)
 
     exported = export_trees(spark, fitted, shared.recipe).score(records).toPandas()
     expected = [row.probability[1] for row in fitted.transform(instances).collect()]
     np.testing.assert_allclose(exported.sort_values("record_id").probability, expected, atol=1e-12)
+
+
+def test_fits_that_run_out_of_steps_say_so(spark):
+    rows = spark.range(400).selectExpr(
+        "id AS record_id", "id % 2 AS gender", "int(id % 7 < 2 + 3 * gender) AS outcome"
+    )
+    with pytest.warns(ConvergenceWarning):
+        Logit(weighted=False, max_steps=1).fit(TrainingSet.build(rows, ["gender"], {}))
+    rows = rows.selectExpr("*", "'all' AS name", "400 AS n_records", "1D AS weight")
+    with pytest.warns(ConvergenceWarning):
+        fits = fit_logit_by_group(rows, ["name"], ["gender"], block_rows=100, max_steps=1)
+    assert not fits.first().converged
+
+
+def test_steps_that_overshoot_are_halved(table):
+    # Plain Newton steps diverge on these weighted rows.
+    rows = [(0.0, 0, 50.0), (0.0, 1, 1.0), (0.001, 0, 50.0), (100.0, 0, 1.0)]
+    rows += [(-1.0, 0, 5.0), (-1.0, 1, 10.0)]
+    rows = table("x double, outcome int, weight double", rows)
+    [fit] = fit_logit_by_group(rows.selectExpr("*", "6 AS n_records"), [], ["x"], key="x").collect()
+    assert fit.converged
+    assert tuple(fit.coefficients) == pytest.approx((-4.603, -5.296), abs=0.001)
+
+
+def assert_good_and_calibrated(scored, data_dir, dataset):
+    records = brute_force.complete(data_dir, dataset).drop(columns="outcome")
+    scored = scored.merge(records, on="record_id", how="outer", validate="one_to_one")
+    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+    floor = brute_force.auc_floor(data_dir, dataset, len(test))
+    assert len(train) + len(test) == len(records) and len(train) >= 5000
+    assert brute_force.auc(test.outcome, test.probability) > floor
+    residuals = train.probability - train.outcome
+    assert abs(np.average(residuals, weights=brute_force.cell_weights(train))) < 0.1
+
+
+def test_a_full_size_forest_is_good_whatever_the_number_of_tasks(spark, larger_dir, configure):
+    runs = []
+    for partitions in ("1", "13"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        runs.append(training.fit_mitigated_forest(spark, larger_dir).toArrow().sort_by("record_id"))
+    assert runs[0].equals(runs[1])
+    assert_good_and_calibrated(runs[0].to_pandas(), larger_dir, CANDIDATES)
+
+
+def test_boosting_is_good_on_thousands_of_records(spark, larger_dir, trees):
+    scored = training.fit_mitigated_boosting(spark, larger_dir, trees).toPandas()
+    assert_good_and_calibrated(scored, larger_dir, CANDIDATES)
+
+
+def test_deep_forests_are_good_on_thousands_of_records(spark, larger_dir, trees):
+    report = training.release_deep_forest(spark, larger_dir, trees).toPandas()
+    for dataset in DATASETS:
+        scored = report[report.dataset == dataset.name]
+        assert set(scored.n_reached) == {trees}
+        assert scored.depth.max() > 12
+        assert_good_and_calibrated(scored, larger_dir, dataset)
+
+
+@pytest.fixture(scope="module")
+def candidates(spark, data_dir):
+    records = read_records(spark, data_dir, CANDIDATES).where(is_complete(CANDIDATES.predictors))
+    levels = learn_levels(records, CANDIDATES.categories)
+    return records, TrainingSet.build(records, CANDIDATES.predictors, levels)
+
+
+def test_a_release_scores_as_its_forest_and_replaces_the_last(spark, candidates, tmp_path):
+    records, shared = candidates
+    nothing = TrainingSet.build(records.where("false"), CANDIDATES.predictors, shared.recipe.levels)
+    empty = release_forests(spark, {"dataset2": nothing}, str(tmp_path))
+    assert score_with_release(empty, "dataset2", records).first().probability is None
+
+    release_forests(spark, {"dataset2": shared}, str(tmp_path), trees=5)
+    released = score_with_release(latest_output(spark, str(tmp_path)), "dataset2", records)
+    fitted = Forest(weighted=True, trees=5, depth=30).fit(shared).score(records)
+    assert_same_table(released.drop("n_reached", "depth").toArrow(), fitted.toArrow())
+
+
+def test_a_full_size_forest_explains_any_case_as_rescoring_does(candidates):
+    records, shared = candidates
+    forest = Forest(weighted=True, min_leaf_size=1).fit(shared)
+    background = shared.recipe.conform(records)
+    case = background.orderBy("record_id").limit(1)
+    columns = ["position", "variable", "cumulative"]
+    assert len(forest.leaves) > 16_000
+    assert_same_table(
+        break_down_cases(case, background, forest).select(*columns).toArrow(),
+        break_down(background, forest, cases=case).select(*columns).toArrow(),
+    )
