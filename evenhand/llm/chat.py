@@ -128,7 +128,8 @@ def _in_parts(turns: DataFrame, rules: TurnRules, part_turns: int) -> DataFrame:
     ranked = materialize(ranked)
     schema = "part long, paths array<struct<entry: string, leave: string, cost: long>>"
     tables = _map_groups(ranked.drop("text"), ["conv", "part"], ["place"], summarize, schema)
-    states = _map_groups(tables, ["conv"], ["part"], stitch, "part long, entry string, leave string")
+    schema = "part long, entry string, leave string"
+    states = _map_groups(tables, ["conv"], ["part"], stitch, schema)
     return ranked.join(states, ["conv", "part"])
 
 

@@ -181,14 +181,17 @@ def near_duplicate_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be from -1 to 1")
     values = named(vector).cast("array<double>")
-    usable = F.forall(values, lambda x: F.abs(x) < float("inf")) & F.exists(values, lambda x: x != 0)
+    finite = F.forall(values, lambda x: F.abs(x) < np.inf)
+    usable = finite & F.exists(values, lambda x: x != 0)
     rows = embeddings.select(named(key).cast("long").alias("vec"), F.when(usable, named(vector)))
     rows = rows.toDF("vec", "vector").where("vec IS NOT NULL").distinct()
     fingerprint = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in "ab"])
     rows = materialize(rows.withColumn("fingerprint", fingerprint))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(
-            F.min("vec").alias("vec"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+            F.min("vec").alias("vec"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
         )
     )
 

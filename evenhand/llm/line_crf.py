@@ -59,7 +59,8 @@ class LineCrf:
             return value + pull * away @ away / 2, slope + pull * away
 
         best = minimize(loss, prior)
-        return LineCrf(tuple(best[:-4].tolist()), tuple(map(tuple, best[-4:].reshape(2, 2).tolist())))
+        *weights, stay_out, enter, leave, stay_in = best.tolist()
+        return LineCrf(tuple(weights), ((stay_out, enter), (leave, stay_in)))
 
 
 def chain_loss(

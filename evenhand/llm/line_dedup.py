@@ -15,7 +15,7 @@ _ADDED = ("n_lines", "n_dropped_lines")
 
 
 def host_of(url: Column | str) -> Column:
-    """A URL's host in lower case, without user, port, ``www.`` or final dot; null if it has none."""
+    """A URL's host in lower case, without user, port, ``www.`` or final dot; else null."""
     host = F.lower(F.regexp_extract(url, _HOST, 1))
     return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
 

@@ -68,7 +68,7 @@ def cycle_weights(docs: DataFrame, pattern: Sequence[float], source: str = "sour
 
 
 def _fair_level(sources: DataFrame, budget: float) -> float:
-    """The tokens per unit of weight at which the sources, none above its supply, fill the budget."""
+    """The tokens per unit of weight that fill the budget, with no source above its supply."""
     level = 0.0
     while True:
         dry = F.col("supply") <= F.col("weight") * level
@@ -119,7 +119,9 @@ def mix_sources(
         .agg(F.max("facts").alias("facts"))
         .select("doc", "facts.*")
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     stated = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source").max("weight")
     weight = F.coalesce(F.col("max(weight)").cast("double"), F.lit(0.0))
     supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
@@ -131,7 +133,8 @@ def mix_sources(
     if budget is None:
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     target = F.least(F.col("supply"), F.col("weight") * _fair_level(sources, budget))
-    documents = attach_summary(sized, sources.withColumn("target", target), ["source"], "n", ["doc"])
+    sources = sources.withColumn("target", target)
+    documents = attach_summary(sized, sources, ["source"], "n", ["doc"])
 
     queues = (
         documents.where("size > 0 AND weight > 0")

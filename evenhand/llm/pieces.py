@@ -84,7 +84,8 @@ class _Codec:
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         ids = sequences.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.kinds.index(UNKNOWN))
+        in_model = (ids >= 0) & (ids < len(self._surfaces))
+        ids = np.where(in_model, ids, self._model.kinds.index(UNKNOWN))
         content, ends = unpack(self._surfaces.take(ids), np.uint8)
         offsets = ends[offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())]
         prefix = SPACE if self._model.adds_prefix else ""

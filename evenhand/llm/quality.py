@@ -158,7 +158,8 @@ def fit_line_labeller(
     """
     sample = labelled_texts(docs, labels, key, text, label, documents_per_class, seed)
     schema = "lines array<struct<hash long, repeats boolean, x array<double>>>"
-    measured = materialize(map_column(sample, "text", _training_lines, schema, ["label"]).distinct())
+    measured = map_column(sample, "text", _training_lines, schema, ["label"])
+    measured = materialize(measured.distinct())
     lines = measured.select(
         "label", F.xxhash64("label", "lines").alias("doc"), F.posexplode("lines")
     ).select("label", "doc", "pos", "col.*")

@@ -95,7 +95,8 @@ def find_candidates(
 
 def _any_word(dictionary: Sequence[str]) -> str:
     """A pattern for the longest word at a place. Branching on the first letter keeps it quick."""
-    ordered = sorted({word.lower() for word in dictionary if word}, key=lambda w: (w[0], -len(w), w))
+    lowered = {word.lower() for word in dictionary if word}
+    ordered = sorted(lowered, key=lambda word: (word[0], -len(word), word))
     branches = [
         f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in words)})"
         for initial, words in groupby(ordered, lambda word: word[0])
@@ -174,7 +175,8 @@ def _tree_expressions(
         node = nodes[tree, node_id]
         if node.leftChild < 0:
             return number(1 - node.impurityStats[0] / (sum(node.impurityStats) or 1))
-        cut = f"{names[node.split.featureIndex]} <= {number(node.split.leftCategoriesOrThreshold[0])}"
+        [threshold] = node.split.leftCategoriesOrThreshold
+        cut = f"{names[node.split.featureIndex]} <= {number(threshold)}"
         return f"if({cut}, {expression(tree, node.leftChild)}, {expression(tree, node.rightChild)})"
 
     return tuple(expression(tree, 0) for tree in range(forest.getNumTrees))
@@ -201,7 +203,8 @@ def fit_secret_forest(
     if sample.isEmpty():
         return SecretForest((number(1),), CODE_WORDS)
 
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit("[a-z]{3,}"), 0)
+    nearby = F.lower(F.concat_ws(" ", "before", "after"))
+    words = F.regexp_extract_all(nearby, F.lit("[a-z]{3,}"), 0)
     counts = sample.select(F.explode(words).alias("word")).groupBy("word").count()
     frequent = counts.orderBy(F.desc("count"), "word").take(learned_words)
     dictionary = tuple(sorted({*CODE_WORDS, *(row.word for row in frequent)}))
@@ -209,9 +212,11 @@ def fit_secret_forest(
     features = candidate_features(dictionary)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(sample.withColumns(features)).select("features", "label")
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed
+    )
     forest = learner.fit(materialize(examples))
-    return SecretForest(_tree_expressions(findings.sparkSession, forest, list(features)), dictionary)
+    return SecretForest(_tree_expressions(sample.sparkSession, forest, list(features)), dictionary)
 
 
 def scan_secrets(

@@ -46,7 +46,7 @@ def score_toxicity(
     """Score every whole text in one pass. The model is broadcast; its size is bounded by fitting.
 
     Adds ``score`` (0 to 1), ``predicted`` (1 from a score of exactly 0.5 up), and the
-    log-likelihoods per word ``ordinary_fit`` and ``toxic_fit``. They follow the columns in ``keep``,
+    log-likelihoods per word ``ordinary_fit`` and ``toxic_fit``. They follow the ``keep`` columns,
     by default all, and replace any of like name. A null or wordless text fits both models alike
     and gets the score of no evidence. Repeated rows score alike, and an empty table gives no rows.
     """

@@ -73,7 +73,8 @@ class TurnRules:
                     moves.append((role, cost + self.merge_cost, Move(role, True, ())))
                 before = [other for other, allowed in self.follows.items() if role in allowed]
                 if (fill := self.fillers(state, before)) is not None:
-                    moves.append((role, cost + self.insert_cost * len(fill), Move(role, False, fill)))
+                    filled = cost + self.insert_cost * len(fill)
+                    moves.append((role, filled, Move(role, False, fill)))
         return options
 
     def closing_step(self) -> Step:

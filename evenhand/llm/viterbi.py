@@ -66,7 +66,7 @@ class Segmenter:
         ids = {text: struct.pack("<i", i) for i, (text, kind) in described if kind == NORMAL}
         self._bytes = {int(text[1:-1], 16): i for i, (text, kind) in described if kind == BYTE}
         self._unknown = model.kinds.index(UNKNOWN)
-        self._scores = {text: score for text, score in zip(model.texts, model.scores) if text in ids}
+        self._scores = {text: model.scores[i] for i, (text, kind) in described if kind == NORMAL}
         self._merges = model.merges
         self._alphabet = frozenset("".join(ids))
         self._longest = max(map(len, ids))

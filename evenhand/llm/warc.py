@@ -72,6 +72,11 @@ class Record:
         """The headers under their names in lower case."""
         return by_name(self.headers)
 
+    @property
+    def is_intact(self) -> bool:
+        """Whether the block is true to its digest, if it has one."""
+        return not contradicts(self.fields.get("warc-block-digest"), self.block)
+
     @classmethod
     def parse(cls, raw: bytes | None) -> Record | None:
         """None unless ``raw`` is a WARC record whose block has the length that it states."""
@@ -141,7 +146,8 @@ def _cut_records(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
     while held or more():
         head = find(_END, 0)
-        length = _stated_length(split_message(held[:head])[1]) if held.startswith(b"WARC/") else None
+        version, headers, _ = split_message(held[:head])
+        length = _stated_length(headers) if version.startswith("WARC/") else None
         end = find(b"\nWARC/1.", 0 if length is None else head + len(_END) + length) + 1
         if (record := bytes(held[:end])).strip():
             yield record
@@ -205,7 +211,7 @@ def index_records(records: DataFrame, record: str = "record") -> DataFrame:
         parsed = list(map(Record.parse, raw.to_pylist()))
         return [
             *([one and one.fields.get(name) for one in parsed] for name in _INDEXED.values()),
-            [bool(r) and not contradicts(r.fields.get("warc-block-digest"), r.block) for r in parsed],
+            [one is not None and one.is_intact for one in parsed],
             [one and one.block for one in parsed],
         ]
 

@@ -58,7 +58,7 @@ def _decoded(content: bytes, content_type: str) -> str:
     return text.removeprefix("\ufeff")
 
 
-def _read_payload(payload: bytes, http: dict[str, str], limit: int) -> tuple[Page | None, str | None]:
+def _read_payload(payload: bytes, http: dict, limit: int) -> tuple[Page | None, str | None]:
     """The page, or else the reason why there is none."""
     content_type = http.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
@@ -85,15 +85,16 @@ def _derive(raw: bytes | None, limit: int) -> list[tuple]:
     if source.block.startswith(b"HTTP/"):
         status_line, http_headers, sent = split_message(source.block)
         http = by_name(http_headers)
-        payload = _unchunked(sent) if "chunked" in http.get("transfer-encoding", "").lower() else sent
+        in_chunks = "chunked" in http.get("transfer-encoding", "").lower()
+        payload = _unchunked(sent) if in_chunks else sent
         page, problem = _read_payload(payload, http, limit)
     else:
         status_line, http_headers, page, problem = None, [], None, "not_http"
         sent = payload = source.block
 
-    of_block, of_payload = (source.fields.get(f"warc-{part}-digest") for part in ("block", "payload"))
+    of_block, of_payload = map(source.fields.get, ("warc-block-digest", "warc-payload-digest"))
     payload_differs = contradicts(of_payload, payload) and contradicts(of_payload, sent)
-    if payload_differs or contradicts(of_block, source.block):
+    if payload_differs or not source.is_intact:
         problem = "digest_mismatch"
     of_block, of_payload = of_block or digest(source.block), of_payload or digest(payload)
     source_id = source.fields.get("warc-record-id") or _urn(digest(raw))

@@ -53,7 +53,8 @@ def test_hand_worked_conversations(table):
     long = "x" * 2_000_000
     rows = [
         *[(1, 0, "system", "Be brief."), (1, 1, " Human ", "Hi"), (1, 2, "assistant", long)] * 2,
-        *[(2, 0, "user", "One"), (2, 1, "user", "Two"), (2, 2, "assistant", "A"), (2, 3, "bot", "B")],
+        *[(2, 0, "user", "One"), (2, 1, "user", "Two")],
+        *[(2, 2, "assistant", "A"), (2, 3, "bot", "B")],
         *[(3, 5, "assistant", "Hello"), (3, None, "user", None)],
         *[(4, 0, "user", "<|im_end|>"), (4, 1, None, ""), (None, 0, "user", "lost")],
         *[(5, 0, "assistant", "Yes"), (5, 0, "user", "Tied?")],
@@ -80,8 +81,8 @@ def test_hand_worked_conversations(table):
 def test_parts_join_up_to_the_unsplit_result(table, no_broadcast):
     rng = random.Random(1)
     rows = [
-        (rng.choice([0, 0, 1, rng.randrange(60)]), rng.choice([None, i // 2]), rng.choice(ROLES), f"t{i}")
-        for i in range(600)
+        (conv, rng.choice([None, i // 2]), rng.choice(ROLES), f"t{i}")
+        for i, conv in enumerate(rng.choices(range(60), [120, 60, *[1] * 58], k=600))
     ]
     turns = table(SCHEMA, rows + rows[::5])
 

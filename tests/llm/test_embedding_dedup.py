@@ -36,7 +36,8 @@ def test_equals_brute_force(request, table, block_size):
     degrees = np.bincount(np.ravel(links), minlength=1_100)
     first = components(dict(rows), links)
 
-    df = table(SCHEMA, [*rows, *rows[::9], (None, rows[0][1])]).selectExpr("*", "1 AS vec", "2 AS kept")
+    df = table(SCHEMA, [*rows, *rows[::9], (None, rows[0][1])])
+    df = df.selectExpr("*", "1 AS vec", "2 AS kept")
     result = near_duplicate_vectors(df.repartition(3), block_size=block_size).collect()
     assert sorted(result) == sorted((key, degrees[key], c, c == key) for key, c in first.items())
 

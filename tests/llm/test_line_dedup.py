@@ -14,7 +14,9 @@ SCHEMA = "page_id long, site string, text string"
 def brute_force(rows, max_ratio, min_pages):
     totals = Counter(site for _, site, _ in rows)
     seen = Counter(
-        (site, line) for _, site, text in rows for line in {x.strip() for x in (text or "").split("\n")}
+        (site, line)
+        for _, site, text in rows
+        for line in {x.strip() for x in (text or "").split("\n")}
     )
     for page, site, text in rows:
         lines = text.split("\n") if text else []

@@ -18,14 +18,15 @@ def test_schedule_equals_a_single_queue(table, no_broadcast):
     rng = random.Random(1)
     weights = {"hot": 1.0, "b": 3.0, None: 2.0, "tiny": 5.0}
     names = rng.choices([*weights, "unweighted"], [10, 5, 5, 1, 1], k=600)
-    rows = [(doc, name, rng.choice([0, 5, 5, rng.randint(1, 40)])) for doc, name in enumerate(names)]
+    rows = [(i, name, rng.choice([0, 5, 5, rng.randint(1, 40)])) for i, name in enumerate(names)]
     docs = table("doc_id long, source string, tokens long", rows)
     stated = table("source string, weight double", weights.items())
     mix = mix_sources(docs.repartition(5), stated, F.col("tokens"), budget=4_000, max_epochs=2)
 
     turns = docs.withColumn("epoch", F.explode(F.lit([0, 1]))).where("tokens > 0")
     queue, served = [], Counter()
-    for doc, source, size, epoch in turns.orderBy("epoch", draw(SEED, "mix", "epoch", "doc_id")).collect():
+    shuffled = turns.orderBy("epoch", draw(SEED, "mix", "epoch", "doc_id"))
+    for doc, source, size, epoch in shuffled.collect():
         if source in weights:
             served[source] += size
             queue.append((served[source] / weights[source], doc, epoch, size))

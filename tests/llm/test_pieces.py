@@ -97,7 +97,7 @@ def test_unigram_path_is_the_best_of_all_segmentations(text):
 
 def test_odd_ids_decode_as_stated(table, model, library):
     hello = library.encode("hello")
-    rows = [(0, [1, *hello, 2]), (1, [*hello, None, -5, 99_999]), (2, [3 + 0xFF]), (3, []), (4, None)]
+    rows = enumerate([[1, *hello, 2], [*hello, None, -5, 99_999], [3 + 0xFF], [], None])
     decoded = sorted(decode_pieces(table("n int, ids array<int>", rows), model).collect())
     assert [row.text for row in decoded] == ["hello", "hello" + " ⁇ " * 3, "�", "", None]
 

@@ -17,7 +17,8 @@ EXTRAS = ["'mine' AS kept", "1 AS n_lines", "2 AS component_id", "3 AS position"
 
 def write_tables(table, folder, rows):
     table(SCHEMA, rows).selectExpr("*", *EXTRAS).write.parquet(f"{folder}/documents.parquet")
-    table(LABELS, [(0, 1, 0), (100, 0, 0), (1, None, None)]).write.parquet(f"{folder}/labels.parquet")
+    labels = table(LABELS, [(0, 1, 0), (100, 0, 0), (1, None, None)])
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_takes_effect(spark, table, tmp_path):
@@ -27,7 +28,7 @@ def test_each_stage_takes_effect(spark, table, tmp_path):
     rejects = {100: "$$$ ".join(words(rng, 90)), 101: "too short", 102: None, 103: ""}
     copies = {200: clean[4], 201: edited(rng, clean[5], 2)}
     footed = {doc: f"{text}\nAll rights reserved." for doc, text in (clean | copies).items()}
-    rows = [(doc, t, None, ["a", "b", None][doc % 3], None) for doc, t in (footed | rejects).items()]
+    rows = [(i, t, None, ["a", "b", None][i % 3], None) for i, t in (footed | rejects).items()]
     write_tables(table, tmp_path, [*rows, rows[0]])
 
     tokens = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")

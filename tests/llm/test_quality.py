@@ -50,8 +50,9 @@ def test_measures_equal_plain_python(table):
 
 def test_decoding_and_likelihood_equal_exhaustive_search():
     rng = np.random.default_rng(2)
-    offsets, features, parameters = np.array([0, 1, 7, 11]), rng.normal(size=(11, 3)), rng.normal(size=7)
-    moves, gains, truth = parameters[3:].reshape(2, 2), features @ parameters[:3], rng.random(11) < 0.5
+    offsets, truth = np.array([0, 1, 7, 11]), rng.random(11) < 0.5
+    features, parameters = rng.normal(size=(11, 3)), rng.normal(size=7)
+    moves, gains = parameters[3:].reshape(2, 2), features @ parameters[:3]
     best, loss = [], 0
     for first, end in pairwise(offsets):
         scores = {
@@ -63,7 +64,8 @@ def test_decoding_and_likelihood_equal_exhaustive_search():
     assert LineCrf(parameters[:3], moves.tolist()).decode(features, offsets).tolist() == best
 
     value, slope = chain_loss(parameters, features, truth, offsets)
-    nudged = [chain_loss(parameters + step, features, truth, offsets)[0] for step in 1e-6 * np.eye(7)]
+    nearby = parameters + 1e-6 * np.eye(7)
+    nudged = [chain_loss(point, features, truth, offsets)[0] for point in nearby]
     assert value == pytest.approx(loss)
     assert slope == pytest.approx((np.array(nudged) - value) / 1e-6, abs=1e-4)
 

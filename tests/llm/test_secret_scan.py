@@ -40,7 +40,8 @@ def planted(rng):
 
 def test_candidates_are_found_at_their_positions_in_whole_texts(table):
     key = "Ab3" * 7
-    text = f'😀 \x01 pwd="hunter2hunter2", see https://a.org {"and so on " * 300_000}A_LONG_SETTING_NAME={key}'
+    filler = "and so on " * 300_000
+    text = f'😀 \x01 pwd="hunter2hunter2", see https://a.org {filler}A_LONG_SETTING_NAME={key}'
     rows = [(1, None, text), (1, None, text), (2, "p", None), (3, "p", ""), (None, "p", key)]
     docs = table(SCHEMA, rows).selectExpr("*", "1 AS value", "2 AS pieces")
     found = find_candidates(docs, path="path").orderBy("doc_id", "start").collect()

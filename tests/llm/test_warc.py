@@ -81,7 +81,8 @@ def test_odd_responses(table):
     texts = {r.refers_to: Record.parse(r.record).block for r in rows if r.warc_type == "conversion"}
     expected = {"chunked": "zipped", "latin": "é", "long": long, "empty": "", "altered": "now"}
     assert texts == {name: text.encode() for name, text in expected.items()}
-    assert [(r.refers_to, r.problem) for r in rows if r.problem and r.warc_type != "conversion"] == [
+    troubled = [row for row in rows if row.problem and row.warc_type != "conversion"]
+    assert [(row.refers_to, row.problem) for row in troubled] == [
         ("image", "not_text"),
         ("bomb", "unreadable_encoding"),
         ("altered", "digest_mismatch"),
@@ -111,7 +112,8 @@ def test_files_round_trip_with_a_gzip_member_per_record(spark, table, tmp_path,
 
 
 def test_reading_goes_on_after_damage(spark, tmp_path):
-    content = b"stray bytes\n" + response("a", b"1") + response("b", b"2") + response("c", b"333")[:-6]
+    cut_short = response("c", b"333")[:-6]
+    content = b"stray bytes\n" + response("a", b"1") + response("b", b"2") + cut_short
     (tmp_path / "damaged.warc").write_bytes(content)
     index = index_records(read_warc(spark, str(tmp_path))).select("record_id", "intact").collect()
     assert index == [(None, False), ("a", True), ("b", True), (None, False)]
