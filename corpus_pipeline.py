@@ -86,7 +86,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages on the folder's ``documents`` and return the last one's rows.
 
-    Each is written as Parquet under ``output``, by default a new folder in ``spark.checkpoint.dir``,
+    Each is written as Parquet under ``output``, by default a new folder within the shared one,
     and read from there by the next, so a lost executor never costs more than one stage.
     """
     output = output or scratch_folder(spark, "corpus")
