@@ -30,7 +30,7 @@ _CELLS_AT_ONCE = 1_000_000
 
 
 class _Leaves(NamedTuple):
-    """Some of a forest's leaves as arrays. A leaf gives each predictor that it tests a bit of its own."""
+    """Some leaves as arrays. A leaf gives each predictor that it tests a bit of its own."""
 
     values: np.ndarray  # what each leaf adds to the probability
     lows: np.ndarray  # axis by leaf

@@ -45,7 +45,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_whole(text: Column) -> Column:
-    """The whole number that the text spells, to its last digit; null otherwise and beyond 64 bits."""
+    """The exact whole number that the text spells; null for other text and beyond 64 bits."""
     return F.when(text.rlike(r"\A[+-]?+\d++\z"), text).try_cast("bigint")
 
 

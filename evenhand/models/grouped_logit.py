@@ -119,7 +119,8 @@ def fit_logit_by_group(
         .withColumn("_alone", n_blocks == 1)
     )
     origin = F.array_repeat(F.lit(0.0), len(terms) + 1)
-    active = blocks.withColumns({"coefficients": origin, "_best": origin, "log_loss": F.lit(np.inf)})
+    start = {"coefficients": origin, "_best": origin, "log_loss": F.lit(np.inf)}
+    active = blocks.withColumns(start)
     finished = []
     for _ in range(max_steps):
         fits = materialize(_newton_pass(active, group, max_steps))

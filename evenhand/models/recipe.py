@@ -154,7 +154,8 @@ def learn_levels(
         firsts = found.where(F.col("place") <= max_levels + 1).collect()
         for row in sorted(firsts, key=lambda row: row.place):
             if row.place > max_levels:
-                raise ValueError(f"{row.column_name} has over {max_levels} levels, too many to encode.")
+                name = row.column_name
+                raise ValueError(f"{name} has over {max_levels} levels, too many to encode.")
             levels[row.column_name].append(row.category)
     return {name: tuple(values) for name, values in levels.items()}
 

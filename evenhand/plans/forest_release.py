@@ -42,7 +42,8 @@ def release_forests(
         training = training_sets[name]
         leaf_size = max(training.size // leaves_per_tree, Forest.min_leaf_size)
         forest = Forest(weighted=True, trees=trees, depth=FULL_DEPTH, min_leaf_size=leaf_size)
-        rows = forest.fit_leaves(training) if training.size else small_table(spark, [], LEAVES_SCHEMA)
+        no_leaves = small_table(spark, [], LEAVES_SCHEMA)
+        rows = forest.fit_leaves(training) if training.size else no_leaves
         return tagged(rows, dataset=name, model=MITIGATED_FOREST).selectExpr(
             f"shiftleft({number * trees}L + tree_no, 32) + leaf_no AS leaf_id",
             *("dataset", "model", "tree_no", "bounds", "leaf_value"),

@@ -77,7 +77,8 @@ def study_protected_column(spark: SparkSession, data_dir: str) -> DataFrame:
             "dataset", "record_id", dataset.group, "outcome", "split", "weight", *scores.values()
         )
 
-    reports = [audit.report("disparate_impact"), *map(fairness.report, ("metrics", "bias_reduction"))]
+    reports = [fairness.report(name) for name in ("metrics", "bias_reduction")]
+    reports.append(audit.report("disparate_impact"))
     parities = [
         F.max(F.when(F.col("model") == name, F.col("demographic_parity"))).alias(f"{kind}_parity")
         for name, kind in kinds.items()

@@ -113,7 +113,8 @@ def _with_layouts(lines: DataFrame, fields: Sequence[Field], optional: Sequence[
     header = F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("line_text")
     files = _with_fields(lines.groupBy("file_id").agg(header, F.count("*").alias("n_lines")))
     positions = [F.coalesce(F.array_position("fields", f.header), F.lit(0)) - 1 for f in fields]
-    absent = [F.when(at < 0, f.header) for f, at in zip(fields, positions) if f.name not in optional]
+    needed = [(field, at) for field, at in zip(fields, positions) if field.name not in optional]
+    absent = [F.when(at < 0, field.header) for field, at in needed]
     layouts = files.select(
         "file_id",
         "n_lines",

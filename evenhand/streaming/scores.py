@@ -37,11 +37,18 @@ class ScoreKeeper(StreamJob):
     schema = SCORES_SCHEMA
     _stored_schema = SCORES_SCHEMA
 
-    def __init__(self, spark: SparkSession, output: str, records_per_range: int = RECORDS_PER_RANGE):
+    def __init__(
+        self, spark: SparkSession, output: str, records_per_range: int = RECORDS_PER_RANGE
+    ):
         super().__init__(spark, output)
         self._partition = F.expr(f"pmod(record_id DIV {records_per_range}, {_PARTITIONS})")
         self.scores = KeyedTable(
-            spark, f"{output}/scores", self._stored_schema, SCORE_KEY, SCORE_RECENCY, self._partition
+            spark,
+            f"{output}/scores",
+            self._stored_schema,
+            SCORE_KEY,
+            SCORE_RECENCY,
+            self._partition,
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

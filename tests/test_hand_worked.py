@@ -95,7 +95,8 @@ def test_decision_flips(spark, folder):
 
 def test_errors_by_cohort(spark, folder):
     errors = evaluation.errors_by_cohort(spark, folder).where("model = 'baseline_logit'")
-    assert_rows(errors.select("gender", "fp", "fn", "error_rate"), [(0, 0, 1, 0.25), (1, 1, 0, 0.25)])
+    expected = [(0, 0, 1, 0.25), (1, 1, 0, 0.25)]
+    assert_rows(errors.select("gender", "fp", "fn", "error_rate"), expected)
 
 
 def test_impact_within_cohorts(spark, folder):

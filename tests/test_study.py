@@ -19,7 +19,14 @@ from evenhand.operators.roc import roc_curve
 from evenhand.plans import audit
 from evenhand.plans.preparation import TableSource
 from evenhand.plans.study import Study
-from evenhand.queries import evaluation, explanation, preparation_sql, serving, serving_sql, training
+from evenhand.queries import (
+    evaluation,
+    explanation,
+    preparation_sql,
+    serving,
+    serving_sql,
+    training,
+)
 from tests import brute_force
 from tests.compare import assert_same_table, run_sql, running
 
