@@ -37,6 +37,7 @@ from evenhand.operators.joins import attach_summary, broadcast_if_small
 _MATCH_FIELDS = "band byte, commonness byte, leader long"
 _TILE = ["leader", "low", "high"]
 _STRIPE_ROWS = 256
+_JUMP = 255
 
 
 @dataclass(frozen=True)
@@ -144,6 +145,20 @@ def _describe(texts: DataFrame, scheme: PartEnum, hot: Broadcast) -> DataFrame:
     )
 
 
+def _pack_ids(ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Stretches of ids as a byte for each small step up, and in full after any other."""
+    steps = np.minimum(np.diff(ids, prepend=ids[:1]).view(np.uint64), _JUMP).astype(np.uint8)
+    steps[offsets[:-1]] = _JUMP
+    jumps = np.flatnonzero(steps == _JUMP)
+    return {"steps": pack(steps, offsets), "anchors": pack(ids[jumps], jumps.searchsorted(offsets))}
+
+
+def _unpack_ids(packed: pa.Table) -> np.ndarray:
+    steps, anchors = unpack(packed["steps"], np.uint8)[0], unpack(packed["anchors"], np.int64)[0]
+    walked, jumps = np.cumsum(steps, dtype=np.int64), np.flatnonzero(steps == _JUMP)
+    return walked + np.repeat(anchors - walked[jumps], np.diff(jumps, append=len(steps)))
+
+
 def _shuffled_matches(
     texts: DataFrame, scheme: PartEnum, hot: Broadcast, n_shards: int, at_once: int
 ) -> DataFrame:
@@ -163,7 +178,7 @@ def _shuffled_matches(
             {
                 "shard": shards[offsets[:-1]],
                 "signatures": pack(values.astype(np.uint32)[order], offsets),
-                "docs": pack(docs[order], offsets),
+                **_pack_ids(docs[order], offsets),
             }
         )
 
@@ -183,7 +198,7 @@ def _shuffled_matches(
         keys = np.sort(values << 32 | np.arange(len(values), dtype=np.uint64))
         n_holders = np.diff(run_starts(keys >> 32), append=len(keys))
         keys, n_holders = keys[np.repeat(n_holders > 1, n_holders)], n_holders[n_holders > 1]
-        docs = unpack(shard["docs"], np.int64)[0][keys.astype(np.uint32)]
+        docs = _unpack_ids(shard)[keys.astype(np.uint32)]
         leaders = np.minimum.reduceat(docs, offsets_of(n_holders)[:-1])
         return pa.table(
             {
@@ -195,7 +210,7 @@ def _shuffled_matches(
         )
 
     return (
-        texts.mapInArrow(post, "shard long, signatures binary, docs binary")
+        texts.mapInArrow(post, "shard long, signatures binary, steps binary, anchors binary")
         .groupBy("shard")
         .applyInArrow(match, f"doc long, {_MATCH_FIELDS}")
     )
@@ -371,7 +386,7 @@ def near_duplicate_groups(
     """
     found = _find_candidates(docs, key, text, scheme, layout)
     homes = materialize(_home_tiles(found.circles, layout))
-    at_home = homes.select("doc", "leader", F.lit(0).alias("low"), F.explode("visits").alias("high"))
+    at_home = homes.selectExpr("doc", "leader", "0 AS low", "explode(visits) AS high")
     so_far = connected_components(_spanning_links(at_home, found.texts, scheme))
 
     met = homes.select("doc", F.struct("leader", F.col("visits")[0]).alias("met"))
