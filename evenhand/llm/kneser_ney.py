@@ -50,17 +50,22 @@ def _level(grams: np.ndarray, counts: np.ndarray, discount: float) -> Level:
     return grams, shares, np.unique(grams >> 8), 1 - _by_context(grams, shares)[0]
 
 
-def evidence(texts_with: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
-    """The G statistic of each n-gram, from how many of each class's texts have it.
-
-    Texts are counted rather than occurrences, which come in bursts by topic and language.
+def telling_grams(
+    texts_with: np.ndarray, n_texts: np.ndarray, min_evidence: float, min_contrast: float
+) -> np.ndarray:
+    """Which n-grams set the classes apart, from how many of each class's texts have them.
+
+    That takes a G statistic of ``min_evidence``, and ``min_contrast`` times the share of texts in
+    one class as in the other. Texts are counted rather than occurrences, and mild contrasts do not
+    count, because otherwise the classes' chance mix of languages and topics would be learned.
     """
     statistic = np.zeros(len(texts_with))
     for seen in (texts_with, n_texts - texts_with):
         expected = seen.sum(axis=1, keepdims=True) * n_texts / max(n_texts.sum(), 1)
         ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
         statistic += 2 * (seen * np.log(ratios)).sum(axis=1)
-    return statistic
+    shares = texts_with / n_texts.clip(1)
+    return (statistic >= min_evidence) & (shares.max(axis=1) >= min_contrast * shares.min(axis=1))
 
 
 def _class_counts(grams: np.ndarray, counts: np.ndarray, telling: np.ndarray) -> np.ndarray:

@@ -22,9 +22,11 @@ from evenhand.llm.samples import labelled_texts
 # Every text counts as this many neutral words longer, so that one odd word cannot decide.
 _NEUTRAL_WORDS = 30
 _CALIBRATION_SHARE = 0.25
+# Beyond this log-likelihood ratio per word, log-odds grow only with its logarithm.
+_MILD_RATIO = 0.01
 # The slope and intercept that calibration starts from, and how far each is expected to move.
-_PRIOR_LINE = np.array([50.0, -3.0])
-_PRIOR_SPREAD = np.array([20.0, 1.0])
+_PRIOR_LINE = np.array([3.0, -3.5])
+_PRIOR_SPREAD = np.array([1.5, 1.5])
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,10 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _strength(ratios: np.ndarray) -> np.ndarray:
+    return np.arcsinh(ratios / _MILD_RATIO)
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
@@ -59,7 +65,7 @@ def score_toxicity(
             sums_between(np.log(column), offsets) / (n_words + _NEUTRAL_WORDS)
             for column in kneser_ney.probabilities(levels.value, grams).T
         )
-        scores = _sigmoid(slope * (toxic - ordinary) + intercept)
+        scores = _sigmoid(slope * _strength(toxic - ordinary) + intercept)
         return [scores, (scores >= 0.5).astype(np.int32), ordinary, toxic]
 
     schema = "score double, predicted int, ordinary_fit double, toxic_fit double"
@@ -120,7 +126,7 @@ def _count_grams(sample: DataFrame, order: int, max_grams: int) -> tuple[np.ndar
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    inputs = np.column_stack([ratios, np.ones(len(ratios))])
+    inputs = np.column_stack([_strength(ratios), np.ones(len(ratios))])
 
     def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, away = inputs @ line, (line - _PRIOR_LINE) / _PRIOR_SPREAD
@@ -139,6 +145,7 @@ def fit_toxicity(
     order: int = kneser_ney.MAX_ORDER,
     discount: float = 0.75,
     min_evidence: float = 12.0,
+    min_contrast: float = 4.0,
     documents_per_class: int = 100_000,
     max_grams: int = 400_000,
     seed: int = SEED,
@@ -151,7 +158,8 @@ def fit_toxicity(
 
     Args:
         order: The length of the byte n-grams.
-        min_evidence: The G statistic from which an n-gram keeps separate counts per class.
+        min_evidence, min_contrast: What it takes for an n-gram to keep separate counts per class;
+            see :func:`evenhand.llm.kneser_ney.telling_grams`.
         documents_per_class: Bounds the sample of labelled documents, which are used whole.
         max_grams: Bounds the model. The n-grams of the fewest texts are left to the lower orders.
     """
@@ -169,8 +177,9 @@ def fit_toxicity(
     n_texts = np.array([sizes.get(part, 0) for part in range(4)])
 
     def fit(class_of_part: np.ndarray) -> list[kneser_ney.Level]:
-        evidence = kneser_ney.evidence(texts_with @ class_of_part, n_texts @ class_of_part)
-        telling = evidence >= min_evidence
+        telling = kneser_ney.telling_grams(
+            texts_with @ class_of_part, n_texts @ class_of_part, min_evidence, min_contrast
+        )
         return kneser_ney.fit_levels(grams, counts @ class_of_part, telling, order, discount)
 
     trial = ToxicityModel(fit(np.array([[1, 0], [0, 1], [0, 0], [0, 0]])))

@@ -54,6 +54,12 @@ def test_every_context_sums_to_one_and_untelling_ones_agree():
     assert np.array_equal(*kneser_ney.probabilities(pooled, grams).T)
 
 
+def test_only_strong_and_well_supported_contrasts_tell():
+    texts_with = np.array([[0, 30], [400, 70], [0, 1], [500, 2]])
+    telling = kneser_ney.telling_grams(texts_with, np.array([1_000, 100]), 12, 4)
+    assert telling.tolist() == [True, False, False, True]
+
+
 def test_held_out_accuracy_and_odd_texts(table):
     rng = random.Random(2)
     texts = [(paragraph, insulting)[i % 5 == 0](rng, rng.randint(20, 300)) for i in range(1_000)]
