@@ -74,9 +74,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The smallest node itself gets no row. Links are undirected, and may repeat.
 
-    Rounds alternate between joining up what each task sees and pointer jumping, as in the
-    small-star and large-star algorithm of Kiveris et al. (2014), so even chains take few rounds.
-    No task holds much more than ``links_per_task`` links, and that many need no further round.
+    Passes alternate between joining up what each task sees and pointer jumping, as in the
+    small-star and large-star algorithm of Kiveris et al. (2014), so even chains take few passes.
+    No task holds much more than ``links_per_task`` links, and that many need no further pass.
     """
     links = materialize(links.select("node", "parent"))
     while (count := links.count()) > links_per_task:

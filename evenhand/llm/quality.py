@@ -17,16 +17,18 @@ from evenhand.llm.batches import lists, map_column, offsets_of, sums_between
 from evenhand.llm.line_crf import LineCrf
 from evenhand.llm.samples import bounded_sample, labelled_texts
 from evenhand.llm.words import Words, scramble, window_hashes
+from evenhand.operators.joins import broadcast_if_small
 
 # What is measured of each line, with the weight that it has before any training.
 FEATURES = {
     "constant": 1.0,
     "log_words": 0.5,
-    "ends_sentence": 0.5,
+    "short_and_unfinished": -0.5,
+    "short_and_first": -0.5,
+    "short_and_last": -0.5,
     "repeats_a_line": -3.0,
-    "first_line": -0.3,
-    "last_line": -0.3,
-    "share_of_words_repeated": -4.0,
+    "share_of_words_repeated_beyond_half": -8.0,
+    "share_of_words_stuttered": -6.0,
     "share_of_words_with_symbols": -8.0,
     "share_of_words_shouted": -6.0,
     "share_of_words_without_letters": -5.0,
@@ -37,6 +39,9 @@ UNTRAINED = LineCrf(tuple(FEATURES.values()), ((0.5, 0.0), (0.0, 0.5)))
 SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
 _CHAIN_LINES = 64
+_SHARE_THAT_SPOILS = 0.25
+# A line is short if it has few words and is also a small part of its text.
+_SHORT_LINE_WORDS, _SHORT_LINE_SHARE = 20, 0.2
 _LONG_LINE_WORDS = 50
 
 
@@ -58,6 +63,7 @@ class _Lines:
 
     offsets: np.ndarray
     hashes: np.ndarray
+    short: np.ndarray
     features: np.ndarray
     counts: dict[str, np.ndarray]
 
@@ -110,28 +116,47 @@ def _measure(texts: pa.Array) -> _Lines:
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": per_line(_repeated_words(words, hashes)),
     }
+    in_text = np.repeat(words.counts, np.diff(offsets))
+    short = n_words <= np.minimum(_SHORT_LINE_WORDS, _SHORT_LINE_SHARE * in_text)
+    stuttered = hashes == np.roll(hashes, 1)
+    stuttered[word_offsets[:-1]] = False
+    finished = _SENTENCE_END[words.data[words.ends[word_offsets[1:] - 1] - 1]]
     features = {
         "constant": np.ones(len(lines)),
         "log_words": np.log(np.minimum(n_words, _LONG_LINE_WORDS)),
-        "ends_sentence": _SENTENCE_END[words.data[words.ends[word_offsets[1:] - 1] - 1]],
+        "short_and_unfinished": short & ~finished,
+        "short_and_first": short & np.isin(lines, offsets),
+        "short_and_last": short & np.isin(lines + 1, offsets),
         "repeats_a_line": counts["n_dup_lines"],
-        "first_line": np.isin(lines, offsets),
-        "last_line": np.isin(lines + 1, offsets),
-        "share_of_words_repeated": counts["n_repeat_words"] / n_words,
+        "share_of_words_repeated_beyond_half": (counts["n_repeat_words"] / n_words - 0.5).clip(0),
+        "share_of_words_stuttered": per_line(stuttered) / n_words,
         "share_of_words_with_symbols": per_line(symbols > 0) / n_words,
         "share_of_words_shouted": per_line((capitals > 1) & (2 * capitals > letters)) / n_words,
         "share_of_words_without_letters": per_line(letters == 0) / n_words,
         "share_of_punctuation": per_line(per_word(_PUNCTUATION)) / counts["word_chars"].clip(1),
     }
     matrix = np.column_stack([features[name] for name in FEATURES])
-    return _Lines(offsets, per_line(hashes).view(np.int64), matrix, counts)
+    return _Lines(offsets, per_line(hashes).view(np.int64), short, matrix, counts)
+
+
+def _content_share(lines: _Lines, is_content: np.ndarray) -> np.ndarray:
+    chars = lines.counts["word_chars"]
+    content, total = (sums_between(n, lines.offsets) for n in (chars * is_content, chars))
+    return content / total.clip(1)
+
+
+def _to_blame(lines: _Lines) -> np.ndarray:
+    """The lines that account for a bad rating: those that look bad or, if too few do, all."""
+    looks_fine = UNTRAINED.decode(lines.features, lines.offsets)
+    unexplained = _content_share(lines, looks_fine) > 1 - _SHARE_THAT_SPOILS
+    return ~looks_fine | np.repeat(unexplained, np.diff(lines.offsets))
 
 
 def _training_lines(texts: pa.Array) -> list[pa.Array]:
     lines = _measure(texts)
     rows = lists(lines.features.ravel(), len(FEATURES) * np.arange(len(lines.features) + 1))
-    repeats = lines.counts["n_dup_lines"]
-    fields = pa.StructArray.from_arrays([lines.hashes, repeats, rows], ["hash", "repeats", "x"])
+    columns = [lines.hashes, lines.counts["n_dup_lines"], lines.short, _to_blame(lines), rows]
+    fields = pa.StructArray.from_arrays(columns, ["hash", "repeats", "short", "blamed", "x"])
     return [lists(fields, lines.offsets)]
 
 
@@ -149,24 +174,27 @@ def fit_line_labeller(
 ) -> LineCrf:
     """Train the line labeller from documents that were rated good (1) or bad (0).
 
-    All lines of a bad document count as boilerplate. So do a good document's repeated lines, and
-    those that ``furniture_documents`` different texts of the sample have.
+    Boilerplate is taken to be any repeated line, any short line that ``furniture_documents``
+    different texts of the sample have, and what makes a bad document bad. That is the lines which
+    the untrained model rejects or, where those are under a quarter of the text, all its lines.
 
     The sample is bounded: at most ``documents_per_class`` whole documents of each rating are cut
     into chains of 64 lines, and at most ``max_chains`` chains are fitted. Null ratings and texts
     teach nothing, and with nothing to learn from the result is :data:`UNTRAINED`.
     """
     sample = labelled_texts(docs, labels, key, text, label, documents_per_class, seed)
-    schema = "lines array<struct<hash long, repeats boolean, x array<double>>>"
+    fields = "hash long, repeats boolean, short boolean, blamed boolean, x array<double>"
+    schema = f"lines array<struct<{fields}>>"
     measured = map_column(sample, "text", _training_lines, schema, ["label"])
     measured = materialize(measured.distinct())
     lines = measured.select(
         "label", F.xxhash64("label", "lines").alias("doc"), F.posexplode("lines")
     ).select("label", "doc", "pos", "col.*")
-    spread = lines.groupBy("hash").agg(F.count_if(~F.col("repeats")).alias("n_texts"))
-    content = F.expr("label = 1 AND NOT repeats") & (F.col("n_texts") < furniture_documents)
+    spread = lines.where("short AND NOT repeats").groupBy("hash").count()
+    furniture = broadcast_if_small(spread.where(F.col("count") >= furniture_documents))
+    content = F.expr("(label = 1 OR NOT blamed) AND NOT repeats AND count IS NULL")
     chains = (
-        lines.join(spread, "hash")
+        lines.join(furniture, "hash", "left")
         .groupBy("doc", F.floor(F.col("pos") / _CHAIN_LINES))
         .agg(F.sort_array(F.collect_list(F.struct("pos", "x", content))).alias("chain"))
         .select("chain")

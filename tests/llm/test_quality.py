@@ -79,13 +79,23 @@ def test_trained_labeller_sorts_held_out_documents_and_marks_lines(table):
     unpunctuated = " ".join(words(rng, 200))
     wrapped = "\n".join(" ".join(words(rng, 10)) for _ in range(20))
     mostly_junk = "\n".join([paragraph(rng, 40), junk(rng), junk(rng)])
-    held_out = [*texts[200:], unpunctuated, wrapped, mostly_junk]
+    terse = "\n".join(paragraph(rng, 17) for _ in range(3))
+    held_out = [*texts[200:], unpunctuated, wrapped, terse, mostly_junk]
     rows = sorted(assess_quality(table(SCHEMA, enumerate(held_out)), labeller).collect())
-    assert [row.kept for row in rows] == [False, True] * 50 + [True, True, False]
+    assert [row.kept for row in rows] == [False, True] * 50 + [True, True, True, False]
     assert rows[1].line_is_content == [False, True, True, True, True, False]
     assert rows[-1].line_is_content[0] and 0 < rows[-1].content_share < 0.5
 
 
+def test_clean_passages_in_bad_documents_do_not_count_against_prose(table):
+    rng = random.Random(4)
+    bodies = [article(rng) if i % 2 else f"{junk(rng)}\n{paragraph(rng, 40)}" for i in range(200)]
+    docs = table(SCHEMA, [(i, f"Home\n{body}\nContact us") for i, body in enumerate(bodies)])
+    labeller = fit_line_labeller(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    framed = table(SCHEMA, [(0, f"Home\n{paragraph(rng, 60)}\nContact us")])
+    assert assess_quality(framed, labeller).first().line_is_content == [False, True, False]
+
+
 def test_empty_tables(table):
     docs = table(SCHEMA, [])
     assert fit_line_labeller(docs, table("doc_id long, quality int", [])) == UNTRAINED

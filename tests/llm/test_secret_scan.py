@@ -62,8 +62,8 @@ def test_hand_worked_features(table):
 def test_forest_removes_held_out_false_positives_without_python(table):
     rng = random.Random(1)
     docs = table(f"{SCHEMA}, is_secret boolean", [(i, *planted(rng)) for i in range(900)])
-    reviewed = find_candidates(docs.where("doc_id < 600"), path="path")
-    forest = fit_secret_forest(reviewed.join(docs.select("doc_id", "is_secret"), "doc_id"))
+    labelled = find_candidates(docs.where("doc_id < 600"), path="path")
+    forest = fit_secret_forest(labelled.join(docs.select("doc_id", "is_secret"), "doc_id"))
 
     held_out = docs.where("doc_id >= 600")
     secrets = scan_secrets(held_out, forest, path="path")
