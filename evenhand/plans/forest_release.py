@@ -28,7 +28,8 @@ def release_forests(
     training_sets: Mapping[str, TrainingSet],
     location: str,
     trees: int = TREES,
-    leaves_per_tree: int = 256,
+    leaves_per_tree: int = 1024,
+    min_leaf_size: int = 25,
 ) -> Output:
     """Fit each named dataset's reweighted forest, and replace the release at ``location``.
 
@@ -40,7 +41,7 @@ def release_forests(
     def leaves_of(numbered: tuple[int, str]) -> DataFrame:
         number, name = numbered
         training = training_sets[name]
-        leaf_size = max(training.size // leaves_per_tree, Forest.min_leaf_size)
+        leaf_size = max(training.size // leaves_per_tree, min_leaf_size)
         forest = Forest(weighted=True, trees=trees, depth=FULL_DEPTH, min_leaf_size=leaf_size)
         no_leaves = small_table(spark, [], LEAVES_SCHEMA)
         rows = forest.fit_leaves(training) if training.size else no_leaves

@@ -277,7 +277,7 @@ def test_a_release_scores_as_its_forest_and_replaces_the_last(spark, candidates,
     empty = release_forests(spark, {"dataset2": nothing}, str(tmp_path))
     assert score_with_release(empty, "dataset2", records).first().probability is None
 
-    release_forests(spark, {"dataset2": shared}, str(tmp_path), trees=5)
+    release_forests(spark, {"dataset2": shared}, str(tmp_path), trees=5, min_leaf_size=10)
     released = score_with_release(latest_output(spark, str(tmp_path)), "dataset2", records)
     fitted = Forest(weighted=True, trees=5, depth=30).fit(shared).score(records)
     assert_same_table(released.drop("n_reached", "depth").toArrow(), fitted.toArrow())
