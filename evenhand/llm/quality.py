@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize
 from evenhand.defaults import SEED
-from evenhand.llm.batches import lists, map_column, offsets_of, sums_between
+from evenhand.llm.batches import lists, map_column, offsets_of, owners_of, sums_between
 from evenhand.llm.line_crf import LineCrf
 from evenhand.llm.samples import bounded_sample, labelled_texts
 from evenhand.llm.words import Words, scramble, window_hashes
@@ -21,8 +21,8 @@ from evenhand.operators.joins import broadcast_if_small
 
 # What is measured of each line, with the weight that it has before any training.
 FEATURES = {
-    "constant": 1.0,
-    "log_words": 0.5,
+    "constant": 3.0,
+    "log_fullness": 0.7,
     "short_and_unfinished": -0.5,
     "short_and_first": -0.5,
     "short_and_last": -0.5,
@@ -40,9 +40,10 @@ SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 3
 _CHAIN_LINES = 64
 _SHARE_THAT_SPOILS = 0.25
-# A line is short if it has few words and is also a small part of its text.
-_SHORT_LINE_WORDS, _SHORT_LINE_SHARE = 20, 0.2
-_LONG_LINE_WORDS = 50
+# A full line has as many words as its text's longest, within these limits, so that wrapped prose
+# counts as prose. A short line has few words and is at most half full.
+_FULL_LINE_WORDS = 10, 50
+_SHORT_LINE_WORDS = 20
 
 
 def _byte_table(members: bytes) -> bytes:
@@ -116,14 +117,16 @@ def _measure(texts: pa.Array) -> _Lines:
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": per_line(_repeated_words(words, hashes)),
     }
-    in_text = np.repeat(words.counts, np.diff(offsets))
-    short = n_words <= np.minimum(_SHORT_LINE_WORDS, _SHORT_LINE_SHARE * in_text)
+    owners, longest = owners_of(offsets), np.zeros(len(texts), np.int64)
+    np.maximum.at(longest, owners, n_words)
+    fullness = np.minimum(n_words / longest.clip(*_FULL_LINE_WORDS)[owners], 1)
+    short = (n_words <= _SHORT_LINE_WORDS) & (fullness <= 0.5)
     stuttered = hashes == np.roll(hashes, 1)
     stuttered[word_offsets[:-1]] = False
     finished = _SENTENCE_END[words.data[words.ends[word_offsets[1:] - 1] - 1]]
     features = {
         "constant": np.ones(len(lines)),
-        "log_words": np.log(np.minimum(n_words, _LONG_LINE_WORDS)),
+        "log_fullness": np.log(fullness),
         "short_and_unfinished": short & ~finished,
         "short_and_first": short & np.isin(lines, offsets),
         "short_and_last": short & np.isin(lines + 1, offsets),
@@ -239,8 +242,7 @@ def assess_quality(
         lines = _measure(texts)
         totals = {name: sums_between(n, lines.offsets) for name, n in lines.counts.items()}
         is_content = labeller.decode(lines.features, lines.offsets)
-        content_chars = sums_between(lines.counts["word_chars"] * is_content, lines.offsets)
-        share = content_chars / totals["word_chars"].clip(1)
+        share = _content_share(lines, is_content)
         repetitive = 100 * totals["n_repeat_words"] > max_repeat_percent * totals["n_words"]
         failed = (totals["n_words"] < min_words) | repetitive
         kept = ~failed & (share >= min_content_share)

@@ -45,11 +45,11 @@ def test_every_document_survives_the_round_trip(result, data_dir):
     assert result["round_trip"].to_pylist() == [True] * len(read(data_dir, "documents"))
 
 
-@running(queries.pages_without_boilerplate)
-def test_pages_lose_what_their_hosts_repeat(result, data_dir):
+def test_pages_lose_what_their_hosts_repeat(spark, larger_dir):
+    result = queries.pages_without_boilerplate(spark, larger_dir).toArrow()
     pages = [
         (page.page_id, urlsplit(page.url).hostname.removeprefix("www."), read_page(page.html).text)
-        for page in read(data_dir, "pages").itertuples()
+        for page in read(larger_dir, "pages").itertuples()
     ]
     cleaned = result.select(["page_id", "host", "text", "n_lines", "n_dropped_lines"])
     assert sorted(rows_of(cleaned)) == sorted(brute_force(pages, 0.05, 3))
