@@ -1,9 +1,11 @@
-"""SentencePiece encoding and decoding of a table's texts, each in one pass without a shuffle."""
+"""SentencePiece encoding and decoding of a table's texts, each in one pass without a shuffle.
+
+Between two characters that are neighbours in no piece, all paths meet. A text falls apart there
+into stretches, mostly words, and a task searches a stretch only the first time that it sees it.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 
@@ -13,19 +15,11 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from evenhand.llm.batches import map_column, offsets_of, unpack
+from evenhand.llm.batches import map_column, offsets_of, pack, unpack
 from evenhand.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 from evenhand.llm.viterbi import Memo, Segmenter
 
-_MARKS = r"\n!-@\[-`{-~"
-# Ways to cut a text, finest first. One is safe if it cuts no piece, since all paths then meet at
-# every cut.
-_CUTS = (
-    f"{SPACE}*+(?:[^{SPACE}{_MARKS}]++|[{_MARKS}]++)|{SPACE}++",
-    f"{SPACE}*+[^{SPACE}]++|{SPACE}++",
-    r"(?s).+",
-)
-_REMEMBERED_STRETCHES = 400_000
+_REMEMBERED_STRETCHES = 500_000
 _REMEMBERED_LENGTH = 40
 _UNKNOWN_SURFACE = " \u2047 "
 
@@ -33,7 +27,7 @@ _UNKNOWN_SURFACE = " \u2047 "
 class _Stretches(Memo):
     """Remembers the ids of short stretches only, since long ones hardly recur."""
 
-    def __missing__(self, stretch: str) -> bytes:
+    def __missing__(self, stretch: bytes) -> bytes:
         if len(stretch) > _REMEMBERED_LENGTH:
             return self._compute(stretch)
         return super().__missing__(stretch)
@@ -50,22 +44,40 @@ class _Codec:
         return PieceModel(**self._fields.value)
 
     @cached_property
-    def _encode_text(self) -> Callable[[bytes], bytes]:
-        model, segmenter = self._model, Segmenter(self._model)
-        normalize = sentencepiece.SentencePieceProcessor(model_proto=model.serialized).normalize
-        pieces = [text for text, kind in zip(model.texts, model.kinds) if kind == NORMAL]
-        cut = next(cut for cut in map(re.compile, _CUTS) if all(map(cut.fullmatch, pieces)))
-        known = _Stretches(lambda text: b"".join(segmenter.stream(text)), _REMEMBERED_STRETCHES)
+    def _normalizer(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model.serialized)
 
-        def encode_text(text: bytes) -> bytes:
-            stretches = cut.findall(normalize(text.decode(errors="replace")))
-            return b"".join(map(known.__getitem__, stretches))
+    @cached_property
+    def _stretches(self) -> _Stretches:
+        stream = Segmenter(self._model).stream
+        return _Stretches(lambda text: b"".join(stream(text.decode())), _REMEMBERED_STRETCHES)
 
-        return encode_text
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """By their last bytes, whether two characters may be neighbours in a piece."""
+        joinable, model = np.zeros((256, 256), bool), self._model
+        pieces = (text for text, kind in zip(model.texts, model.kinds) if kind == NORMAL)
+        for left, right in {pair for piece in pieces for pair in pairwise(piece)}:
+            joinable[left.encode()[-1], right.encode()[-1]] = True
+        return joinable
+
+    def _cuts(self, content: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
+        character_ends = np.flatnonzero(np.append(content & 0xC0 != 0x80, True))[1:]
+        last_bytes = content[character_ends - 1]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[character_ends[:-1]] = ~self._joinable[last_bytes[:-1], last_bytes[1:]]
+        is_cut[text_ends] = True
+        return np.flatnonzero(is_cut)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        ids, offsets = unpack(pa.array(map(self._encode_text, raw), pa.large_binary()), np.int32)
+        normalized = [self._normalizer.normalize(text.decode(errors="replace")) for text in raw]
+        content, text_ends = unpack(pa.array(normalized, pa.large_string()), np.uint8)
+        cuts = self._cuts(content, text_ends)
+        stretches = pack(content, cuts).dictionary_encode()
+        found = map(self._stretches.__getitem__, stretches.dictionary.to_pylist())
+        ids, ends = unpack(pa.array(found, pa.large_binary()).take(stretches.indices), np.int32)
+        offsets = ends[cuts.searchsorted(text_ends)]
         if BYTE not in self._model.kinds:
             # A run of unknown characters is one unknown piece.
             unknown = ids == self._model.kinds.index(UNKNOWN)

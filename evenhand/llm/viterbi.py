@@ -15,13 +15,12 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Hashable, Iterator
-from itertools import groupby, pairwise
-
-import ahocorasick
+from itertools import pairwise
 
 from evenhand.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
 
 _UNKNOWN_PENALTY = 10.0
+_REMEMBERED = 300_000
 
 # A backpointer: its path's score, and its last piece's length, text and packed ids.
 _Step = tuple[float, int, str, bytes]
@@ -63,28 +62,36 @@ class Segmenter:
 
     def __init__(self, model: PieceModel) -> None:
         described = list(enumerate(zip(model.texts, model.kinds)))
-        ids = {text: struct.pack("<i", i) for i, (text, kind) in described if kind == NORMAL}
         self._bytes = {int(text[1:-1], 16): i for i, (text, kind) in described if kind == BYTE}
         self._unknown = model.kinds.index(UNKNOWN)
         self._scores = {text: model.scores[i] for i, (text, kind) in described if kind == NORMAL}
+        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        self._steps = {
+            text: (model.scores[i], len(text), text, struct.pack("<i", i))
+            for i, (text, kind) in described
+            if kind == NORMAL
+        }
         self._merges = model.merges
-        self._alphabet = frozenset("".join(ids))
-        self._longest = max(map(len, ids))
-        self._histories = Memo(self._history, len(ids) + len(self._alphabet))
-        self._may_follow = Memo(self._stay_apart, 300_000)
-
-        self._matcher = ahocorasick.Automaton()
-        lowest = min(self._scores.values()) - _UNKNOWN_PENALTY
-        for character in self._alphabet.difference(ids):
-            self._matcher.add_word(character, (lowest, 1, character, self._spelled(character)))
-        for text, score in self._scores.items():
-            self._matcher.add_word(text, (score, len(text), text, ids[text]))
-        self._matcher.make_automaton()
-
-    def _spelled(self, text: str) -> bytes:
-        """The ids of characters that are no piece: their bytes, or else the unknown id."""
-        ids = [self._bytes[byte] for byte in text.encode()] if self._bytes else [self._unknown]
-        return struct.pack(f"<{len(ids)}i", *ids)
+        self._longest = max(map(len, self._steps))
+        self._beginnings = {text[:end] for text in self._steps for end in range(len(text))}
+        self._histories = Memo(self._history, _REMEMBERED)
+        self._may_follow = Memo(self._stay_apart, _REMEMBERED)
+        self._matches = Memo(self._match, _REMEMBERED)
+
+    def _spelled(self, character: str) -> _Step:
+        """The step over a character that is no piece: its bytes, or else the unknown id."""
+        ids = [self._bytes[byte] for byte in character.encode()] if self._bytes else [self._unknown]
+        return self._unknown_score, 1, character, struct.pack(f"<{len(ids)}i", *ids)
+
+    def _match(self, recent: str) -> tuple[str, tuple[_Step, ...], _Step]:
+        """The longest ending that a piece may go on from, and the pieces that end here.
+
+        Those are the longer ones, longest first, and then that of the last character alone.
+        """
+        endings = [recent[start:] for start in range(len(recent) + 1)]
+        longer = tuple(self._steps[ending] for ending in endings[:-2] if ending in self._steps)
+        single = self._steps.get(recent[-1]) or self._spelled(recent[-1])
+        return next(filter(self._beginnings.__contains__, endings)), longer, single
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
         """Each state of merging a piece's characters: the next merge's score and the two ends."""
@@ -121,26 +128,21 @@ class Segmenter:
 
     def stream(self, text: str) -> Iterator[bytes]:
         """The ids of ``text``, a stretch at a time, each as soon as it is found to be final."""
-        if self._alphabet.issuperset(text):
-            return self._search(text)
-        runs = ((known, "".join(run)) for known, run in groupby(text, self._alphabet.__contains__))
-        parts = (self._search(run) if known else [self._spelled(run)] for known, run in runs)
-        return (ids for part in parts for ids in part)
-
-    def _search(self, text: str) -> Iterator[bytes]:
-        merges, may_follow = self._merges, self._may_follow
+        merges, may_follow, matches = self._merges, self._may_follow, self._matches
         window: list[_Step] = [(0.0, 0, "", b"")]
-        reached, due = -1, 2 * self._longest
-        for end, step in self._matcher.iter(text):
+        recent, due = "", 2 * self._longest
+        for character in text:
+            recent, longer, single = matches[recent + character]
             if merges:
-                if end == reached or not may_follow[window[-step[1]][2], step[2]]:
-                    continue
+                for step in longer:
+                    if may_follow[window[-step[1]][2], step[2]]:
+                        break
+                else:
+                    step = single
             else:
-                rival = window.pop() if end == reached else (-math.inf,)
-                score = window[-step[1]][0] + step[0]
-                step = (score, *step[1:]) if score > rival[0] else rival
+                paths = [(window[-s[1]][0] + s[0], *s[1:]) for s in (*longer, single)]
+                step = max(paths)
             window.append(step)
-            reached = end
             if len(window) > due:
                 settled = _meeting_point(window, self._longest)
                 yield _ids_up_to(window, settled)

@@ -49,6 +49,7 @@ def ids_of(stretches):
 def test_ids_equal_the_librarys_and_decode_to_the_text(table, model, library):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *ODD_TEXTS, None, article(rng), article(rng, 5_000)]
+    texts += ["".join(rng.choices("es't é.,”1\n\r", k=80)) for _ in range(300)]
     docs = table("doc_id long, text string", enumerate(texts)).selectExpr("*", "'x' AS IDS")
     encoded = encode_pieces(docs, model, verify=True)
     assert encoded.columns == ["doc_id", "text", "ids", "n_tokens", "round_trip"]
@@ -104,3 +105,8 @@ def test_odd_ids_decode_as_stated(table, model, library):
 
 def test_empty_table(table, model):
     assert decode_pieces(encode_pieces(table("text string", []), model), model).collect() == []
+
+
+def test_a_table_without_any_text(table, model):
+    encoded = encode_pieces(table("text string", [(None,), ("",)]), model, verify=True)
+    assert encoded.collect() == [(None, None, 0, True), ("", [], 0, True)]
