@@ -79,7 +79,8 @@ class Quantised:
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    components = rows["vector"].combine_chunks().flatten().cast(pa.float64(), safe=False)
+    return components.to_numpy().reshape(rows.num_rows, -1)
 
 
 def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -184,20 +185,17 @@ def near_duplicate_vectors(
     finite = F.forall(values, lambda x: F.abs(x) < np.inf)
     usable = finite & F.exists(values, lambda x: x != 0)
     rows = embeddings.select(named(key).cast("long").alias("vec"), F.when(usable, named(vector)))
-    rows = rows.toDF("vec", "vector").where("vec IS NOT NULL").distinct()
+    rows = rows.toDF("vec", "vector").where("vec IS NOT NULL")
     fingerprint = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in "ab"])
-    rows = materialize(rows.withColumn("fingerprint", fingerprint))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(
-            F.min("vec").alias("vec"),
-            F.count("*").alias("copies"),
-            F.first("vector").alias("vector"),
-        )
+    rows = rows.withColumn("fingerprint", fingerprint)
+    members = materialize(rows.drop("vector").distinct())
+    firsts = members.groupBy("fingerprint").agg(
+        F.min("vec").alias("vec"), F.count("*").alias("copies")
     )
+    vectors = rows.groupBy("fingerprint").agg(F.first("vector").alias("vector"))
+    distinct = materialize(firsts.join(vectors, "fingerprint"))
 
-    comparable = distinct.where("vector IS NOT NULL").select(
-        "vec", "copies", F.col("vector").cast("array<double>").alias("vector")
-    )
+    comparable = distinct.where("vector IS NOT NULL").drop("fingerprint")
     suspects = _suspects(comparable.withColumn("width", F.size("vector")), threshold, block_size)
     links = materialize(_confirm(suspects.join(comparable, "vec"), threshold))
     partners = links.groupBy(F.col("node").alias("vec")).agg(F.sum("partners").alias("partners"))
@@ -212,7 +210,7 @@ def near_duplicate_vectors(
         )
     )
     component = F.coalesce("component_id", "vec")
-    return attach_summary(rows, verdicts, ["fingerprint"], "copies", ["vec"]).select(
+    return attach_summary(members, verdicts, ["fingerprint"], "copies", ["vec"]).select(
         F.col("vec").alias(key),
         "n_links",
         component.alias("component_id"),
