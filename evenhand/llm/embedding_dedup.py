@@ -3,7 +3,8 @@
 A unit vector u is stored as int8 codes times a scale, with the length e of what rounding lost.
 By Cauchy-Schwarz, the cosine of u and v is at most their codes' scaled product plus
 ``e_u + e_v + e_u * e_v``. Blocks of codes meet in tiles, and only pairs whose bound reaches the
-threshold are recomputed in double precision. Only their vectors are shuffled at full size.
+threshold are recomputed in double precision. Vectors are quantised where they are read, and only
+those of such pairs are fetched again at full size.
 
 Nothing is missed, so the number of tiles grows with the square of the number of distinct vectors.
 A tile reports a count and one link per vector, never its pairs.
@@ -11,6 +12,7 @@ A tile reports a count and one link per vector, never its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenhand.cluster import materialize
-from evenhand.llm.batches import named, unpack
+from evenhand.llm.batches import named, pack, slices, unpack
 from evenhand.llm.components import connected_components, merge_labels, with_component
-from evenhand.operators.joins import attach_summary
+from evenhand.operators.joins import attach_summary, broadcast_if_small
 
 _TILE = ["width", "low", "high"]
-_STRIPE_ROWS = 256
+# The codes of a block. Each block is sent to every other, so larger ones mean less to shuffle.
+_BLOCK_BYTES = 4 << 20
+# A tile is worked through in square patches of this side, whose products fit the processor's cache.
+_PATCH = 512
 # Products of this many int8 pairs add up exactly in float32, whose matrix product is fast.
 _EXACT_WIDTH = 1024
 # Covers the float32 rounding in scaling a product and in adding the error terms.
@@ -63,48 +68,101 @@ class Quantised:
             bounds += left[:, at : at + _EXACT_WIDTH] @ right[:, at : at + _EXACT_WIDTH].T
         bounds *= self.scales[rows, None]
         bounds *= self.scales[columns]
-        bounds += self.errors[rows, None] * (1 + self.errors.max()) + _ROUNDING_ALLOWANCE
+        bounds += self.errors[rows, None] * (1 + self.errors[columns].max()) + _ROUNDING_ALLOWANCE
         bounds += self.errors[columns]
         return bounds
 
     def possible_pairs(self, n_low: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Rows that may be similar: of the first ``n_low`` and the rest, or of all if none rest."""
-        for first in range(0, n_low, _STRIPE_ROWS):
-            start = n_low if n_low < len(self.codes) else first
-            rows = slice(first, min(first + _STRIPE_ROWS, n_low))
-            bounds = self.cosine_bounds(rows, slice(start, None))
-            left, right = np.divmod(np.flatnonzero(bounds >= threshold), bounds.shape[1])
-            ordered = left + first < right + start
-            yield left[ordered] + first, right[ordered] + start
+        n_rows = len(self.codes)
+        for first in range(0, n_low, _PATCH):
+            rows = slice(first, min(first + _PATCH, n_low))
+            for start in range(n_low if n_low < n_rows else first, n_rows, _PATCH):
+                bounds = self.cosine_bounds(rows, slice(start, start + _PATCH))
+                left, right = np.divmod(np.flatnonzero(bounds >= threshold), bounds.shape[1])
+                ordered = left + first < right + start
+                if ordered.any():
+                    yield left[ordered] + first, right[ordered] + start
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["vector"].combine_chunks().flatten().cast(pa.float64(), safe=False)
-    return components.to_numpy().reshape(rows.num_rows, -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), -1)
 
 
 def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosines of the given pairs, from one product of just the rows that occur in them."""
 
     def involved(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        occurs = np.bincount(side, minlength=len(vectors)) > 0
+        first = side.min()
+        occurs = np.bincount(side - first) > 0
+        rows = vectors[first + np.flatnonzero(occurs)]
         # Scaling by a power of two loses no digit, and keeps the squares from overflowing.
-        exponents = np.frexp(np.abs(vectors[occurs]).max(axis=1, keepdims=True))[1]
-        return np.ldexp(vectors[occurs], -exponents), (np.cumsum(occurs) - 1)[side]
+        exponents = np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1]
+        return np.ldexp(rows, -exponents), (np.cumsum(occurs) - 1)[side - first]
 
     (ones, i), (others, j) = involved(left), involved(right)
     squares = (ones**2).sum(axis=1)[i] * (others**2).sum(axis=1)[j]
     return (ones @ others.T)[i, j] / np.sqrt(squares)
 
 
-def _quantise_block(rows: pa.Table) -> pa.Table:
-    block = Quantised.of(_matrix(rows))
-    parts = {"ids": rows["vec"].to_numpy(), **vars(block)}
+def _distinct_codes(rows: DataFrame) -> DataFrame:
+    """The codes, scale and error of each distinct vector, under its smallest key."""
+
+    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "vector"):
+            widths = batch["width"].to_numpy()
+            for width in np.unique(widths):
+                alike = batch.filter(widths == width)
+                small = Quantised.of(_matrix(alike["vector"]))
+                codes = pack(small.codes.ravel(), width * np.arange(alike.num_rows + 1))
+                carried = {name: alike[name] for name in ("fingerprint", "vec", "width")}
+                yield pa.record_batch(
+                    carried | {"codes": codes, "scale": small.scales, "error": small.errors}
+                )
+
+    schema = (
+        "fingerprint struct<a long, b long>, "
+        "vec long, width int, codes binary, scale float, error float"
+    )
+    return (
+        rows.mapInArrow(quantise, schema)
+        .groupBy("fingerprint")
+        .agg(F.min(F.struct("vec", "width", "codes", "scale", "error")).alias("first"))
+        .select("first.*")
+    )
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    parts = {
+        "ids": rows["vec"].to_numpy(),
+        "codes": unpack(rows["codes"], np.int8)[0],
+        "scales": rows["scale"].to_numpy(),
+        "errors": rows["error"].to_numpy(),
+    }
     place = {name: rows[name][:1] for name in ("width", "block", "n_blocks")}
     return pa.table(place | {name: [values.tobytes()] for name, values in parts.items()})
 
 
-def _suspects(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _blocks(codes: DataFrame, widths: DataFrame, block_size: int) -> DataFrame:
+    """A row per block. A width has as few as fit in memory and still give each core two tiles."""
+    count = F.col("count")
+    to_fit = F.greatest(count / block_size, count * F.col("width") / _BLOCK_BYTES)
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    to_share = F.least(count / _PATCH, F.lit(math.isqrt(4 * cores)))
+    widths = widths.withColumn("n_blocks", F.ceil(F.greatest(to_fit, to_share)))
+    return (
+        attach_summary(codes, widths, ["width"], "count", ["vec"])
+        .withColumn("block", F.pmod(F.xxhash64("vec", F.lit("block")), F.col("n_blocks")))
+        .groupBy("width", "block")
+        .applyInArrow(
+            _pack_block,
+            "width int, block long, n_blocks long, "
+            "ids binary, codes binary, scales binary, errors binary",
+        )
+    )
+
+
+def _suspects(blocks: DataFrame, threshold: float) -> DataFrame:
     """Per tile, the vectors that have a pair there whose bound reaches the threshold."""
 
     def screen(tile: pa.Table) -> pa.Table:
@@ -121,18 +179,6 @@ def _suspects(distinct: DataFrame, threshold: float, block_size: int) -> DataFra
         sides = (np.flatnonzero(suspect) >= offsets[1]).astype(np.int8)
         return tile.select([*_TILE, "block"]).take(sides).append_column("vec", [ids[suspect]])
 
-    widths = distinct.groupBy("width").count()
-    widths = widths.withColumn("n_blocks", F.ceil(F.col("count") / block_size))
-    blocks = (
-        attach_summary(distinct, widths, ["width"], "count", ["vec"])
-        .withColumn("block", F.pmod(F.xxhash64("vec", F.lit("block")), F.col("n_blocks")))
-        .groupBy("width", "block")
-        .applyInArrow(
-            _quantise_block,
-            "width int, block long, n_blocks long, "
-            "ids binary, codes binary, scales binary, errors binary",
-        )
-    )
     return (
         blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -147,7 +193,8 @@ def _confirm(suspects: DataFrame, threshold: float) -> DataFrame:
     def confirm(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("vec", "ascending")])
         ids, copies, blocks = (tile[name].to_numpy() for name in ("vec", "copies", "block"))
-        vectors, n_low = _matrix(tile), np.count_nonzero(blocks == blocks[0])
+        vectors = _matrix(tile["vector"].combine_chunks())
+        n_low = np.count_nonzero(blocks == blocks[0])
         partners, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for left, right in Quantised.of(vectors).possible_pairs(n_low, threshold):
             linked = _cosines(vectors, left, right) >= threshold
@@ -166,7 +213,7 @@ def near_duplicate_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     threshold: float = 0.95,
-    block_size: int = 4096,
+    block_size: int = 65_536,
 ) -> DataFrame:
     """Link all vectors whose cosine in double precision is ``threshold`` or more, and group them.
 
@@ -175,6 +222,9 @@ def near_duplicate_vectors(
     different lengths. Rows with a null key are left out. A key names one vector, and rows that
     repeat it count once. Other columns are ignored, and an empty table gives no rows.
 
+    Args:
+        block_size: About the most vectors in a block. It does not change the result.
+
     Returns:
         A row per integer ``key``, with ``n_links`` (other vectors linked directly),
         ``component_id`` (the smallest key that links reach) and ``kept`` (that is its own).
@@ -187,17 +237,20 @@ def near_duplicate_vectors(
     rows = embeddings.select(named(key).cast("long").alias("vec"), F.when(usable, named(vector)))
     rows = rows.toDF("vec", "vector").where("vec IS NOT NULL")
     fingerprint = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in "ab"])
-    rows = rows.withColumn("fingerprint", fingerprint)
+    rows = rows.withColumns({"fingerprint": fingerprint, "width": F.array_size("vector")})
     members = materialize(rows.drop("vector").distinct())
-    firsts = members.groupBy("fingerprint").agg(
-        F.min("vec").alias("vec"), F.count("*").alias("copies")
+    distinct = materialize(
+        members.groupBy("fingerprint", "width").agg(
+            F.min("vec").alias("vec"), F.count("*").alias("copies")
+        )
     )
-    vectors = rows.groupBy("fingerprint").agg(F.first("vector").alias("vector"))
-    distinct = materialize(firsts.join(vectors, "fingerprint"))
 
-    comparable = distinct.where("vector IS NOT NULL").drop("fingerprint")
-    suspects = _suspects(comparable.withColumn("width", F.size("vector")), threshold, block_size)
-    links = materialize(_confirm(suspects.join(comparable, "vec"), threshold))
+    comparable = rows.where("vector IS NOT NULL")
+    blocks = _blocks(_distinct_codes(comparable), distinct.groupBy("width").count(), block_size)
+    suspects = materialize(_suspects(blocks, threshold))
+    wanted = broadcast_if_small(distinct.select("vec", "copies").join(suspects, "vec", "semi"))
+    originals = comparable.drop("fingerprint").join(wanted, "vec").dropDuplicates(["vec"])
+    links = materialize(_confirm(suspects.join(originals, ["vec", "width"]), threshold))
     partners = links.groupBy(F.col("node").alias("vec")).agg(F.sum("partners").alias("partners"))
     verdicts = (
         with_component(distinct, "vec", connected_components(links))
@@ -205,8 +258,8 @@ def near_duplicate_vectors(
         .selectExpr(
             "fingerprint",
             "copies",
-            "if(vector IS NULL, 0, copies - 1 + coalesce(partners, 0)) AS n_links",
-            "if(vector IS NULL, NULL, component_id) AS component_id",
+            "if(width IS NULL, 0, copies - 1 + coalesce(partners, 0)) AS n_links",
+            "if(width IS NULL, NULL, component_id) AS component_id",
         )
     )
     component = F.coalesce("component_id", "vec")

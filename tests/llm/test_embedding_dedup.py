@@ -58,5 +58,17 @@ def test_bounds_hold_and_are_tight(width):
     assert slack[:100, :100].max() < 0.03
 
 
+@pytest.mark.parametrize("n_low", [700, 1_300])
+def test_patches_offer_every_similar_pair_once(n_low):
+    vectors = unit_rows(np.random.default_rng(n_low).normal(size=(1_300, 4)))
+    offered = np.zeros((1_300, 1_300), int)
+    for pairs in Quantised.of(vectors).possible_pairs(n_low, 0.95):
+        np.add.at(offered, pairs, 1)
+    left, right = np.indices(offered.shape)
+    in_tile = left < right if n_low == 1_300 else (left < n_low) & (right >= n_low)
+    assert (offered <= in_tile).all()
+    assert offered[in_tile & (vectors @ vectors.T >= 0.95)].all()
+
+
 def test_empty_table(table):
     assert near_duplicate_vectors(table(SCHEMA, [])).collect() == []
