@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,18 @@ def bounded_sample(df: DataFrame, size: int, seed: int) -> DataFrame:
     return materialize(df.where(luck < share).orderBy(luck).limit(size))
 
 
+def _known_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
+    known = labels.select(named(key).alias("doc"), named(label).try_cast("int").alias("label"))
+    return known.where("doc IS NOT NULL AND label IN (0, 1)").distinct()
+
+
+def sampling_bias(labels: DataFrame, key: str, label: str, per_class: int) -> float:
+    """How much higher the log-odds of label 1 are in :func:`labelled_texts` than in ``labels``."""
+    sizes = dict(_known_labels(labels, key, label).groupBy("label").count().collect())
+    zeros, ones = (max(sizes.get(y, 0), per_class, 1) for y in (0, 1))
+    return math.log(zeros / ones)
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int, seed: int
 ) -> DataFrame:
@@ -26,8 +40,7 @@ def labelled_texts(
     Other labels, null among them, are ignored. The bound is what allows the labels to be
     broadcast, so that no text is shuffled.
     """
-    known = labels.select(named(key).alias("doc"), named(label).try_cast("int").alias("label"))
-    known = materialize(known.where("doc IS NOT NULL AND label IN (0, 1)").distinct())
+    known = materialize(_known_labels(labels, key, label))
     zeros, ones = (bounded_sample(known.where(f"label = {y}"), per_class, seed) for y in (0, 1))
     texts = docs.select(named(key).alias("doc"), named(text).alias("text"))
     return texts.join(F.broadcast(zeros.union(ones)), "doc")

@@ -17,7 +17,7 @@ from evenhand.llm import kneser_ney
 from evenhand.llm.batches import lists, map_column, named, owners_of, slices, sums_between
 from evenhand.llm.descent import minimize
 from evenhand.llm.partenum import ShingleSets
-from evenhand.llm.samples import labelled_texts
+from evenhand.llm.samples import labelled_texts, sampling_bias
 
 # Every text counts as this many neutral words longer, so that one odd word cannot decide.
 _NEUTRAL_WORDS = 30
@@ -125,11 +125,12 @@ def _count_grams(sample: DataFrame, order: int, max_grams: int) -> tuple[np.ndar
     return table["gram"].to_numpy(), columns[:, :4], columns[:, 4:]
 
 
-def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _calibrate(ratios: np.ndarray, labels: np.ndarray, bias: float) -> np.ndarray:
+    """The line for all documents, from a sample whose log-odds are too high by ``bias``."""
     inputs = np.column_stack([_strength(ratios), np.ones(len(ratios))])
 
     def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds, away = inputs @ line, (line - _PRIOR_LINE) / _PRIOR_SPREAD
+        log_odds, away = inputs @ line + bias, (line - _PRIOR_LINE) / _PRIOR_SPREAD
         value = np.logaddexp(0, log_odds).sum() - labels @ log_odds + away @ away / 2
         return value, (_sigmoid(log_odds) - labels) @ inputs + away / _PRIOR_SPREAD
 
@@ -161,6 +162,7 @@ def fit_toxicity(
         min_evidence, min_contrast: What it takes for an n-gram to keep separate counts per class;
             see :func:`evenhand.llm.kneser_ney.telling_grams`.
         documents_per_class: Bounds the sample of labelled documents, which are used whole.
+            Scores still reflect the classes' shares of all labels, not of the sample.
         max_grams: Bounds the model. The n-grams of the fewest texts are left to the lower orders.
     """
     if not 1 <= order <= kneser_ney.MAX_ORDER or not 0 < discount < 1:
@@ -186,5 +188,6 @@ def fit_toxicity(
     unseen = score_toxicity(sample.where("part >= 2"), trial, keep=["label"])
     unseen = unseen.selectExpr("toxic_fit - ordinary_fit AS ratio", "label").toArrow()
     unseen = unseen.sort_by([("ratio", "ascending"), ("label", "ascending")])
-    line = _calibrate(unseen["ratio"].to_numpy(), unseen["label"].to_numpy())
+    bias = sampling_bias(labels, key, label, documents_per_class)
+    line = _calibrate(unseen["ratio"].to_numpy(), unseen["label"].to_numpy(), bias)
     return ToxicityModel(fit(np.array([[1, 0], [0, 1], [1, 0], [0, 1]])), *line.tolist())

@@ -76,6 +76,15 @@ def test_held_out_accuracy_and_odd_texts(table):
     assert rows[303].score == rows[0].score
 
 
+def test_a_bounded_sample_does_not_inflate_the_rare_class(table):
+    rng = random.Random(3)
+    docs = table(SCHEMA, [(i, paragraph(rng, 20)) for i in range(4_000)])
+    labels = table(LABELS, [(i, int(i % 10 == 0)) for i in range(4_000)])
+    model = fit_toxicity(docs, labels, documents_per_class=400)
+    [[mean]] = score_toxicity(docs, model).groupBy().avg("score").collect()
+    assert mean == pytest.approx(0.1, abs=0.04)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_both_classes_all_texts_score_alike(table, labels):
     docs = table(SCHEMA, [(1, "some words"), (2, "other text"), (3, "unseen")])
