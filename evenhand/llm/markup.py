@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _HREF = re.compile(r"""\shref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
 
 
@@ -38,8 +40,12 @@ class Page:
     links: list[str]
 
 
+def _unescaped(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _tidy(text: str) -> str:
-    text = unescape(text)
+    text = _unescaped(text)
     if any(space in text for space in ("  ", *"\t\r\f\v\xa0")):
         text = _SPACES.sub(" ", text)
     return "\n".join(filter(None, map(str.strip, text.split("\n"))))
@@ -57,7 +63,7 @@ def read_page(html: str) -> Page:
             if tag in _BLOCKS:
                 pieces.append("\n")
             elif tag == "a" and (href := _HREF.search(attributes)):
-                links.append(unescape(href[href.lastindex]))
+                links.append(_unescaped(href[href.lastindex]))
         elif hidden and title is None and hidden.lower() == "title":
             title = _tidy(content).replace("\n", " ")
     return Page(title, _tidy("".join([*pieces, html[done:]])), links)

@@ -37,6 +37,13 @@ def test_pages_read_the_same_before_any_amount_of_unclosed_markup(unclosed):
     assert read_page(HTML + unclosed * 200_000) == Page("Café", TEXT, ["/x?a=1&b=2"])
 
 
+def test_character_references_of_any_length():
+    # The overlong references are made up for the test.
+    huge, padded = f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"
+    page = read_page(f'<a href="{padded}">{huge}{padded}&#0;&#1114109;')
+    assert page == Page(None, "\ufffdA\ufffd\U0010fffd", ["A"])
+
+
 def test_derivatives_keep_links_headers_and_digests(table):
     stated = "sha256:" + hashlib.sha256(HTML.encode()).hexdigest()
     warc = [
