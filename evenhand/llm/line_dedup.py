@@ -29,7 +29,7 @@ def _lines(text: str) -> Column:
 
 
 def _boilerplate(pages: DataFrame, text: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """Per ``site``, its ``n_pages`` and the fingerprints of its ``boilerplate`` lines.
+    """Per ``site``, its ``n_pages`` and the sorted fingerprints of its ``boilerplate`` lines.
 
     A site has fewer such lines than its mean page has lines, divided by ``max_ratio``.
     """
@@ -44,13 +44,24 @@ def _boilerplate(pages: DataFrame, text: str, max_ratio: float, min_pages: int)
     )
     totals = counts.groupBy("site").agg(F.max("n").alias("n_pages"), F.count("*").alias("rows"))
     too_common = (F.col("line") != blank) & (F.col("n") / F.col("n_pages") > max_ratio)
+    halvings = F.expr("sequence(int(log2(size(boilerplate) + 1)), 0, -1)")
     return (
         attach_summary(counts, totals, ["site"], "rows", ["line"])
         .groupBy("site", "n_pages")
-        .agg(F.collect_list(F.when(too_common, F.col("line"))).alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list(F.when(too_common, F.col("line")))).alias("boilerplate"))
+        .withColumn("strides", F.transform(halvings, lambda power: F.pow(2, power).cast("int")))
     )
 
 
+def _is_listed(fingerprint: Column) -> Column:
+    """A binary search in ``boilerplate``, which is long where a site has copies of a long page."""
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get("boilerplate", at + stride) <= fingerprint, at + stride).otherwise(at)
+
+    return F.get("boilerplate", F.aggregate("strides", F.lit(0), advance)).eqNullSafe(fingerprint)
+
+
 def remove_boilerplate_lines(
     pages: DataFrame,
     site: Column | str,
@@ -79,7 +90,8 @@ def remove_boilerplate_lines(
     sites = _boilerplate(sited, source, max_ratio, min_pages)
 
     def stays(line: Column) -> Column:
-        return ~F.array_contains("boilerplate", _fingerprint(line))
+        # As an array's element, the fingerprint is computed once for all steps of the search.
+        return ~F.exists(F.array(_fingerprint(line)), _is_listed)
 
     def size(lines: str) -> Column:
         return F.coalesce(F.array_size(lines), F.lit(0)).cast("long")

@@ -54,6 +54,15 @@ def test_a_line_at_exactly_the_ratio_stays_and_other_columns_pass(table):
     assert rows[3] == (3, "a", "own", {1: 2}, 3, 3, 2)
 
 
+def test_lists_of_any_length_are_searched_to_both_ends(table):
+    lengths = [*range(10), 15, 16, 17, 40_000]
+    shared = {n: "".join(f"line {i}\n" for i in range(n)) for n in lengths}
+    rows = [(page, str(n), f"{shared[n]}own {page}") for n in lengths for page in range(3)]
+    result = remove_boilerplate_lines(table(SCHEMA, rows), "site").collect()
+    expected = [(page, str(n), f"own {page}", n + 1, n) for n in lengths for page in range(3)]
+    assert sorted(result) == sorted(expected)
+
+
 def test_hosts(table):
     hosts = {
         "https://WWW.Example.org./a?b=c": "example.org",
