@@ -69,12 +69,12 @@ def find_candidates(
     )
     origin = (named(path) if path else F.lit(None)).cast("string").alias("path")
     # Odd pieces are candidates, and even ones the text between them.
-    around = f"""inline(transform(sequence(1, size(pieces) - 1, 2), i -> named_struct(
+    around = f"""transform(sequence(1, size(pieces) - 1, 2), i -> named_struct(
         'i', i,
         'reach', length(pieces[i - 1]) + length(pieces[i]),
         'value', pieces[i],
         'before', right(concat_ws('', get(pieces, i - 2), pieces[i - 1]), {_CONTEXT_CHARS}),
-        'after', left(pieces[i + 1], {_CONTEXT_CHARS}))))"""
+        'after', left(pieces[i + 1], {_CONTEXT_CHARS}))) AS found"""
     so_far = Window.partitionBy("doc", "version", "path").orderBy("i")
     return (
         docs.select(
@@ -86,8 +86,8 @@ def find_candidates(
         )
         .where("size(pieces) > 1")
         .selectExpr("doc", "version", "path", around)
-        .repartition("doc", "version")
-        .distinct()
+        .dropDuplicates(["doc", "version", "path"])
+        .select("doc", "version", "path", F.inline("found"))
         .withColumn("start", F.sum("reach").over(so_far) - F.length("value"))
         .select(F.col("doc").alias(key), "path", "start", "value", "before", "after")
     )
