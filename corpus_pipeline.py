@@ -44,9 +44,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats across its documents, and recount ``n_chars`` there.
 
+    Copies of a document keep its body however many they are, so that the next stage can keep one.
     Every row stays, even if it is repeated or its text is null or ends up empty.
     """
-    cleaned = remove_boilerplate_lines(_shielded(docs), "source")
+    cleaned = remove_boilerplate_lines(_shielded(docs), "source", copy_share=0.5)
     n_chars = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _shaped_like(docs, cleaned.withColumn("n_chars", n_chars))
 

@@ -62,12 +62,32 @@ def _is_listed(fingerprint: Column) -> Column:
     return F.get("boilerplate", F.aggregate("strides", F.lit(0), advance)).eqNullSafe(fingerprint)
 
 
+def _is_boilerplate(line: Column) -> Column:
+    # As an array's element, the fingerprint is computed once for all steps of the search.
+    return F.exists(F.array(_fingerprint(line)), _is_listed)
+
+
+def _with_lists(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    hashable = [name for name, kind in pages.dtypes if "map<" not in kind and "variant" not in kind]
+    return attach_summary(pages, sites, ["site"], "n_pages", hashable)
+
+
+def _furniture(listed: DataFrame, text: str, copy_share: float) -> DataFrame:
+    """Each page reduced to its listed lines, or to none if they are over ``copy_share`` of it."""
+    frequent = F.array_join(F.filter(_lines(text), _is_boilerplate), "\n")
+    return listed.withColumn("frequent", frequent).select(
+        "site",
+        F.when(F.length("frequent") <= copy_share * F.length(text), F.col("frequent")).alias(text),
+    )
+
+
 def remove_boilerplate_lines(
     pages: DataFrame,
     site: Column | str,
     text: str = "text",
     max_ratio: float = 0.05,
     min_pages: int = 3,
+    copy_share: float | None = None,
 ) -> DataFrame:
     """Drop each line that more than ``max_ratio`` of the pages of its own site have.
 
@@ -80,26 +100,33 @@ def remove_boilerplate_lines(
     place of any columns of those names. Blank lines stay, and so does a line at exactly the ratio.
     A null or empty text stays as it is, has no lines and counts as a page. Pages with a null site
     form one site. Repeated rows are pages each time. An empty table gives no rows.
+
+    Args:
+        copy_share: Protects a page that its site has so often that its own body is frequent. Pages
+            with more than this share of their characters in frequent lines are taken for copies,
+            and the lines are counted again without theirs. Such pages then lose only what other
+            pages repeat too, and a search for near copies can still keep one of them.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
+    if copy_share is not None and not 0 < copy_share < 1:
+        raise ValueError("copy_share must be between 0 and 1")
     names = pages.columns
     places = [f"_{i}" for i in range(len(names))]
     source = places[names.index(text)]
     sited = pages.select("*", named(site) if isinstance(site, str) else site).toDF(*places, "site")
     sites = _boilerplate(sited, source, max_ratio, min_pages)
-
-    def stays(line: Column) -> Column:
-        # As an array's element, the fingerprint is computed once for all steps of the search.
-        return ~F.exists(F.array(_fingerprint(line)), _is_listed)
+    if copy_share is not None:
+        furniture = _furniture(_with_lists(sited, sites), source, copy_share)
+        sites = _boilerplate(furniture, source, max_ratio, min_pages)
 
     def size(lines: str) -> Column:
         return F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
 
     cleaned = (
-        attach_summary(sited, sites, ["site"], "n_pages", _hashable(sited))
+        _with_lists(sited, sites)
         .withColumn("lines", _lines(source))
-        .withColumn("left", F.filter("lines", stays))
+        .withColumn("left", F.filter("lines", lambda line: ~_is_boilerplate(line)))
         .withColumn(source, F.coalesce(F.array_join("left", "\n"), source))
     )
     return cleaned.select(
@@ -107,7 +134,3 @@ def remove_boilerplate_lines(
         size("lines").alias("n_lines"),
         (size("lines") - size("left")).alias("n_dropped_lines"),
     )
-
-
-def _hashable(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]

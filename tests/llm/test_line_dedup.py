@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from evenhand.llm.line_dedup import host_of, remove_boilerplate_lines
-from tests.llm.prose import article, paragraph
+from tests.llm.prose import article, edited, paragraph
 
 SCHEMA = "page_id long, site string, text string"
 
@@ -63,6 +63,23 @@ def test_lists_of_any_length_are_searched_to_both_ends(table):
     assert sorted(result) == sorted(expected)
 
 
+@pytest.mark.parametrize("salted", [False, True])
+def test_copies_keep_their_body_and_lose_their_footer(request, table, salted):
+    if salted:
+        request.getfixturevalue("no_broadcast")
+    rng = random.Random(2)
+    copied, reworded = article(rng, 6), article(rng, 6)
+    bodies = [article(rng, 4) for _ in range(40)] + [copied] * 40
+    bodies += [edited(rng, reworded, 2) for _ in range(40)]
+    rows = [(page, "a", f"{body}\nCookies") for page, body in enumerate(bodies)]
+    untouched = [(200, "a", None), (201, "a", ""), *[(202, None, copied)] * 3]
+    pages = table(SCHEMA, rows + untouched).selectExpr("*", "1 AS frequent")
+
+    spared = remove_boilerplate_lines(pages, "site", copy_share=0.5)
+    assert [row.text for row in sorted(spared.collect())] == bodies + [t for *_, t in untouched]
+    assert remove_boilerplate_lines(pages, "site").where("page_id = 40").first().text == ""
+
+
 def test_hosts(table):
     hosts = {
         "https://WWW.Example.org./a?b=c": "example.org",

@@ -15,10 +15,9 @@ LABELS = "doc_id long, quality int, toxic int"
 EXTRAS = ["'mine' AS kept", "1 AS n_lines", "2 AS component_id", "3 AS position"]
 
 
-def write_tables(table, folder, rows):
+def write_tables(table, folder, rows, labels=((0, 1, 0), (100, 0, 0), (1, None, None))):
     table(SCHEMA, rows).selectExpr("*", *EXTRAS).write.parquet(f"{folder}/documents.parquet")
-    labels = table(LABELS, [(0, 1, 0), (100, 0, 0), (1, None, None)])
-    labels.write.parquet(f"{folder}/labels.parquet")
+    table(LABELS, labels).write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_takes_effect(spark, table, tmp_path):
@@ -45,6 +44,19 @@ def test_each_stage_takes_effect(spark, table, tmp_path):
     assert sorted(decoded) == sorted((row.doc_id, row.text) for row in mixed)
 
 
+def test_one_whole_document_is_left_of_a_third_of_the_corpus(spark, table, tmp_path):
+    rng = random.Random(2)
+    copied, reworded = article(rng, 6), article(rng, 6)
+    bodies = [article(rng, 5) for _ in range(40)] + [copied] * 40
+    bodies += [edited(rng, reworded, 1) for _ in range(40)]
+    rows = [(i, f"{body}\nAll rights reserved.", None, "a", None) for i, body in enumerate(bodies)]
+    write_tables(table, tmp_path, rows, labels=[(0, 1, 0)])
+
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    decoded = decode_pieces(tokens, PieceModel.load()).select("doc_id", "text").collect()
+    assert dict(decoded) == {doc: bodies[doc] for doc in [*range(41), 80]}
+
+
 @pytest.mark.parametrize(
     ("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [0, 4, 2, 0, 4]))
 )
