@@ -125,7 +125,9 @@ def write_warc(
     files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     for status in files.listStatus(path(folder)):
         if (name := status.getPath().getName()).endswith(".txt"):
-            files.rename(status.getPath(), path(folder, name.removesuffix(".txt") + ".warc.gz"))
+            target = path(folder, name.removesuffix(".txt") + ".warc.gz")
+            if not files.rename(status.getPath(), target):
+                raise OSError(f"Could not rename {name} in {folder}; readers would pass it over.")
 
 
 def _cut_records(chunks: Iterable[bytes]) -> Iterator[bytes]:
