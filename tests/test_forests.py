@@ -1,8 +1,10 @@
 """Forests: what their trees learn from, and what growing them costs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from evenhand.models.kernels import LeafKernel
 from evenhand.models.learners import Forest, TrainingSet
 
 
@@ -36,3 +38,19 @@ def test_a_forest_keeps_nothing_per_record_and_tree(spark, steps, monkeypatch):
     monkeypatch.setattr("pyspark.RDD.unpersist", measured)
     assert list(Forest(weighted=True).impurity_importance(steps).values()) == [1]
     assert 0 < sum(kept) < 20 * steps.size
+
+
+@pytest.fixture(scope="module")
+def stairs():
+    """300 trees that cut x or y into 200 steps, and records whose probability is (x + y) / 400."""
+    cut, uncut = [(low, low + 1) for low in range(200)], [(-np.inf, np.inf)] * 200
+    bounds = {("x", None): (cut + uncut) * 150, ("y", None): (uncut + cut) * 150}
+    points = np.random.default_rng(1).integers(200, size=(500, 2))
+    kernel = LeafKernel([np.arange(200) / 200] * 300, bounds, boosted=False)
+    return kernel, pd.DataFrame(points, columns=["x", "y"])
+
+
+def test_a_large_forest_is_scored_in_tiles_that_fit_the_cache(stairs):
+    kernel, records = stairs
+    assert max(tile.nbytes for tile in kernel._merged(records)) <= 128 << 10
+    np.testing.assert_allclose(kernel.predict(records), (records.x + records.y) / 400)
