@@ -6,6 +6,7 @@ import pytest
 
 from evenhand.models.kernels import LeafKernel
 from evenhand.models.learners import Forest, TrainingSet
+from evenhand.plans.forest_release import release_forests, score_with_release
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,11 @@ def test_a_large_forest_is_scored_in_tiles_that_fit_the_cache(stairs):
     kernel, records = stairs
     assert max(tile.nbytes for tile in kernel._merged(records)) <= 128 << 10
     np.testing.assert_allclose(kernel.predict(records), (records.x + records.y) / 400)
+
+
+def test_a_release_is_scored_without_an_object_per_leaf(spark, steps, tmp_path, monkeypatch):
+    release = release_forests(spark, {"steps": steps}, str(tmp_path), trees=3)
+    monkeypatch.delattr("evenhand.models.stored.Leaf.from_bounds")
+    scored = score_with_release(release, "steps", steps.records)
+    found = scored.select("outcome", "n_reached", "depth", "probability").distinct().collect()
+    assert sorted(found) == [(0, 3, 1, 0), (1, 3, 1, 1)]
