@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -121,3 +122,19 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def count_jobs(spark):
+    """Runs a function and counts the Spark jobs that it starts."""
+
+    def count(work):
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            work()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count
