@@ -1,5 +1,7 @@
 """Boosted trees against MLlib and against their definition, and the passes that they take."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,3 +49,10 @@ def test_each_leaf_follows_the_residuals_of_all_earlier_trees(records, shared):
 
 def test_boosting_takes_about_one_pass_per_tree(shared, count_jobs):
     assert count_jobs(lambda: Boosting(weighted=True, trees=15).fit(shared)) < 30
+
+
+def test_boosted_trees_are_the_same_however_the_records_are_shared_out(shared, monkeypatch):
+    learner = Boosting(weighted=True, trees=4, depth=3)
+    expected = learner.fit(shared)
+    monkeypatch.setattr("evenhand.models.boosting._LEAST_TASK_ROWS", 500)
+    assert learner.fit(replace(shared, records=shared.records.repartition(4))) == expected
