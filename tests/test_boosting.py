@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from evenhand.models.export import export_trees
-from evenhand.models.learners import Boosting, TrainingSet
+from evenhand.models.learners import Boosting, TrainingSet, fit_models
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,9 @@ def test_boosted_trees_are_the_same_however_the_records_are_shared_out(shared, m
     expected = learner.fit(shared)
     monkeypatch.setattr("evenhand.models.boosting._LEAST_TASK_ROWS", 500)
     assert learner.fit(replace(shared, records=shared.records.repartition(4))) == expected
+
+
+def test_fits_with_and_without_weights_take_few_passes_side_by_side(shared, count_jobs):
+    learners, models = {"plain": Boosting(False, 8), "weighted": Boosting(True, 8)}, {}
+    assert 0 < count_jobs(lambda: models.update(fit_models(shared, learners))) < 50
+    assert models["plain"] != models["weighted"]
