@@ -1,6 +1,7 @@
 """Fitted models: logistic ones against exact fits, and trees by their held-out accuracy."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -220,6 +221,13 @@ def test_fits_that_run_out_of_steps_say_so(spark):
     assert not fits.first().converged
 
 
+def test_logistic_fits_share_their_passes(candidates, count_jobs):
+    _, shared = candidates
+    learners = {"plain": Logit(False), "weighted": Logit(True), "blind": Logit(True, ("gender",))}
+    longest = max(count_jobs(partial(learner.fit, shared)) for learner in learners.values())
+    assert count_jobs(lambda: fit_models(shared, learners)) == longest
+
+
 def test_steps_that_overshoot_are_halved(table):
     # Plain Newton steps diverge on these weighted rows.
     rows = [(0.0, 0, 50.0), (0.0, 1, 1.0), (0.001, 0, 50.0), (100.0, 0, 1.0)]
