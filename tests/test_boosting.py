@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from evenhand.defaults import MITIGATED_MODELS
 from evenhand.models.export import export_trees
-from evenhand.models.learners import Boosting, TrainingSet, fit_models
+from evenhand.models.learners import Boosting, TrainingSet, fit_models, model_suite
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +63,7 @@ def test_fits_with_and_without_weights_take_few_passes_side_by_side(shared, coun
     learners, models = {"plain": Boosting(False, 8), "weighted": Boosting(True, 8)}, {}
     assert 0 < count_jobs(lambda: models.update(fit_models(shared, learners))) < 50
     assert models["plain"] != models["weighted"]
+
+
+def test_the_models_that_compete_for_serving_take_few_passes(shared, count_jobs):
+    assert 0 < count_jobs(lambda: fit_models(shared, model_suite(MITIGATED_MODELS, 10))) < 50
