@@ -1,5 +1,6 @@
 """Boosted trees against MLlib and against their definition, and the passes that they take."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from evenhand.cluster import shared_folder
 from evenhand.defaults import MITIGATED_MODELS
 from evenhand.models.export import export_trees
 from evenhand.models.learners import Boosting, TrainingSet, fit_models, model_suite
@@ -67,3 +69,12 @@ def test_fits_with_and_without_weights_take_few_passes_side_by_side(shared, coun
 
 def test_the_models_that_compete_for_serving_take_few_passes(shared, count_jobs):
     assert 0 < count_jobs(lambda: fit_models(shared, model_suite(MITIGATED_MODELS, 10))) < 50
+
+
+def test_training_leaves_no_files_or_cached_blocks_to_later_stages(spark, shared):
+    def held():
+        return {*os.listdir(shared_folder(spark)), *spark.sparkContext._jsc.getPersistentRDDs()}
+
+    before = held()
+    fit_models(shared, model_suite(trees=2))
+    assert held() <= before
