@@ -63,3 +63,11 @@ def test_a_release_is_scored_without_an_object_per_leaf(spark, steps, tmp_path,
     scored = score_with_release(release, "steps", steps.records)
     found = scored.select("outcome", "n_reached", "depth", "probability").distinct().collect()
     assert sorted(found) == [(0, 3, 1, 0), (1, 3, 1, 1)]
+
+
+def test_shuffles_of_a_large_forest_score_as_the_shuffled_records_do(stairs):
+    kernel, records = stairs
+    x, y = records.to_numpy().T
+    rings = [np.roll(np.arange(len(records)), shift) for shift in (1, 7)]
+    expected = [x + y, *[x[ring] + y for ring in rings], *[x + y[ring] for ring in rings]]
+    np.testing.assert_allclose(list(kernel.shuffled(records, rings)), np.array(expected) / 400)
