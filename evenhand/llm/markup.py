@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ _MARKUP = re.compile(
 _HREF = re.compile(r"""\shref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_SPACES = re.compile(r"[ \t\r\f\v\xa0]+")
+_SPACES = re.compile("   *")
 
 
 @dataclass(frozen=True)
@@ -46,27 +48,36 @@ def _unescaped(text: str) -> str:
 
 def _tidy(text: str) -> str:
     text = _unescaped(text)
-    if any(space in text for space in ("  ", *"\t\r\f\v\xa0")):
+    for space in "\t\r\f\v\xa0":
+        if space in text:
+            text = text.replace(space, " ")
+    if "  " in text:
         text = _SPACES.sub(" ", text)
     return "\n".join(filter(None, map(str.strip, text.split("\n"))))
 
 
+@lru_cache(maxsize=256)
+def _line_break(tag: str | None) -> str:
+    return "\n" if tag and tag.lower() in _BLOCKS else ""
+
+
 def read_page(html: str) -> Page:
     """Drop tags, comments, scripts and styles. Blocks and line feeds end lines; blank lines go."""
-    title, pieces, links, done = None, [], [], 0
-    for found in _MARKUP.finditer(html):
-        pieces.append(html[done : found.start()])
-        done = found.end()
-        hidden, content, tag, attributes = found.groups()
-        if tag:
-            tag = tag.lower()
-            if tag in _BLOCKS:
-                pieces.append("\n")
-            elif tag == "a" and (href := _HREF.search(attributes)):
-                links.append(_unescaped(href[href.lastindex]))
-        elif hidden and title is None and hidden.lower() == "title":
-            title = _tidy(content).replace("\n", " ")
-    return Page(title, _tidy("".join([*pieces, html[done:]])), links)
+    parts = _MARKUP.split(html)
+    texts, hidden, contents, tags, attributes = (parts[first::5] for first in range(5))
+    pieces = texts + tags
+    pieces[::2], pieces[1::2] = texts, map(_line_break, tags)
+    links = [
+        _unescaped(href[href.lastindex])
+        for tag, written in compress(zip(tags, attributes), attributes)
+        if tag in ("a", "A") and (href := _HREF.search(written))
+    ]
+    titles = (
+        _tidy(content).replace("\n", " ")
+        for name, content in compress(zip(hidden, contents), hidden)
+        if name.lower() == "title"
+    )
+    return Page(next(titles, None), _tidy("".join(pieces)), links)
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

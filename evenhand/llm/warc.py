@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -17,25 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenhand.functions.memory import keep_freed_memory
 from evenhand.llm.batches import SLICE_LENGTH, map_column, named, run_starts, unpack
 
 Headers = Sequence[tuple[str, str]]
 
 _GZIP = 31
 _END = b"\r\n\r\n"
+_START = b"\nWARC/1."
+_BLANK_LINE = re.compile(rb"\n\r*+(?:\n|\Z)")
+_BASE32_PAIRS = list(map("".join, product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)))
 
 
 def split_message(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """The first line, the headers in their order, and the body of a WARC or HTTP message."""
-    stream, headers = io.BytesIO(message), []
-    first = stream.readline().decode(errors="replace").strip()
-    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+    blank, headers = _BLANK_LINE.search(message), []
+    head_end, body_start = blank.span() if blank else (len(message), len(message))
+    first, *lines = message[:head_end].decode(errors="replace").split("\n")
+    for line in lines:
         if line[0] in " \t" and headers:
             headers[-1] = (headers[-1][0], f"{headers[-1][1]} {line.strip()}")
         else:
             name, _, value = line.partition(":")
             headers.append((name.strip(), value.strip()))
-    return first, headers, stream.read()
+    return first.strip(), headers, message[body_start:]
 
 
 def by_name(headers: Headers) -> dict[str, str]:
@@ -45,7 +50,8 @@ def by_name(headers: Headers) -> dict[str, str]:
 
 def digest(content: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    bits = int.from_bytes(hashlib.sha1(content).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[bits >> at & 1023] for at in range(150, -1, -10)])
 
 
 def contradicts(stated: str | None, content: bytes) -> bool:
@@ -88,15 +94,20 @@ class Record:
 
     def serialize(self) -> bytes:
         """The record as WARC 1.1, with the block's true length. No value can start a new line."""
-        stated = [header for header in self.headers if header[0].lower() != "content-length"]
-        lines = [f"{name}: {value}".replace("\r", " ").replace("\n", " ") for name, value in stated]
+        lines = [
+            f"{name}: {value}" for name, value in self.headers if name.lower() != "content-length"
+        ]
+        if "\r" in (stated := "".join(lines)) or "\n" in stated:
+            lines = [line.replace("\r", " ").replace("\n", " ") for line in lines]
         head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(self.block)}"])
         return b"".join([head.encode(), _END, self.block, _END])
 
 
 def _stated_length(headers: Headers) -> int | None:
-    length = by_name(headers).get("content-length", "")
-    return int(length) if length.isdecimal() and len(length) < 19 else None
+    for name, length in headers:
+        if name.lower() == "content-length":
+            return int(length) if length.isdecimal() and len(length) < 19 else None
+    return None
 
 
 def _gzip_members(records: pa.Array) -> list[list[bytes]]:
@@ -104,6 +115,7 @@ def _gzip_members(records: pa.Array) -> list[list[bytes]]:
 
     That byte is the highest of the record's length. For 16 MB or more, an empty member supplies it.
     """
+    keep_freed_memory()
     members = (zlib.compress(record, 1, _GZIP) for record in records.to_pylist())
     return [[(m + zlib.compress(b"", 1, _GZIP) if m[-1] else m)[:-1] for m in members]]
 
@@ -150,7 +162,7 @@ def _cut_records(chunks: Iterable[bytes]) -> Iterator[bytes]:
         head = find(_END, 0)
         version, headers, _ = split_message(held[:head])
         length = _stated_length(headers) if version.startswith("WARC/") else None
-        end = find(b"\nWARC/1.", 0 if length is None else head + len(_END) + length) + 1
+        end = find(_START, 0 if length is None else head + len(_END) + length) + 1
         if (record := bytes(held[:end])).strip():
             yield record
         del held[:end]
@@ -158,11 +170,15 @@ def _cut_records(chunks: Iterable[bytes]) -> Iterator[bytes]:
 
 def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunks() -> Iterator[tuple[int, memoryview]]:
+        current = None
         for batch in batches:
             files, (content, offsets) = batch["file"].to_numpy(), unpack(batch["chunk"], np.uint8)
             for first, end in pairwise([*run_starts(files), len(files)]):
-                for at in range(offsets[first], offsets[end], SLICE_LENGTH):
-                    yield files[first], content[at : min(at + SLICE_LENGTH, offsets[end])].data
+                # Every chunk comes behind a separator, but none stood before a file's first.
+                start = offsets[first] + (0 if files[first] == current else len(_START))
+                current = files[first]
+                for at in range(start, offsets[end], SLICE_LENGTH):
+                    yield current, content[at : min(at + SLICE_LENGTH, offsets[end])].data
 
     held, size = [], 0
     for _, own in groupby(chunks(), itemgetter(0)):
@@ -175,18 +191,23 @@ def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"record": held})
 
 
+def _read_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` in order, with a ``chunk`` per record rather than per line if compressed."""
+    packed = spark.read.text(path, lineSep=_START.decode(), pathGlobFilter="*.gz").selectExpr(
+        "xxhash64(_metadata.file_path) AS file", "cast(value AS binary) AS chunk"
+    )
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
+    chunks = packed.union(whole.select(F.xxhash64("path"), "content"))
+    return chunks.withColumn("chunk", F.concat(F.lit(_START), "chunk"))
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ``.warc.gz`` and ``.warc`` files at ``path``, a file per task.
 
     Compressed files are streamed, whatever their size; a plain file is held whole. A damaged
     stretch comes back as a row too, which :meth:`Record.parse` then refuses.
     """
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.gz").selectExpr(
-        "xxhash64(_metadata.file_path) AS file", "concat(cast(value AS binary), X'0A') AS chunk"
-    )
-    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
-    chunks = lines.union(whole.select(F.xxhash64("path"), "content"))
-    return chunks.mapInArrow(_records_of_files, "record binary")
+    return _read_chunks(spark, path).mapInArrow(_records_of_files, "record binary")
 
 
 # The columns of an index, and the headers that they come from.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import json
 import re
@@ -20,6 +21,7 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # How far into a page the HTML standard looks for the name of its encoding.
 _CHARSET_BYTES = 1024
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
+_URL_NAMESPACE = uuid.NAMESPACE_URL.bytes
 _UNDATED = "1970-01-01T00:00:00Z"
 
 
@@ -72,7 +74,10 @@ def _read_payload(payload: bytes, http: dict, limit: int) -> tuple[Page | None,
 
 
 def _urn(name: str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+    """The version 5 UUID of a name, written out without making an object of it."""
+    x = hashlib.sha1(_URL_NAMESPACE + name.encode()).hexdigest()
+    variant = "89ab"[int(x[16], 16) % 4]
+    return f"<urn:uuid:{x[:8]}-{x[8:12]}-5{x[13:16]}-{variant}{x[17:20]}-{x[20:32]}>"
 
 
 def _derive(raw: bytes | None, limit: int) -> list[tuple]:

@@ -12,7 +12,7 @@ import zlib
 import pytest
 
 from evenhand.llm.markup import Page, read_page
-from evenhand.llm.warc import Record, digest, index_records, read_warc, write_warc
+from evenhand.llm.warc import Record, _read_chunks, digest, index_records, read_warc, write_warc
 from evenhand.llm.warc_derivatives import build_derivatives
 
 HTML = (
@@ -129,3 +129,10 @@ def test_reading_goes_on_after_damage(spark, tmp_path):
 def test_empty_table(spark, table, tmp_path):
     write_warc(build_derivatives(records(table, [])), f"{tmp_path}/out")
     assert read_warc(spark, f"{tmp_path}/out").collect() == []
+
+
+def test_compressed_files_are_read_by_the_record_and_not_by_the_line(spark, tmp_path):
+    raws = [response(f"<urn:{i}>", b"a line\n" * 1_000) for i in range(3)]
+    (tmp_path / "lines.warc.gz").write_bytes(gzip.compress(b"".join(raws)))
+    assert _read_chunks(spark, str(tmp_path)).count() == len(raws)
+    assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == raws
