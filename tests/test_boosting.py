@@ -78,3 +78,24 @@ def test_training_leaves_no_files_or_cached_blocks_to_later_stages(spark, shared
     before = held()
     fit_models(shared, model_suite(trees=2))
     assert held() <= before
+
+
+def test_passes_read_few_uncompressed_bytes_per_record(shared, monkeypatch):
+    context, kept = shared.records.sparkSession.sparkContext, []
+    unpersist = type(context.emptyRDD()).unpersist
+
+    def measured(blocks):
+        kept.extend(one for one in context._jsc.sc().getRDDStorageInfo() if one.id() == blocks.id())
+        return unpersist(blocks)
+
+    monkeypatch.setattr("pyspark.RDD.unpersist", measured)
+    Boosting(weighted=True, trees=10, depth=2).fit(shared)
+    assert kept and all(one.storageLevel().deserialized() for one in kept)
+    assert max(one.memSize() for one in kept) < 14 * shared.size
+
+
+def test_boosted_trees_are_the_same_however_often_margins_are_stored(shared, monkeypatch):
+    learner = Boosting(weighted=True, trees=8, depth=2)
+    expected = learner.fit(shared)
+    monkeypatch.setattr("evenhand.models.boosting._MOST_UPDATES", 1)
+    assert learner.fit(shared) == expected
