@@ -71,3 +71,20 @@ def test_shuffles_of_a_large_forest_score_as_the_shuffled_records_do(stairs):
     rings = [np.roll(np.arange(len(records)), shift) for shift in (1, 7)]
     expected = [x + y, *[x[ring] + y for ring in rings], *[x + y[ring] for ring in rings]]
     np.testing.assert_allclose(list(kernel.shuffled(records, rings)), np.array(expected) / 400)
+
+
+def test_shuffles_score_a_record_once_for_each_value_that_moves_it(stairs, monkeypatch):
+    kernel, records = stairs
+    records = records.assign(x=records.x % 2, y=records.y / 1000, unused=records.y)
+    rings = [np.roll(np.arange(len(records)), shift) for shift in range(1, 11)]
+    sums, scored = LeafKernel._sums, []
+
+    def counted(band, merged):
+        scored.append(len(merged))
+        return sums(band, merged)
+
+    monkeypatch.setattr(LeafKernel, "_sums", counted)
+    x = records.x.to_numpy()
+    expected = np.array([x, *[x[ring] for ring in rings], *[x] * 20]) / 400
+    np.testing.assert_allclose(list(kernel.shuffled(records, rings)), expected)
+    assert sum(scored) <= 2 * len(records) * len(kernel._bands)

@@ -50,6 +50,14 @@ def test_one_half_is_class_one(check):
     check(encoding.predicted_class, {0.5: 1, 0.49999999999999994: 0, None: None}, "double")
 
 
+def test_only_lines_with_nothing_to_clean_are_merely_split(check):
+    tidy = {"1,2.5": ["1", "2.5"], "a b,NAN,na": ["a b", "NAN", "na"], "é": ["é"]}
+    untidy = dict.fromkeys([" a,b", "a ,b", "a, b", "a,b ", "a\t,b", '"a",b'], ["a", "b"])
+    untidy |= {"": [None], "NA": [None], ",a": [None, "a"], "a,": ["a", None], "a,NA": ["a", None]}
+    check(csv_text.is_tidy, dict.fromkeys(tidy, True) | dict.fromkeys(untidy, False))
+    check(csv_text.split_fields, tidy | untidy | {None: None})
+
+
 def test_fields_are_unquoted_trimmed_and_nulled(check):
     cases = {
         "a, b ,\tc\t,,NA,na": ["a", "b", "c", None, None, "na"],
