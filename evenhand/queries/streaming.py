@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from evenhand.cluster import scratch_folder
+from evenhand.operators.joins import kept_for_joins
+from evenhand.operators.scores import RECORD_KEY
 from evenhand.plans.release import served_models
 from evenhand.queries.inputs import all_labels
 from evenhand.sources.tables import read_table
@@ -58,5 +60,6 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fairness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every model's fairness metrics current as scores arrive and supersede each other."""
-    job = partial(FairnessMonitor, records=all_labels(spark, data_dir))
-    return _replay_table(spark, data_dir, "model_scores", job)
+    with kept_for_joins(all_labels(spark, data_dir), RECORD_KEY) as records:
+        job = partial(FairnessMonitor, records=records)
+        return _replay_table(spark, data_dir, "model_scores", job)

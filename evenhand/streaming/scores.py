@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,6 +30,12 @@ def _newest(scores: DataFrame) -> DataFrame:
     return latest_rows(scores, SCORE_KEY, SCORE_RECENCY)
 
 
+def _near(spans: Iterable[tuple[int, int]]) -> Column:
+    """Whether a record's key lies in one of the spans, by which Parquet statistics prune a scan."""
+    tests = [f"record_id BETWEEN {low} AND {high}" for low, high in spans]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 class ScoreKeeper(StreamJob):
     """Upserts new, repeated, corrected and late scores into the table of current scores.
 
@@ -68,7 +77,9 @@ class FairnessMonitor(ScoreKeeper):
 
     Each batch takes the scores that it supersedes out of the stored confusion counts and puts
     their successors in. A stored score keeps the gender and outcome that it was counted under, and
-    a batch reads only the ranges of scores and records that it touches.
+    a batch reads only the ranges of scores and records that it touches. Where batches touch the
+    same ranges again and again, as in a backfill, pass ``records`` through
+    :func:`evenhand.operators.joins.kept_for_joins`.
     """
 
     _stored_schema = f"{SCORES_SCHEMA}, gender int, outcome int"
@@ -95,17 +106,17 @@ class FairnessMonitor(ScoreKeeper):
         counts = stack([self._counts.read(before=batch_id), terms]).groupBy(*_CELL)
         return counts.agg(F.sum("n").alias("n")).where(F.col("n") > 0)
 
-    def _near(self, batch: DataFrame) -> Column:
-        """The batch's span of keys in each partition, by which Parquet statistics prune a scan."""
+    def _spans(self, batch: DataFrame) -> dict[int, tuple[int, int]]:
+        """The batch's lowest and highest key in each partition that it touches."""
         key = F.col("record_id")
         spans = batch.groupBy(self._partition).agg(F.min(key), F.max(key)).collect()
-        tests = [f"record_id BETWEEN {low} AND {high}" for _, low, high in spans if low is not None]
-        return F.expr(" OR ".join(tests) or "false")
+        return {number: (low, high) for number, low, high in spans if low is not None}
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        records = self._records.where(self._near(batch))
-        arrived = _newest(batch).join(records, RECORD_KEY, "left").persist()
-        held = self.scores.look_up(batch, before=batch_id).persist()
+    def _upsert(self, newest: DataFrame, batch_id: int) -> None:
+        spans = self._spans(newest)
+        records = self._records.where(_near(spans.values()))
+        arrived = newest.join(records, RECORD_KEY, "left").persist()
+        held = self.scores.look_up(newest, before=batch_id, touched=spans.keys()).persist()
         try:
             changes = stack([tagged(held, n=-1), tagged(_newest(stack([held, arrived])), n=1)])
             self._counts.replace(self._updated_counts(changes, batch_id), batch_id)
@@ -113,6 +124,14 @@ class FairnessMonitor(ScoreKeeper):
         finally:
             held.unpersist()
             arrived.unpersist()
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        # Every action on the batch itself would read its files again.
+        newest = _newest(batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._upsert(newest, batch_id)
+        finally:
+            newest.unpersist()
         self._report.replace(self._metrics(), batch_id)
 
     def result(self) -> DataFrame:

@@ -152,9 +152,16 @@ class KeyedTable(BatchTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self._keys, self._recency)
 
-    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows for the keys in ``wanted``, read from those keys' partitions alone."""
+    def look_up(
+        self, wanted: DataFrame, before: int | None = None, touched: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows for the keys in ``wanted``, read from those keys' partitions alone.
+
+        A caller that knows which partitions are ``touched`` saves a pass over the keys.
+        """
         keys, pieces = wanted.select(*self._keys), self._pieces(before)
-        touched = keys.select(self._partition).distinct().collect() if pieces else []
-        stored = self._scan(pieces.get(f"{_PARTITION}={number}", []) for [number] in touched)
+        if touched is None:
+            found = keys.select(self._partition).distinct().collect() if pieces else []
+            touched = [number for [number] in found]
+        stored = self._scan(pieces.get(f"{_PARTITION}={number}", []) for number in touched)
         return self._merge(join_null_safe(stored, keys, self._keys, "left_semi")).drop(_BATCH)

@@ -1,13 +1,17 @@
 """Exactly-once tables, and jobs that crash in the middle of a batch."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from evenhand.queries import evaluation_sql, streaming_sql
+from evenhand.operators.joins import kept_for_joins
+from evenhand.operators.scores import RECORD_KEY
+from evenhand.queries import evaluation_sql, streaming, streaming_sql
 from evenhand.queries.inputs import all_labels
 from evenhand.sources import files
-from evenhand.sources.tables import read_table
+from evenhand.sources.tables import SCORES_SCHEMA, read_table
 from evenhand.streaming.impact import CompanyImpactMonitor
 from evenhand.streaming.scores import FairnessMonitor
 from evenhand.streaming.tables import BatchTable, KeyedTable
@@ -97,3 +101,52 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(
         run()
     monkeypatch.undo()
     assert_same_table(run().toArrow(), run_sql(odd_dir, statement))
+
+
+def test_a_replay_reads_the_records_once_and_keeps_nothing(spark, odd_dir, monkeypatch):
+    labels, n_read = all_labels(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        n_read.add(1)
+        return True
+
+    watched = labels.where(counted.asNondeterministic()("record_id"))
+    monkeypatch.setattr(streaming, "all_labels", lambda *_: watched)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    report = streaming.stream_fairness_report(spark, odd_dir).toArrow()
+    assert_same_table(report, run_sql(odd_dir, evaluation_sql.FAIRNESS_REPORT))
+    assert n_read.value == labels.count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_kept_records_are_joined_without_moving_them_again(spark):
+    with kept_for_joins(spark.range(1000), ["id"]) as kept:
+        placed = kept.withColumn("task", F.spark_partition_id())
+        joined = spark.range(0, 2000, 100).join(placed, "id", "left")
+        assert len(joined.collect()) == 20
+        assert joined.where(F.col("task") != F.spark_partition_id()).isEmpty()
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_batch_of_scores_is_read_once_whatever_its_rows(spark, table, tmp_path):
+    def score(score_id, record_id, probability, day, model="m"):
+        return score_id, "d", model, record_id, probability, datetime(2024, 1, day, tzinfo=UTC)
+
+    repeated, unknown, keyless = score(1, 1, 0.9, 2), score(4, 9, 0.9, 2), score(5, None, 0.9, 2)
+    late, failed, nameless = score(6, 1, 0.1, 1), score(7, 3, None, 3), score(8, 1, 0.9, 2, None)
+    batches = [
+        [repeated, repeated, score(2, 2, 0.9, 2), score(3, 3, 0.9, 2), unknown, keyless, nameless],
+        [],
+        [repeated, late, failed, keyless, nameless, score(9, 2, 0.1, 2)],
+    ]
+    for number, rows in enumerate(batches):
+        table(SCORES_SCHEMA, rows).coalesce(1).write.parquet(f"{tmp_path}/inbox/{number}")
+    labels = [("d", 1, 0, 1), ("d", 2, 1, 1), ("d", 2, 1, 1), ("d", 3, None, 0), ("d", None, 0, 1)]
+    records = table("dataset string, record_id long, gender int, outcome int", labels)
+    with kept_for_joins(records, RECORD_KEY) as kept:
+        job = FairnessMonitor(spark, f"{tmp_path}/output", kept)
+        query = job.start(f"{tmp_path}/inbox", files_per_batch=1, until_idle=True)
+        query.awaitTermination()
+    assert_rows(job.result(), [("d", "m", 2, 1.0, 1.0, 0.0), ("d", None, 1, None, None, None)])
+    assert [batch.numInputRows for batch in query.recentProgress] == list(map(len, batches))
