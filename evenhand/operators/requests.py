Parse requests in steps short enough for the JVM to compile

Symptom: stream_weekly_parity took 2,505 CPU seconds a GB, about four fifths of its JVM time in the stage that parses and scores requests.
Evidence: The envelope test, the route and each field's text were written out again wherever they were used, also in the pushed-down gender filter. Spark generated a method of 20,399 bytes from that, and the JVM only interprets methods of over 8,000.
Fix: parse_requests works out dataset, route and data once per request, before it splits the records, and picks each field's text once before reading it as a number. The longest method now has 7,474 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 910 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2735 -> 1815 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1063 -> 925 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -57,14 +57,18 @@ def _records(data: Column) -> Column:
     )
 
 
-def _predictor(name: str) -> Column:
+def _sent_text(name: str) -> Column:
     sent = [
         F.when(F.col("route") == route, F.col("record")[headers[name]])
         for route, headers in _HEADERS.items()
         if name in headers
     ]
+    return F.coalesce(*sent)
+
+
+def _predictor(name: str) -> Column:
     is_category = any(name in dataset.categories for dataset in DATASETS)
-    return F.coalesce(*sent) if is_category else parse_decimal(F.coalesce(*sent))
+    return F.col(name) if is_category else parse_decimal(F.col(name))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -84,22 +88,22 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.col("dataset").isNotNull(), CANDIDATES.name
     )
     error = F.when(F.col("dataset").isNull(), BAD_JSON).when(F.col("index").isNull(), MISSING_DATA)
+    # Each step names what the next one uses several times. Written out in full, the expressions
+    # compile to a Java method that is too long for the JIT compiler.
     return (
         requests.withColumns({"parsed": _with_end_mark(F.col("body")), "mark": F.md5("body")})
-        .select(
-            *kept,
-            dataset.alias("dataset"),
-            F.posexplode_outer(_records(envelope["data"])).alias("index", "record"),
-        )
+        .select(*kept, dataset.alias("dataset"), envelope["data"].alias("_data"))
         .withColumn("route", route)
+        .select("*", F.posexplode_outer(_records(F.col("_data"))).alias("index", "record"))
         .select(
             *kept,
             F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_no"),
             "dataset",
             "route",
-            *[_predictor(name).alias(name) for name in PREDICTORS],
+            *[_sent_text(name).alias(name) for name in PREDICTORS],
             error.alias("error"),
         )
+        .withColumns({name: _predictor(name) for name in PREDICTORS})
     )
 
 

@@ -1,17 +1,22 @@
 """Parsing, routing and answering requests. The bodies are made up, some broken on purpose."""
 
 import json
+import re
 
 import pytest
 
+from evenhand.operators.requests import parse_requests
 from evenhand.plans.release import served_models
 from evenhand.plans.serving import respond, score_request_table
 from evenhand.queries import streaming, streaming_sql
 from evenhand.sources.tables import read_table
-from evenhand.streaming.requests import RequestScorer
+from evenhand.streaming.requests import RequestScorer, WeeklyParityMonitor
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.odd_rows import APPLICATION_REQUEST, CANDIDATE_REQUEST
 
+# The JVM only ever interprets a method of more bytes than this.
+JIT_LIMIT = 8000
+
 
 @pytest.fixture(scope="module")
 def served(spark, data_dir):
@@ -85,3 +90,32 @@ def test_repeated_keys_are_answered_and_trailing_text_is_not(spark, requests, se
         rows = responses.sort("request_id").collect()
         assert [row.error for row in rows] == [None, None, *["bad_json"] * len(trailing)]
         assert rows[0].probability == rows[1].probability
+
+
+def test_the_weekly_report_is_made_of_methods_that_the_jvm_compiles(
+    spark, data_dir, served, tmp_path, configure, capsys
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    job = WeeklyParityMonitor(spark, str(tmp_path), served)
+    job.report(read_table(spark, data_dir, "predict_requests")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < JIT_LIMIT
+
+
+def test_null_repeated_and_odd_requests_keep_their_rows(table):
+    records = [{"Age": "1e999", "Gender": True}, None, 7, {"Age": " 4", "Gender": "+1.", "CGPA": 3}]
+    listed = json.dumps({"data": records})
+    single = json.dumps({"dataset": 1, "data": {"Age": 4, "Gender": 0, "CGPA": 3}})
+    bodies = [(1, None), (2, ""), (3, '{"data":null}'), (4, listed), (None, single), (None, single)]
+    parsed = parse_requests(table("request_id long, body string", bodies))
+    assert_rows(
+        parsed.select("request_id", "record_no", "route", "age", "gender", "cgpa", "error"),
+        [
+            (1, 0, None, None, None, None, "bad_json"),
+            (2, 0, None, None, None, None, "bad_json"),
+            (3, 0, "dataset2", None, None, None, "missing_data"),
+            *[(4, number, "dataset2", None, None, None, None) for number in (1, 2, 3)],
+            (4, 4, "dataset2", None, 1.0, None, None),
+            *[(None, 1, "dataset1", None, 0.0, 3.0, None)] * 2,
+        ],
+    )
