@@ -109,8 +109,12 @@ def quality_and_fairness(
     score: str = "probability",
     threshold: float = THRESHOLD,
     pair: Sequence[object] = COMPARED_GROUPS,
+    edges: Sequence[float] | None = None,
 ) -> DataFrame:
-    """The scorecard, the :func:`fairness_metrics` and both groups' mean scores, from one pass."""
+    """The scorecard, the :func:`fairness_metrics` and both groups' mean scores, from one pass.
+
+    ``edges`` are as in :func:`evenhand.operators.quality.auc_of_tallies`.
+    """
     counts, sums, means = {}, {}, {}
     for side, member in enumerate(pair):
         for outcome in (0, 1):
@@ -122,7 +126,7 @@ def quality_and_fairness(
         sums.update({**cells.to_columns(f"_{side}"), mean: F.col(score) * (positives + negatives)})
         means[mean] = F.try_divide(mean, Confusion.from_columns(f"_{side}").total)
     tallies = tally_scores(scored, by, label, score, counts)
-    card = scorecard_of_tallies(tallies, by, score, threshold, sums)
+    card = scorecard_of_tallies(tallies, by, score, threshold, sums, edges)
     return _with_metrics(card.withColumns(means))
 
 

@@ -12,6 +12,7 @@ from evenhand.models.base import score_models, with_residuals
 from evenhand.operators import fairness, quality, roc
 from evenhand.operators.columns import stack
 from evenhand.operators.fairness import FAIRNESS_METRICS
+from evenhand.operators.ordering import slice_edges
 from evenhand.operators.scores import current_scores, with_predictions
 from evenhand.plans import release
 from evenhand.plans.fairness import fairness_records, write_fairness
@@ -87,7 +88,8 @@ def errors_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_fairness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged model's quality beside its fairness, with its accuracy against the baseline."""
-    both = fairness.quality_and_fairness(logged_scores(spark, data_dir), _MODEL)
+    edges = slice_edges(read_table(spark, data_dir, "model_scores"), "probability")
+    both = fairness.quality_and_fairness(logged_scores(spark, data_dir), _MODEL, edges=edges)
     change = F.col("accuracy") - quality.of_baseline("accuracy", ["dataset"])
     return both.select(
         *_MODEL, "accuracy", "f1", "auc", *FAIRNESS_METRICS, change.alias("accuracy_change")

@@ -1,11 +1,16 @@
 """Hot groups are spread over tasks, and the results stay whole."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from evenhand.operators.fairness import quality_and_fairness
 from evenhand.operators.joins import attach_summary
-from evenhand.operators.ordering import SLICE, running_totals, with_slices
+from evenhand.operators.ordering import SLICE, running_totals, slice_edges, with_slices
+from evenhand.queries.evaluation import accuracy_fairness_tradeoff
 from evenhand.queries.inputs import logged_scores
+from tests.compare import assert_same_table
 
 N_ROWS = 6000
 
@@ -49,6 +54,34 @@ def test_slices_adapt_to_crowded_values(skewed):
     assert largest_share(with_slices(skewed, ["key"], ["value"]), SLICE) < 0.4
 
 
+def test_edges_adapt_to_crowded_values_and_move_no_rows(skewed):
+    placed = skewed.withColumn("task", F.spark_partition_id())
+    sliced = with_slices(placed, ["key"], ["value"], slice_edges(skewed, "value"))
+    assert largest_share(sliced, SLICE) < 0.4
+    assert sliced.where(F.col("task") != F.spark_partition_id()).isEmpty()
+
+
+def test_edges_never_change_the_measures(table):
+    scores = [-math.inf, -0.0, 0.0, 0.2, *[0.5] * 9, 0.7, 1.0, math.inf, math.nan, None]
+    rows = [
+        (model, gender, (place + (gender or 0)) % 3 % 2, score)
+        for model in ("m", None)
+        for gender in (0, 1, None)
+        for place, score in enumerate(scores)
+    ]
+    scored = table("model string, gender int, outcome int, probability double", rows)
+    expected = quality_and_fairness(scored, ["model"]).toArrow()
+    of_no_rows = slice_edges(scored.limit(0), "probability")
+    for edges in (slice_edges(scored, "probability"), of_no_rows, [-0.0, 0.5, 0.5, 0.6, 2, 3, 4]):
+        assert_same_table(quality_and_fairness(scored, ["model"], edges=edges).toArrow(), expected)
+    assert quality_and_fairness(scored.limit(0), ["model"], edges=of_no_rows).isEmpty()
+
+
+def test_the_tradeoff_deals_its_tallies_to_slices_in_one_shuffle(spark, data_dir):
+    report = accuracy_fairness_tradeoff(spark, data_dir)
+    assert "rangepartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals_match_a_plain_cumulative_sum(skewed, by):
     rows = running_totals(skewed, by, ["value"], ["n"]).toPandas().sort_values("value")
