@@ -33,9 +33,14 @@ def current_scores(log: DataFrame) -> DataFrame:
     models = log.select("model").distinct().take(_MOST_MODELS_SIDE_BY_SIDE + 1)
     if not 0 < len(models) <= _MOST_MODELS_SIDE_BY_SIDE:
         return latest_rows(log, SCORE_KEY, SCORE_RECENCY)
-    others = [name for name in log.columns if name not in (*RECORD_KEY, *SCORE_RECENCY)]
+    others = [name for name in log.columns if name not in (*SCORE_KEY, *SCORE_RECENCY)]
     score = F.struct(*SCORE_RECENCY, *others)
-    newest = [F.max(F.when(F.col("model").eqNullSafe(row.model), score)) for row in models]
+    names = [F.lit(row.model).cast(log.schema["model"].dataType) for row in models]
+    # A score's place in the row tells its model, so the name is put back after the shuffle.
+    newest = [
+        F.max(F.when(F.col("model").eqNullSafe(name), score)).withField("model", name)
+        for name in names
+    ]
     per_record = log.groupBy(*RECORD_KEY).agg(F.array_compact(F.array(*newest)).alias("_scores"))
     return per_record.select(*RECORD_KEY, F.inline("_scores")).select(*log.columns)
 

@@ -1,6 +1,7 @@
 """Hot groups are spread over tasks, and the results stay whole."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from evenhand.operators.fairness import quality_and_fairness
 from evenhand.operators.joins import attach_summary
 from evenhand.operators.ordering import SLICE, running_totals, slice_edges, with_slices
+from evenhand.operators.scores import current_scores
 from evenhand.queries.evaluation import accuracy_fairness_tradeoff
 from evenhand.queries.inputs import logged_scores
-from tests.compare import assert_same_table
+from tests.compare import assert_rows, assert_same_table
 
 N_ROWS = 6000
 
@@ -97,3 +99,22 @@ def test_the_score_log_is_thinned_and_then_shuffled_once(spark, data_dir, config
     assert "partial_max" in plan
     # One exchange for the log and one for the records.
     assert plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("models", [["first", "second", None], [None]])
+def test_current_scores_are_shuffled_without_their_models_names(table, models):
+    schema = (
+        "score_id long, dataset string, model string, record_id long, probability double, "
+        "scored_at long"
+    )
+    failed = [(2, "d", model, 1, None, 5) for model in models]
+    current = [*failed, (3, "d", models[0], 2, 0.5, None), (4, None, models[-1], None, 0.1, 1)]
+    superseded = [(1, "d", model, 1, 0.9, 5) for model in models]
+    log = table(schema, [*superseded, *current, *current])
+    scores = current_scores(log)
+    assert scores.dtypes == log.dtypes
+    assert_rows(scores, current)
+    assert current_scores(log.limit(0)).isEmpty()
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"partial_max\(.*? THEN struct\((.*?)\)", plan)
+    assert carried and not any("model" in fields for fields in carried)
